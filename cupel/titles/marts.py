@@ -24,7 +24,8 @@ def season_summary(episode: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("series_id", "season")
         .agg(
             F.count("*").alias("episodes"),
-            mean("rating", 3).alias("avg_rating"),
+            # Rounding twice keeps the order of summation from deciding an exact half.
+            F.round(mean("rating", 9), 3).alias("avg_rating"),
             F.round(median("rating"), 3).alias("median_rating"),
             F.sum("votes").alias("total_votes"),
         )

@@ -9,15 +9,20 @@ import re
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)(?:\((.*?)\))?\}")
+_COMMENT = re.compile(r"(?m)^--.*\n")
 
 
-def definition(name: str, root: Path | None = None) -> str:
-    """The complete SQL of a definition, looked up under ``root`` and then in the library."""
-    for folder in filter(None, (root, Path(__file__).parent)):
-        for path in folder.glob(f"*/sql/{name}.sql"):
-            lines = path.read_text(encoding="utf-8").splitlines()
-            text = "\n".join(line for line in lines if not line.startswith("--"))
-            return _INCLUDE.sub(
-                lambda use: definition(use[1], root).replace("$argument", use[2] or ""), text
-            )
-    raise KeyError(f"no definition is named {name!r}")
+def definitions(*more_roots: Path) -> dict[str, str]:
+    """The complete SQL of each definition in the library and in packages under ``more_roots``."""
+    texts = {
+        path.stem: _COMMENT.sub("", path.read_text(encoding="utf-8")).strip()
+        for root in (Path(__file__).parent, *more_roots)
+        for path in root.glob("*/sql/*.sql")
+    }
+
+    def complete(name: str) -> str:
+        return _INCLUDE.sub(
+            lambda use: complete(use[1]).replace("$argument", use[2] or ""), texts[name]
+        )
+
+    return {name: complete(name) for name in sorted(texts)}

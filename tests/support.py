@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -51,17 +52,34 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def assert_matches_sql(
+    spark: SparkSession, query: Callable, sql: str, folders: Sequence[Path]
+) -> None:
+    """Compare a query with SQL in the columns that the SQL states, on several folders at once."""
+
+    def compare(folder: Path) -> None:
+        try:
+            expected = run_sql(folder, sql)
+            assert_same_rows(query(spark, str(folder)).select(*expected.column_names), expected)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, folders))
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order."""
     found = actual.toArrow()
-    assert found.column_names == expected.column_names
-    assert [_plain(kind) for kind in found.schema.types] == list(map(_plain, expected.schema.types))
+    columns, wanted = ([(f.name, _plain(f.type)) for f in t.schema] for t in (found, expected))
+    assert columns == wanted, f"{columns} != {wanted}"
     assert_close(*([tuple(row.values()) for row in t.to_pylist()] for t in (found, expected)))
 
 
 def assert_close(actual: Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9) -> None:
     actual, expected = in_order(actual), in_order(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         same = [_close(a, b, tolerance) for a, b in zip(found, wanted, strict=True)]
         assert all(same), f"{found} != {wanted}"

@@ -4,6 +4,8 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from cupel.plans.declaration import LAYERS
 from cupel.plans.job_files import load_job
 from cupel.plans.run import GateFailure, Run, describe
@@ -12,7 +14,8 @@ from cupel.session import create_session
 from cupel.sources.lake import Lake
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the command line, on a new session unless given one. Gives 1 if a gate stopped it."""
     parser = argparse.ArgumentParser(prog="cupel", description="Run a declared job into a lake.")
     parser.add_argument("job_file", help="the job's declaration, in TOML, YAML or JSON")
     parser.add_argument("--lake", required=True, help="root folder of the lake")
@@ -22,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     chosen = parser.parse_args(arguments)
 
     job = load_job(chosen.job_file)
-    lake = Lake(create_session(f"cupel {job.name}", job.spark), chosen.lake)
+    lake = Lake(spark or create_session(f"cupel {job.name}", job.spark), chosen.lake)
     try:
         run = run_job(
             job, lake, layers=chosen.layers, source_base=chosen.source_base, run_id=chosen.run_id

@@ -16,7 +16,6 @@ from cupel.catalog.works import (
 from cupel.operators.changes import diff_snapshots
 from cupel.operators.joins import skew_join
 from cupel.operators.refine import explode_records
-from cupel.operators.sequences import numbering_blocks
 from cupel.operators.summaries import union_tagged
 from cupel.sources.lake import Table
 
@@ -46,22 +45,24 @@ def page_gaps(pages: Pages) -> DataFrame:
         for kind, rows in pages.items()
     }
     collection = ["kind", "fonte", "ano_fatiamento"]
-    blocks = numbering_blocks(
-        union_tagged(listed, "kind"),
-        collection,
-        "pagina",
-        F.count("*").alias("files"),
-        F.max("expected").alias("expected"),
-        F.count_if("empty").alias("empty"),
+    # Each page also names its successor, so the first absent number is the first without a file.
+    numbers = (
+        union_tagged(listed, "kind")
+        .withColumn("step", F.explode(F.lit([0, 1])))
+        .groupBy(*collection, F.expr("bigint(pagina) + step AS number"))
+        .agg(
+            F.expr("count_if(step = 0) AS files"),
+            F.expr("count_if(step = 0 AND empty) AS empty"),
+            F.max("expected").alias("expected"),
+        )
     )
-    files, expected = F.sum("files"), F.max("expected")
-    present, last = F.sum(F.array_size("numbers")), F.max(F.array_max("numbers"))
-    first_missing = F.coalesce(F.min(F.get("gaps", 0).gap_from), F.when(last < expected, last + 1))
-    return blocks.groupBy(*collection).agg(
+    files, present, expected = F.sum("files"), F.expr("count_if(files > 0)"), F.max("expected")
+    first_absent = F.expr("if(min(number) > 1, 1, min(number) FILTER (WHERE files = 0))")
+    return numbers.groupBy(*collection).agg(
         files.alias("files"),
         expected.alias("expected_pages"),
         (expected - present).alias("missing_pages"),
-        first_missing.alias("first_missing"),
+        F.when(first_absent <= expected, first_absent).try_cast("int").alias("first_missing"),
         (files - present).alias("repeated_files"),
         F.sum("empty").alias("empty_files"),
     )

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.catalog import collection, genres, insights, marts, models
 from cupel.catalog.job import catalog_job
-from cupel.catalog.works import BLOCKED_GENRES, WORK, read_pages, records_of, works_of
+from cupel.catalog.works import BLOCKED_GENRES, WORK, read_pages, records_of, silver_steps, works_of
+from cupel.operators.refine import refine
+from cupel.operators.summaries import union_tagged
 from cupel.plans.declaration import Mart
+from cupel.plans.review import preview_refresh, row_funnel
 from cupel.plans.run import check_results, load_log
 from cupel.plans.runner import check_job, run_job
 from cupel.sources.lake import Lake
@@ -54,6 +57,22 @@ def silver_gold_refresh(spark: SparkSession, data_dir: str, lake: Lake | None =
     return decades.select("kind", "decade", "items", "avg_score")
 
 
+def silver_rule_preview(spark: SparkSession, data_dir: str, genre: str = "Horror") -> DataFrame:
+    """The works that blocking one more genre would remove, or set back to an older copy."""
+    changes = {}
+    for kind, pages in read_pages(spark, data_dir).items():
+        current, proposed = silver_steps(kind), silver_steps(kind, [*BLOCKED_GENRES, genre])
+        changes[kind] = preview_refresh(pages, refine(pages, current), proposed)
+    return union_tagged(changes, "kind")
+
+
+def silver_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind: how its pages become records, and how many each cleaning step then removes."""
+    pages = read_pages(spark, data_dir)
+    funnels = {kind: row_funnel(rows, silver_steps(kind)) for kind, rows in pages.items()}
+    return union_tagged(funnels, "kind")
+
+
 def gold_sql_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """With Silver stored, add a SQL mart by country and source and build only the Gold layer."""
     lake, job = lake or Lake.temporary(spark), catalog_job(marts=[], strict=False)

@@ -1,21 +1,25 @@
-"""Ridge regression on a few numeric terms and a set of tags, from one pass over the rows."""
+"""Ridge regression on a few numeric terms and a set of tags."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cupel.functions.tags import tag_set
 from cupel.operators.tags import tag_totals
+from cupel.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 
-MAX_TAGS = 4096
-"""Largest tag vocabulary whose normal equations are solved in memory."""
+MAX_SUMS = 5000
+"""The most tags and tag pairs, over all groups, whose normal equations are solved in memory."""
 
 
 @dataclass(frozen=True)
@@ -32,9 +36,7 @@ class LinearModel:
         value = F.lit(self.terms[INTERCEPT])
         for name, column in numeric.items():
             value += column * self.terms[name]
-        if not self.tags:
-            return value
-        effects = F.map_from_arrays(F.lit(list(self.tags)), F.lit(list(self.tags.values())))
+        effects = F.from_json(F.lit(json.dumps(dict(self.tags))), "map<string, double>")
         return F.aggregate(
             tag_set(tags),
             value,
@@ -50,12 +52,14 @@ def fit_ridge(
     *,
     by: Sequence[str] = (),
     penalty: float = 1.0,
+    max_sums: int = MAX_SUMS,
 ) -> dict[tuple, LinearModel]:
     """Per group, minimise the squared error plus ``penalty`` times the squared coefficients.
 
     Terms are not scaled and the intercept is not penalised. Values and tags must not be null.
-    Spark sums the products of all terms; only those sums, whose number depends on the vocabulary
-    and not on the rows, are brought back to solve the normal equations.
+    Spark sums the products of all terms in one pass, and only those sums are brought back to solve
+    the normal equations. A vocabulary that gives more than ``max_sums`` of them is fitted by
+    distributed gradient steps instead, to the same optimum.
     """
     values = [F.lit(1.0), *(value.cast("double") for value in (*numeric.values(), label))]
     products = {
@@ -65,14 +69,22 @@ def fit_ridge(
     mixes = rows.groupBy(*by, tag_set(tags).alias("tags")).agg(
         *(F.sum(product).alias(name) for name, product in products.items())
     )
-    most = MAX_TAGS * MAX_TAGS // 16
-    sums = tag_totals(mixes, by, "tags", list(products)).limit(most + 1).collect()
-    groups = defaultdict(list)
-    for row in sums:
-        groups[tuple(row[key] for key in by)].append(row)
-    if len(sums) > most or len({row.tag_a for row in sums}) > MAX_TAGS:
-        raise ValueError("too many distinct tags for an exact fit; map rare tags to a common one")
-    return {group: _solve(found, list(numeric), penalty) for group, found in groups.items()}
+    sums = tag_totals(mixes, by, "tags", list(products)).take(max_sums + 1)
+    if len(sums) <= max_sums:
+        groups = defaultdict(list)
+        for row in sums:
+            groups[tuple(row[key] for key in by)].append(row)
+        return {group: _solve(found, list(numeric), penalty) for group, found in groups.items()}
+
+    names = [*by, *numeric, "_label", "_tags"]
+    examples = materialize(rows.select(*by, *values[1:], tag_set(tags)).toDF(*names))
+    models = {}
+    for group in map(tuple, examples.select(*by).distinct().collect()):
+        members = examples
+        for key, value in zip(by, group):
+            members = members.where(F.col(key).eqNullSafe(value))
+        models[group] = _descend(members, list(numeric), penalty)
+    return models
 
 
 def _solve(sums: Sequence[Row], numeric: Sequence[str], penalty: float) -> LinearModel:
@@ -103,3 +115,30 @@ def _solve(sums: Sequence[Row], numeric: Sequence[str], penalty: float) -> Linea
         rows=int(products[0, 0]),
         tag_rows={tag: int(products[index, index]) for tag, index in place.items()},
     )
+
+
+def _descend(examples: DataFrame, numeric: Sequence[str], penalty: float) -> LinearModel:
+    rows, spread = examples.agg(F.count("*"), F.stddev("_label")).first()
+    support = examples.select(F.explode("_tags").alias("tag")).groupBy("tag").count()
+    tag_rows = dict(sorted(support.collect()))
+    inputs = list(numeric)
+    if tag_rows:
+        encoder = CountVectorizerModel.from_vocabulary(list(tag_rows), "_tags", "_flags")
+        examples, inputs = encoder.transform(examples), [*inputs, "_flags"]
+    fitted = LinearRegression(
+        featuresCol="_features",
+        labelCol="_label",
+        # Spark averages the error over the rows and divides the penalty by the label's spread.
+        regParam=penalty * (spread or 0.0) / rows,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=1000,
+        tol=1e-12,
+    ).fit(VectorAssembler(inputCols=inputs, outputCol="_features").transform(examples))
+    solution = fitted.coefficients.toArray().tolist()
+    return LinearModel(
+        terms={INTERCEPT: fitted.intercept, **dict(zip(numeric, solution))},
+        tags=dict(zip(tag_rows, solution[len(numeric) :])),
+        rows=rows,
+        tag_rows=tag_rows,
+    )

@@ -72,26 +72,23 @@ def scan_in_order(
     return joined.withColumns(whole).drop("_block", "_ends_block", "_carry", "_continues")
 
 
-def numbering_blocks(
-    rows: DataFrame, keys: Sequence[str], number: str, *measures: Column
-) -> DataFrame:
-    """Find the gaps in numberings that should run from 1, given rows numbered 1 or higher.
+def missing_stretches(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The gaps in numberings that should run from 1, given rows numbered 1 or higher.
 
-    Gives one row per key and block of 4,096 consecutive numbers, with the distinct ``numbers``
-    present, the ``gaps`` (``gap_from``, ``gap_to``) that end at one of them, and any ``measures``.
-    A gap costs the same however long it is.
+    Gives the keys, ``gap_from`` and ``gap_to``; a gap costs the same however long it is. Numbers
+    are gathered in blocks of 4,096 consecutive ones, and only the ends of a key's blocks meet.
     """
-    block = F.floor(F.col(number) / _NUMBERS_PER_BLOCK).alias("_block")
-    blocks = rows.groupBy(*keys, block).agg(
-        F.sort_array(F.collect_set(number)).alias("numbers"), *measures
-    )
-    across = Window.partitionBy(*keys).orderBy("_block")
-    blocks = blocks.withColumn("_before", F.lag(F.array_max("numbers"), 1, 0).over(across))
-    predecessors = F.slice(F.concat(F.array("_before"), "numbers"), 1, F.array_size("numbers"))
-    stretches = F.zip_with(
-        predecessors,
-        "numbers",
-        lambda low, high: F.struct((low + 1).alias("gap_from"), (high - 1).alias("gap_to")),
+    block = F.floor(F.col(number) / _NUMBERS_PER_BLOCK)
+    blocks = rows.groupBy(*keys, block).agg(F.sort_array(F.collect_set(number)).alias("_low"))
+    following = F.slice("_low", 2, _NUMBERS_PER_BLOCK).alias("_high")
+    inside = blocks.select(*keys, F.inline(F.arrays_zip("_low", following)))
+
+    first, last = F.array_min("_low"), F.array_max("_low")
+    ends = blocks.select(*keys, first.alias("_high"), last.alias("_end"))
+    end_before = F.lag("_end", 1, 0).over(Window.partitionBy(*keys).orderBy("_high"))
+    across = ends.select(*keys, end_before.alias("_low"), "_high")
+    return (
+        inside.unionByName(across)
+        .where("_high - _low > 1")
+        .select(*keys, F.expr("_low + 1 AS gap_from"), F.expr("_high - 1 AS gap_to"))
     )
-    gaps = F.filter(stretches, lambda stretch: stretch.gap_from <= stretch.gap_to)
-    return blocks.withColumn("gaps", gaps).drop("_block", "_before")

@@ -1,5 +1,6 @@
 """Building blocks of summary tables."""
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -28,3 +29,12 @@ def mean(value: str | Column, places: int) -> Column:
 def median(value: str | Column, accuracy: int = QUANTILE_ACCURACY) -> Column:
     """A middle value of the input, never interpolated, from a mergeable sketch of bounded size."""
     return F.percentile_approx(value, 0.5, accuracy)
+
+
+def real_median(value: str | Column) -> Column:
+    """The median of floating-point values, among which NaN ranks highest.
+
+    The sketch cannot order NaN and is given infinity in its place.
+    """
+    mostly_nan = 2 * F.count_if(F.isnan(value)) > F.count(value)
+    return F.when(mostly_nan, math.nan).otherwise(median(F.nanvl(value, F.lit(math.inf))))

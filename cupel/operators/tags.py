@@ -55,8 +55,10 @@ def frequent_sets(
     )
     levels = []
     while True:
-        extended = growing.select("*", F.posexplode("_rest").alias("_index", "_tag")).withColumns(
-            {tags: F.array_append(tags, F.col("_tag")), "_rest": _after("_rest", F.col("_index") + 1)}
+        extended = (
+            growing.select("*", F.posexplode("_rest").alias("_index", "_tag"))
+            .withColumn(tags, F.array_append(tags, F.col("_tag")))
+            .withColumn("_rest", _after("_rest", F.col("_index") + 1))
         )
         level = save(extended.groupBy(*group, tags, "_rest").agg(*totals))
         frequent = level.rows.groupBy(*group, tags).agg(*totals)

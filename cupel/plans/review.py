@@ -1,0 +1,50 @@
+"""What declared Silver steps do to the data, to be read before they are put into production."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.operators.changes import diff_snapshots
+from cupel.operators.refine import Refinement, refine
+from cupel.operators.summaries import union_all
+
+
+def row_funnel(bronze: DataFrame, steps: Refinement) -> DataFrame:
+    """One row that reconciles the size of a Bronze table with that of its Silver table.
+
+    The ``bronze_rows`` hold ``records``, of which some are ``filtered_out`` and some are dropped
+    as ``duplicates``; the rest are the ``silver_rows``. Only keys and counts are shuffled.
+    """
+    records = refine(bronze, replace(steps, where=None, dedup=(), drop=()))
+    where = "true" if steps.where is None else steps.where
+    accepted = F.count_if(F.expr(where) if isinstance(where, str) else where)
+    kept = F.least(accepted, F.lit(1)) if steps.dedup else accepted
+    per_key = records.groupBy(*steps.dedup).agg(
+        F.count("*").alias("records"),
+        (F.count("*") - accepted).alias("filtered_out"),
+        (accepted - kept).alias("duplicates"),
+        kept.alias("silver_rows"),
+    )
+    counts = union_all([bronze.agg(F.count("*").alias("bronze_rows")), per_key.drop(*steps.dedup)])
+    return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))
+
+
+def preview_refresh(bronze: DataFrame, silver: DataFrame, steps: Refinement) -> DataFrame:
+    """What rebuilding a Silver table with changed steps would do to it. Nothing is written.
+
+    Gives the deduplication key, which must never be null, the ``change_type``, and for an update
+    the ``changed_columns``, separated by commas.
+    """
+    if not steps.dedup:
+        raise ValueError("rows can be compared only by a deduplication key")
+    proposed = refine(bronze, steps)
+    shared = set(proposed.columns) - set(steps.dedup)
+    compared = [column for column in silver.columns if column in shared]
+    old, new = F.col("old"), F.col("new")
+    changed = F.concat_ws(",", *(F.when(~old[c].eqNullSafe(new[c]), c) for c in compared))
+    return diff_snapshots(silver, proposed, steps.dedup, compared).select(
+        *steps.dedup,
+        "change_type",
+        F.when(F.col("change_type") == "update", changed).alias("changed_columns"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from cupel.functions.numbers import epoch_seconds
+from cupel.operators.joins import skew_join
 from cupel.operators.summaries import union_all
 from cupel.sources.literals import literal_rows
 
@@ -79,6 +80,34 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(results)
 
 
+def mark_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add to each row the list of the checks that it ``breaks``, written like ``range(season)``.
+
+    All rows that share a key break ``unique``. No single row breaks a check of the whole table,
+    such as ``not_empty``. A faulty check is refused here, since it could hide bad rows.
+    """
+    for fault in Suite(checks, rows).faults:
+        raise ValueError(f"check {fault['position']} cannot run: {fault['error']}")
+    marked, broken, helpers = rows, [], []
+    for position, check in enumerate(checks, 1):
+        if check["type"] == "unique":
+            key, repeat = F.struct(*_as_list(check["columns"])), f"_repeat{position}"
+            repeats = rows.groupBy(key.alias(repeat)).count().where("count > 1").select(repeat)
+            marked = skew_join(marked, repeats, key == F.col(repeat), "left")
+            breaks = F.col(repeat).isNotNull()
+            helpers.append(repeat)
+        elif check["type"] == "not_null":
+            breaks = F.isnull(check["column"])
+        elif check["type"] == "range":
+            value, kind = F.col(check["column"]), rows.select(check["column"]).schema[0].dataType
+            breaks = value.isNotNull() & ~_range(value, value, kind, check)["passed"]
+        else:
+            continue
+        broken.append(F.when(breaks, "{rule}({column_name})".format(**_heading(position, check))))
+    listed = F.array_compact(F.array(*broken).cast("array<string>"))
+    return marked.withColumn("breaks", listed).drop(*helpers)
+
+
 class Suite:
     """Checks resolved against a table's schema, before any data is read.
 
@@ -141,7 +170,7 @@ class Suite:
             return
         kind, value = self._type_of(check["column"]), F.col(check["column"])
         if rule == "range":
-            measures = _range(value, kind, check.get("min"), check.get("max"))
+            measures = _range(F.min(value), F.max(value), kind, check)
         elif rule == "not_null":
             nulls = rows - F.count(value)
             measures = {"passed": nulls == 0, "nulls": nulls}
@@ -170,8 +199,8 @@ def _null_fraction(nulls: Column, rows: Column, limit: float) -> dict[str, Colum
     }
 
 
-def _range(value: Column, kind: DataType, low: Any, high: Any) -> dict[str, Column]:
-    least, most = F.min(value), F.max(value)
+def _range(least: Column, most: Column, kind: DataType, check: Check) -> dict[str, Column]:
+    low, high = check.get("min"), check.get("max")
     measures = {"lowest": least.cast("string"), "highest": most.cast("string")}
     if isinstance(kind, StringType):
         as_bound, passed = _text, most.isNotNull()

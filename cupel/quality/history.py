@@ -1,6 +1,6 @@
-"""What the record of earlier runs tells: volumes that drift and gates that keep failing.
+"""What the record of earlier runs tells: drifting volumes, failing gates and stale tables.
 
-Both reports take flat rows, from imported run reports or from a lake's own audit tables.
+The reports take flat rows, from imported run reports or from a lake's own audit tables.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.sequences import scan_in_order
+from cupel.sources.scratch import materialize
 
 TABLE = ["job_name", "layer", "table_name"]
 
@@ -51,3 +52,34 @@ def failure_streaks(gates: DataFrame, order: Sequence[str] = ("run_id",)) -> Dat
         F.max_by("streak", "passes").alias("current_streak"),
         F.max("last_failed_run").alias("last_failed_run"),
     )
+
+
+def freshness(writes: DataFrame, patience: float = 3.0) -> DataFrame:
+    """Per table: its successful loads, the hours between them and the hours since the last.
+
+    Ages are taken at the newest load of any table. A table is ``overdue`` once it has waited more
+    than ``patience`` times its mean interval; that is unknown for a table loaded only once.
+    """
+    stamp = F.concat(F.regexp_extract("run_id", r"^\d{8}T\d{6}", 0), F.lit("Z"))
+    started = F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX")).cast("long")
+    tables = materialize(
+        writes.withColumn("started", started)
+        .where("status = 'ok' AND started IS NOT NULL")
+        .groupBy(*TABLE)
+        .agg(
+            F.count("*").alias("loads"),
+            F.max("run_id").alias("last_run"),
+            F.min("started").alias("first"),
+            F.max("started").alias("last"),
+        )
+    )
+    interval = F.try_divide(F.col("last") - F.col("first"), F.col("loads") - 1)
+    age = tables.agg(F.max("last")).scalar() - F.col("last")
+    return tables.withColumn("age", age).select(
+        *TABLE,
+        "loads",
+        "last_run",
+        (interval / 3600).alias("interval_hours"),
+        (F.col("age") / 3600).alias("age_hours"),
+        (F.col("age") > patience * interval).alias("overdue"),
+    )

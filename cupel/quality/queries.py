@@ -25,6 +25,11 @@ NUMERIC_COLUMNS = {
     "title_basics": {"start_year": "int", "end_year": "int", "runtime_minutes": "int"},
     "rating_changes": {"average_rating": "double", "num_votes": "int"},
 }
+SKEW_PRONE_KEYS = {
+    "title_principals": "nconst",
+    "title_episode": "parent_tconst",
+    "rating_changes": "tconst",
+}
 _DUMPS = ("title_basics", "title_episode", "title_ratings")
 
 
@@ -140,16 +145,11 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that hold 1% or more of a source and so will skew its joins."""
-    columns = {
-        "title_principals": "nconst",
-        "title_episode": "parent_tconst",
-        "rating_changes": "tconst",
-    }
     return union_all(
         sketches.frequent_values(read_dataset(spark, data_dir, table), column).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"
         )
-        for table, column in columns.items()
+        for table, column in SKEW_PRONE_KEYS.items()
     )
 
 
@@ -189,6 +189,12 @@ def check_failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.failure_streaks(gates, run_reports.EVENT_ORDER)
 
 
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of the reported runs that have waited unusually long for their next load."""
+    reports = read_dataset(spark, data_dir, "run_reports")
+    return history.freshness(run_reports.report_writes(reports))
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_dataset(spark, data_dir, name) for name in names}
 

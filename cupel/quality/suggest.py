@@ -86,7 +86,7 @@ def as_declaration(suggestions: DataFrame) -> dict[str, dict]:
 
 
 def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column with rows: its narrowest numeric ``type``, if any, and its nulls, keys and span."""
+    """Per column with rows: its narrowest numeric ``type``, if any, its nulls, keys and span."""
     value = F.col("value")
     readings = {
         "int": to_integer(value),

@@ -38,7 +38,12 @@ SCHEMAS = {
     "title_crew": _all_text("tconst", "directors", "writers"),
     "title_principals": _all_text("tconst", "ordering", "nconst", "category", "job", "characters"),
     "name_basics": _all_text(
-        "nconst", "primary_name", "birth_year", "death_year", "primary_profession", "known_for_titles"
+        "nconst",
+        "primary_name",
+        "birth_year",
+        "death_year",
+        "primary_profession",
+        "known_for_titles",
     ),
     "rating_changes": """
         change_id bigint, tconst string, op string, average_rating string, num_votes string,

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,11 +103,9 @@ def list_files(spark: SparkSession, base: str, pattern: str) -> DataFrame:
 
     The names come from the listing that Spark makes to plan any scan; no file is opened.
     """
-    uris = "\n".join(_text_files(spark, base, pattern).inputFiles())
-    listed = spark.range(0, 1, 1, 1).select(F.explode(F.split(F.lit(uris), "\n")).alias("uri"))
-    return listed.where("uri != ''").select(
-        relative_path(spark, base, F.col("uri")).alias("file_path")
-    )
+    uris = pa.array(_text_files(spark, base, pattern).inputFiles(), pa.string())
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    return listed.select(relative_path(spark, base, F.col("uri")).alias("file_path"))
 
 
 def trace_lines(spark: SparkSession, base: str, patterns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def read_stream(
     schema: str,
     options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """The files that arrive at a folder or glob. The option ``maxBytesPerTrigger`` sizes batches."""
+    """The files arriving at a folder or glob. The option ``maxBytesPerTrigger`` sizes batches."""
     return configure(spark.readStream, format, options).schema(schema).load(path)
 
 

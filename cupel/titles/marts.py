@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import skew_join
-from cupel.operators.summaries import mean, median
+from cupel.operators.summaries import mean, real_median
 
 
 def episode_ratings(episode: DataFrame, ratings: DataFrame, basics: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def season_summary(episode: DataFrame, ratings: DataFrame) -> DataFrame:
             F.count("*").alias("episodes"),
             # Rounding twice keeps the order of summation from deciding an exact half.
             F.round(mean("rating", 9), 3).alias("avg_rating"),
-            F.round(median("rating"), 3).alias("median_rating"),
+            F.round(real_median("rating"), 3).alias("median_rating"),
             F.sum("votes").alias("total_votes"),
         )
         .orderBy("series_id", "season")

@@ -13,7 +13,7 @@ from cupel.operators.refine import Refinement, refine
 from cupel.plans.declaration import Job, KeyFilter, Mart, Source
 from cupel.plans.run import GateFailure, check_results
 from cupel.plans.runner import check_job, run_job
-from cupel.quality.checks import not_empty
+from cupel.quality.checks import mark_violations, not_empty
 from cupel.sources.datasets import read_dataset
 from cupel.sources.extract import INGESTED_AT, SOURCE_FILE, show_lineage
 from cupel.sources.lake import Lake
@@ -53,6 +53,16 @@ def series_quality_audit(spark: SparkSession, data_dir: str, lake: Lake | None =
     return check_results(check_job(job, lake, inputs=_dumps(spark, data_dir, job)))
 
 
+def episode_gate_violations(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Quarantine the episode rows that make the Silver gate fail, once per check they break."""
+    (episode,) = _silver(spark, data_dir, "episode")
+    marked = mark_violations(episode, EPISODE_CHECKS)
+    violations = marked.withColumn("broken_check", F.explode("breaks")).drop("breaks")
+    return (lake or Lake.temporary(spark)).store("quarantine", "titles", "episode", violations)
+
+
 def restart_after_gate_stop(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:

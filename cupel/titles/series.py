@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.text import is_known
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import top_per_group
-from cupel.operators.sequences import numbering_blocks, scan_in_order
+from cupel.operators.sequences import missing_stretches, scan_in_order
 from cupel.sources.scratch import materialize
 from cupel.titles.lookups import (
     EPISODE,
@@ -109,11 +109,8 @@ def rating_outliers(
 def numbering_gaps(episode: DataFrame) -> DataFrame:
     """Each unbroken stretch of numbers missing from a season, from 1 to its highest episode."""
     numbered = episode.where(is_known(F.col("series_id")) & F.expr("season >= 1 AND episode >= 1"))
-    return (
-        numbering_blocks(numbered, ["series_id", "season"], "episode")
-        .select("series_id", "season", F.inline("gaps"))
-        .withColumn("missing_episodes", F.col("gap_to") - F.col("gap_from") + 1)
-    )
+    gaps = missing_stretches(numbered, ["series_id", "season"], "episode")
+    return gaps.withColumn("missing_episodes", F.col("gap_to") - F.col("gap_from") + 1)
 
 
 def _numbered_and_rated(episode: DataFrame, ratings: DataFrame) -> DataFrame:

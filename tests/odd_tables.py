@@ -21,6 +21,7 @@ ODD_INTEGERS += ["3000000000", "2147483647", "-1", "0", " ", "5.", "5000"]
 ODD_RATINGS = [*NO_VALUE, " 6.4 ", "NaN", "74", "-1", "7,5", "10", "0", "1e0", "8.25"]
 NAMES = [*NO_VALUE, "Épico", "Épico", 'say "hi', "a,b", "back\\", " pad ", "月", "🌙", "～"]
 GENRES = ["Action", "Comedy", "Drama", "Horror", "drama", "Drama ", "Épico", "🌙", "～"]
+COLLECTED = [None, "2025-03-02T00:00:00Z", "2025-03-09T00:00:00Z", "2025-06-01"]
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> Path:
@@ -79,8 +80,8 @@ class _Draw(random.Random):
         }
 
     def rating(self) -> dict:
-        votes = self.integer(5, 7)
-        return {"tconst": self.identifier("tx", 200), "average_rating": self.score(), "num_votes": votes}
+        votes, title = self.integer(5, 7), self.identifier("tx", 200)
+        return {"tconst": title, "average_rating": self.score(), "num_votes": votes}
 
     def basics(self) -> dict:
         return {
@@ -131,7 +132,7 @@ class _Draw(random.Random):
 
     def page(self, kind: str, number: int) -> dict:
         records = [self.either([None], self.record(), 0.04) for _ in range(self.randint(1, 9))]
-        collected = self.choice([None, "2025-03-02T00:00:00Z", "2025-03-09T00:00:00Z", "2025-06-01"])
+        collected = self.choice(COLLECTED)
         return {
             "file_path": f"{kind}/year_{self.randint(1, 9)}_{number}.json",
             "fonte": self.choice([None, "c1", "c1", "C1"]),

@@ -1,5 +1,6 @@
 """Helpers for comparing results and inspecting plans."""
 
+import gzip
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,11 +28,25 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def write_files(base: Path, files: dict[str, str]) -> str:
+    """Write texts under their relative paths, gzipped if named so, and give the base folder."""
+    for name, text in files.items():
+        path, content = base / name, text.encode()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return str(base)
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in a canonical order."""
     return in_order(tuple(row) for row in rows.collect())
 
 
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows in any order."""
+    assert_close(map(tuple, actual.collect()), expected)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort by the exact values first, so that rounding noise cannot reorder rows."""
 

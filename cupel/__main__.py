@@ -1,48 +1,87 @@
-"""Run a declared job: ``python -m cupel JOB_FILE --lake URI``, or through ``spark-submit``."""
+"""The command line: ``python -m cupel {list,run,report}``, also through ``spark-submit``."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from cupel.bundled import JOBS, REPORTS
 from cupel.plans.declaration import LAYERS
 from cupel.plans.job_files import load_job
-from cupel.plans.run import GateFailure, Run, describe
+from cupel.plans.run import GateFailure, describe
 from cupel.plans.runner import run_job
 from cupel.session import create_session
 from cupel.sources.lake import Lake
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run the command line, on a new session unless given one. Gives 1 if a gate stopped it."""
-    parser = argparse.ArgumentParser(prog="cupel", description="Run a declared job into a lake.")
-    parser.add_argument("job_file", help="the job's declaration, in TOML, YAML or JSON")
-    parser.add_argument("--lake", required=True, help="root folder of the lake")
-    parser.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    parser.add_argument("--source-base", help="read the sources from this folder instead")
-    parser.add_argument("--run-id", help="name of the run in the audit tables")
-    chosen = parser.parse_args(arguments)
-
-    job = load_job(chosen.job_file)
+    """Run a command, on a new session unless given one. Gives 1 if a gate stopped a job."""
+    chosen = _parser().parse_args(arguments)
+    return chosen.command(chosen, spark)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cupel", description="Gated lake jobs on Apache Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    listing = commands.add_parser("list", help="name the bundled jobs and reports")
+    listing.set_defaults(command=_list)
+
+    run = commands.add_parser("run", help="take a job from its source files to its marts")
+    run.set_defaults(command=_run)
+    run.add_argument("job", help=f"a TOML, YAML or JSON job file, or one of {', '.join(JOBS)}")
+    run.add_argument("--lake", required=True, help="root folder of the lake")
+    run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    run.add_argument("--source-base", help="read the sources from this folder instead")
+    run.add_argument("--run-id", help="name of the run in the audit tables")
+    run.add_argument("--lenient", action="store_true", help="only record failed checks")
+
+    report = commands.add_parser("report", help="store a bundled report as gold/reports/NAME")
+    report.set_defaults(command=_report)
+    report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    report.add_argument("--lake", required=True, help="root folder of the lake")
+    return parser
+
+
+def _list(*_) -> int:
+    for name, declare in JOBS.items():
+        print(f"run {name}: {declare().description}")
+    for name, report in REPORTS.items():
+        print(f"report {name}: {report.__doc__.splitlines()[0]}")
+    return 0
+
+
+def _run(chosen: argparse.Namespace, spark: SparkSession | None) -> int:
+    job = JOBS[chosen.job]() if chosen.job in JOBS else load_job(chosen.job)
+    job = replace(job, strict=job.strict and not chosen.lenient)
     lake = Lake(spark or create_session(f"cupel {job.name}", job.spark), chosen.lake)
+    status = 0
     try:
         run = run_job(
             job, lake, layers=chosen.layers, source_base=chosen.source_base, run_id=chosen.run_id
         )
     except GateFailure as failure:
-        _print_report(failure.run)
-        return 1
-    _print_report(run)
-    return 0
-
-
-def _print_report(run: Run) -> None:
+        run, status = failure.run, 1
     print(f"run {run.run_id} of {run.job_name}")
     for load in run.loads:
         print("{layer}.{table_name}: {status}, {row_count} rows in {seconds} s".format(**load))
     for result in run.failed_checks:
         print(f"failed: {describe(result)}")
+    return status
+
+
+def _report(chosen: argparse.Namespace, spark: SparkSession | None) -> int:
+    report = REPORTS[chosen.name]
+    lake = Lake(spark or create_session(f"cupel {chosen.name}"), chosen.lake)
+    storage = {"lake": lake} if "lake" in inspect.signature(report).parameters else {}
+    table = lake.table("gold", "reports", chosen.name)
+    rows = table.overwrite(report(lake.spark, chosen.data, **storage))
+    print(f"{rows} rows in {table.folders()[0]}")
+    return 0
 
 
 if __name__ == "__main__":

@@ -105,7 +105,7 @@ def rejected_records(pages: Pages) -> DataFrame:
     return (
         union_tagged(records, "kind")
         .join(survivors, place, "left_anti")
-        .select(*place, "id", F.coalesce(rejection(), F.lit("duplicate")).alias("reason"), "record")
+        .selectExpr(*place, "id", f"coalesce({rejection()}, 'duplicate') AS reason", "record")
     )
 
 

@@ -13,7 +13,7 @@ from cupel.catalog.works import BLOCKED_GENRES, WORK, read_pages, records_of, si
 from cupel.operators.refine import refine
 from cupel.operators.summaries import union_tagged
 from cupel.plans.declaration import Mart
-from cupel.plans.review import preview_refresh, row_funnel
+from cupel.plans.preview import preview_refresh, row_funnel
 from cupel.plans.run import check_results, load_log
 from cupel.plans.runner import check_job, run_job
 from cupel.sources.lake import Lake

@@ -1,6 +1,7 @@
 """From collected pages to works: the newest acceptable copy of each record, flat and typed."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.labels import floor_bin
 from cupel.functions.tags import has_any_tag, has_null_tag
 from cupel.operators.ranking import keep_first
-from cupel.operators.refine import Explode, Refinement, refine
+from cupel.operators.refine import Explode, Refinement, explode_records
 from cupel.operators.summaries import union_tagged
 from cupel.sources.datasets import read_dataset
 
@@ -64,14 +65,13 @@ def decade() -> Column:
     return floor_bin(F.col("start_year"), 10).alias("decade")
 
 
-def rejection(blocked: Sequence[str] = BLOCKED_GENRES) -> Column:
-    """Why a flat record is unacceptable, or null. A null genre might hide a blocked one."""
-    return (
-        F.when(F.col("id").isNull(), "no_id")
-        .when(F.col("start_year").isNull(), "no_start_year")
-        .when(has_any_tag(F.col("genres"), blocked), "blocked_genre")
-        .when(has_null_tag(F.col("genres")), "null_genre")
-    )
+def rejection(blocked: Sequence[str] = BLOCKED_GENRES) -> str:
+    """SQL for why a flat record is unacceptable, or null. A null genre might hide a blocked one."""
+    return f"""
+        CASE WHEN id IS NULL THEN 'no_id'
+             WHEN start_year IS NULL THEN 'no_start_year'
+             WHEN {has_any_tag("genres", blocked)} THEN 'blocked_genre'
+             WHEN {has_null_tag("genres")} THEN 'null_genre' END"""
 
 
 def silver_steps(kind: str, blocked: Sequence[str] = BLOCKED_GENRES) -> Refinement:
@@ -81,7 +81,7 @@ def silver_steps(kind: str, blocked: Sequence[str] = BLOCKED_GENRES) -> Refineme
         explode=RECORDS,
         select=[*(f"record.{path} AS {name}" for name, path, _ in columns), *ORIGIN],
         casts={name: target for name, _, target in columns if target.endswith("int")},
-        where=rejection(blocked).isNull(),
+        where=f"{rejection(blocked)} IS NULL",
         dedup=["id"],
         prefer=NEWEST_FIRST,
         drop=["file_path", "position"],
@@ -94,23 +94,24 @@ def records_of(pages: Pages, *columns: str, page_columns: Sequence[str] = ()) ->
     The id, start year and genres are always included. Spark cannot prune several fields through
     an explode, so the wanted ones are picked from the list first and only they are read.
     """
-    steps = Refinement(explode=RECORDS, select=["record.*", *ORIGIN, *page_columns])
     flat = {}
     for kind, rows in pages.items():
         wanted = _columns_of(kind, (*_DECIDING, *columns) if columns else None)
-        fields = [F.col(f"data.{path}").alias(name) for name, path, _ in wanted]
-        flat[kind] = refine(rows.withColumn("data", F.arrays_zip(*fields)), steps)
+        picked = F.arrays_zip(*(F.col(f"data.{path}").alias(name) for name, path, _ in wanted))
+        records = explode_records(rows, replace(RECORDS, column=picked))
+        flat[kind] = records.selectExpr("record.*", *ORIGIN, *page_columns)
     return union_tagged(flat, "kind")
 
 
 def acceptable(records: DataFrame) -> DataFrame:
-    return records.where(rejection().isNull())
+    return records.where(f"{rejection()} IS NULL")
 
 
 def works_of(pages: Pages, *columns: str, page_columns: Sequence[str] = ()) -> DataFrame:
     """The works of all kinds in one table, as :func:`records_of` shapes them, without storing."""
     records = records_of(pages, *columns, page_columns=page_columns)
-    return keep_first(acceptable(records), WORK, NEWEST_FIRST)
+    # Sorting is quickest when the first key tells most rows apart.
+    return keep_first(acceptable(records), ["id", "kind"], NEWEST_FIRST)
 
 
 def _columns_of(kind: str, only: Sequence[str] | None = None) -> list[tuple[str, str, str]]:

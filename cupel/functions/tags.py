@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupel.functions.text import sql_string
+
 
 def tag_set(tags: Column) -> Column:
     """The distinct tags in ascending order; empty for a null list."""
     return F.sort_array(F.array_distinct(F.coalesce(tags, F.array())))
 
 
-def has_any_tag(tags: Column, wanted: Sequence[str]) -> Column:
-    """Whether the list holds one of the wanted tags. Never null."""
-    return F.coalesce(F.arrays_overlap(tags, F.lit(list(wanted))), F.lit(False))
+def has_any_tag(tags: str, wanted: Sequence[str]) -> str:
+    """SQL for whether the list holds one of the wanted tags. Never null."""
+    return f"(arrays_overlap({tags}, array({', '.join(map(sql_string, wanted))})) IS TRUE)"
 
 
-def has_null_tag(tags: Column) -> Column:
-    """Whether the list holds a null element. Never null."""
-    return F.coalesce(F.array_size(F.array_compact(tags)) < F.array_size(tags), F.lit(False))
+def has_null_tag(tags: str) -> str:
+    """SQL for whether the list holds a null element. Never null."""
+    return f"(exists({tags}, tag -> tag IS NULL) IS TRUE)"

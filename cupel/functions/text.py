@@ -1,4 +1,4 @@
-"""Helpers for the text conventions of raw dumps."""
+"""Quoting of names and texts, and the text conventions of raw dumps."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_string(text: str) -> str:
+    """The SQL literal of a text, for declarations that are made before any session exists."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_known(value: Column) -> Column:
     """Whether a value is neither null nor the missing-value mark."""
     return value.isNotNull() & (value != MISSING)

@@ -15,7 +15,7 @@ from cupel.operators.ranking import keep_first
 class Explode:
     """One row per element of ``column``, named ``alias``, with its ``position`` from 1 if asked."""
 
-    column: str
+    column: str | Column
     alias: str
     position: str | None = None
 

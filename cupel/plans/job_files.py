@@ -5,6 +5,7 @@ import tomllib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import fields
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
@@ -32,14 +33,15 @@ _SECTIONS = {
 }
 
 
-def load_job(path: str | Path) -> Job:
+def load_job(path: str | Traversable) -> Job:
     """Read a job file. The job is named after the file unless it names itself."""
-    path = Path(path)
-    parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _yaml, ".yml": _yaml}
-    if path.suffix not in parsers:
+    path = Path(path) if isinstance(path, str) else path
+    name, _, syntax = path.name.rpartition(".")
+    parsers = {"toml": tomllib.loads, "json": json.loads, "yaml": _yaml, "yml": _yaml}
+    if syntax not in parsers:
         raise ValueError(f"{path} is not a .toml, .yaml or .json file")
-    declared = parsers[path.suffix](path.read_text(encoding="utf-8-sig"))
-    return job_from_mapping({"pipeline": path.stem, **declared})
+    declared = parsers[syntax](path.read_text(encoding="utf-8-sig"))
+    return job_from_mapping({"pipeline": name, **declared})
 
 
 def job_from_mapping(declared: Mapping[str, Any]) -> Job:

@@ -14,6 +14,7 @@ from cupel.quality.checks import run_checks
 from cupel.sources.extract import SOURCE_FILE, extract, stamp_lineage
 from cupel.sources.files import read_files, relative_path
 from cupel.sources.lake import Lake
+from cupel.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -56,13 +57,21 @@ def check_job(
     inputs: Tables | None = None,
     run_id: str | None = None,
 ) -> Run:
-    """Evaluate and record all the job's checks on what a run would store, without storing it."""
+    """Evaluate and record all the job's checks on what a run would store, without publishing it.
+
+    Each check reads only its own columns of the sources. A deduplicated table is computed once,
+    since every reader would repeat its shuffle and might see other survivors.
+    """
     raw = _raw_reader(job, lake.spark, source_base, inputs)
+    deduplicated = {("silver", s.name) for s in job.sources if s.silver and s.silver.dedup}
     planned: dict[tuple[str, str], DataFrame] = {}
     suites = []
     for layer in LAYERS:
         for write in _writes(job, layer, raw, lambda *table: planned[table]):
-            rows = planned[layer, write.name] = write.build(lambda name: planned[layer, name])
+            rows = write.build(lambda name: planned[layer, name])
+            if (layer, write.name) in deduplicated:
+                rows = materialize(rows)
+            planned[layer, write.name] = rows
             if write.checks:
                 table = F.lit(layer).alias("layer"), F.lit(write.name).alias("table_name")
                 suites.append(run_checks(rows, write.checks).select(*table, "*"))
@@ -74,6 +83,18 @@ def check_job(
     return run
 
 
+def bronze_rows(source: Source, raw: DataFrame, earlier: Callable[[str], DataFrame]) -> DataFrame:
+    """What a source's declaration extracts from raw rows; ``earlier`` reads other Bronze tables."""
+    select, keys = source.select, None
+    if source.key_filter:
+        keys = earlier(source.key_filter.table).select(source.key_filter.column)
+    traced = source.trace_files and SOURCE_FILE in raw.columns
+    if traced and select and "*" not in select:
+        select = [*select, SOURCE_FILE]
+    rows = extract(raw, where=source.where, select=select, keys=keys)
+    return stamp_lineage(rows, F.col(SOURCE_FILE) if traced else source.file)
+
+
 def sql_over(tables: Tables, query: str) -> DataFrame:
     """Run SQL that sees the tables by name, without leaving or replacing views in the session."""
     spark = next(iter(tables.values())).sparkSession
@@ -105,14 +126,7 @@ def _writes(
 
 
 def _land(source: Source, raw: Callable, earlier: Callable[[str], DataFrame]) -> DataFrame:
-    rows, select, keys = raw(source), source.select, None
-    if source.key_filter:
-        keys = earlier(source.key_filter.table).select(source.key_filter.column)
-    traced = source.trace_files and SOURCE_FILE in rows.columns
-    if traced and select and "*" not in select:
-        select = [*select, SOURCE_FILE]
-    rows = extract(rows, where=source.where, select=select, keys=keys)
-    return stamp_lineage(rows, F.col(SOURCE_FILE) if traced else source.file)
+    return bronze_rows(source, raw(source), earlier)
 
 
 def _clean(source: Source, upstream: Callable, _earlier: Callable) -> DataFrame:

@@ -33,9 +33,9 @@ def typed_changes(feed: DataFrame) -> DataFrame:
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
     """The feed's rows month by month of publication."""
-    month = F.trunc(F.to_date("published_at"), "month")
-    for (first_day,) in sorted(feed.select(month).distinct().collect()):
-        yield feed.where(month == first_day)
+    published, month = F.col("published_at"), F.trunc(F.to_date("published_at"), "month")
+    for start, end in sorted(feed.select(month, F.add_months(month, 1)).distinct().collect()):
+        yield feed.where((published >= start) & (published < end))
 
 
 def load_ratings(table: Table, ratings: DataFrame) -> None:
@@ -87,6 +87,34 @@ def rating_history(feed: DataFrame) -> DataFrame:
     return version_history(settled, ["tconst"], "changed_at", ["rating"], "deleted")
 
 
+def ratings_at(feed: DataFrame, moment: str) -> DataFrame:
+    """Each title's rating at a past moment: as it was ``known`` then, and as it really stood.
+
+    They differ where a change was published late; such a title is ``restated``. A title is left
+    out if it was neither live nor believed to be.
+    """
+    cutoff = F.lit(moment).cast("timestamp_ntz")
+    rating, _ = _measures()
+    change = F.struct("changed_at", "change_id", (F.col("op") == "upsert").alias("live"), rating)
+    titles = (
+        feed.where(is_valid_change() & (F.col("changed_at") <= cutoff))
+        .groupBy("tconst")
+        .agg(
+            F.max(F.when(F.col("published_at") <= cutoff, change)).alias("known"),
+            F.max(change).alias("actual"),
+        )
+    )
+    views = titles.where("known.live OR actual.live").selectExpr(
+        "tconst",
+        "known.live IS TRUE AS known_live",
+        "if(known.live, known.rating, NULL) AS known_rating",
+        "actual.live AS actual_live",
+        "if(actual.live, actual.rating, NULL) AS actual_rating",
+    )
+    same = F.expr("known_live = actual_live AND known_rating <=> actual_rating")
+    return views.withColumn("restated", ~same)
+
+
 def _measures() -> list[Column]:
     rating = to_real(F.col("average_rating"))
     return [

@@ -37,6 +37,13 @@ def ratings_history(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return (lake or Lake.temporary(spark)).store("silver", "ratings", "history", history)
 
 
+def ratings_restatement(
+    spark: SparkSession, data_dir: str, moment: str = "2025-04-01 00:00:00"
+) -> DataFrame:
+    """The ratings at a month's close, as reported then and as corrected by late changes since."""
+    return feed.ratings_at(read_dataset(spark, data_dir, "rating_changes"), moment)
+
+
 def series_summary_incremental(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -77,6 +77,12 @@ def read_files(
     return reader().schema(declared).load(path)
 
 
+def path_under(base: str, pattern: str) -> str:
+    """A pattern joined to its base folder, unless it is absolute or there is no base."""
+    is_absolute = pattern.startswith("/") or "://" in pattern
+    return pattern if is_absolute or not base else f"{base.rstrip('/')}/{pattern}"
+
+
 def relative_path(spark: SparkSession, base: str, uri: Column | None = None) -> Column:
     """The path under ``base`` of a file URI, by default that of the file each row was read from."""
     uri = F.col("_metadata.file_path") if uri is None else uri
@@ -129,9 +135,7 @@ def _locate(spark: SparkSession, base: str, pattern: str) -> tuple[str | None, d
     Spark looks up each match of a glob on its own. Where the pattern only picks files from one
     flat folder, loading that folder with a name filter needs a single listing instead.
     """
-    path = f"{base.rstrip('/')}/{pattern}" if base and "://" not in pattern else pattern
-    if pattern.startswith("/"):
-        path = pattern
+    path = path_under(base, pattern)
     parent, _, name = path.rpartition("/")
     folder = Location(spark, parent or ".")
     if folder.last_name(name) is None:

@@ -38,6 +38,10 @@ class _Version:
     last_batch: int | None = None
     number: int = 0
 
+    def is_much_changed(self) -> bool:
+        stored, *pending = self.writes.values()
+        return sum(pending) > _PENDING_SHARE * stored
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -83,8 +87,6 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str] = (), observe: Sequence[Column] = ()
     ) -> Staged:
         """Write rows aside, counting them and computing the ``observe`` aggregates on the way."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         folder = OwnFolder(self.location, _WRITE_PREFIX)
         measures = [m.alias(f"m{i}") for i, m in enumerate([F.count("*"), *observe])]
         seen = Observation()
@@ -143,8 +145,8 @@ class Table:
             rows = _conform(rows, current)
         staged = self.stage(keep_first(rows, keys, prefer))
         self._add(current, staged, keys=keys, prefer=prefer, deleted=deleted)
-        stored, *pending = self._published().writes.values()
-        if sum(pending) > _PENDING_SHARE * stored or len(pending) > _PENDING_WRITES:
+        merged = self._published()
+        if merged.is_much_changed() or len(merged.writes) > _PENDING_WRITES:
             self.compact()
 
     def compact(self) -> None:
@@ -176,10 +178,12 @@ class Table:
 
     def _merged(self, version: _Version) -> DataFrame:
         first, *later = version.writes
-        if version.keys and later:
-            stored, changes = self._read(version, [first]), self._read(version, later)
-            return merge_newest(stored, changes, version.keys, version.prefer)
-        return self._read(version, version.writes)
+        if not (version.keys and later):
+            return self._read(version, version.writes)
+        if version.is_much_changed():
+            return keep_first(self._read(version, version.writes), version.keys, version.prefer)
+        stored, changes = self._read(version, [first]), self._read(version, later)
+        return merge_newest(stored, changes, version.keys, version.prefer)
 
     def _read(self, version: _Version, names: Sequence[str]) -> DataFrame:
         folders = [f"{self.location.uri}/{name}" for name in names]

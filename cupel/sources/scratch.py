@@ -33,11 +33,10 @@ def _workspace(spark: SparkSession, shared: str) -> OwnFolder:
 
 @dataclass(frozen=True)
 class Saved:
-    """An intermediate table: its rows, their number and where they lie."""
+    """An intermediate table: its rows and their number."""
 
     rows: DataFrame
     count: int
-    folder: OwnFolder
 
 
 def save(rows: DataFrame) -> Saved:
@@ -50,7 +49,7 @@ def save(rows: DataFrame) -> Saved:
     folder = scratch_folder(spark, "step")
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.uri)
-    return Saved(spark.read.schema(rows.schema).parquet(folder.uri), written.get["rows"], folder)
+    return Saved(spark.read.schema(rows.schema).parquet(folder.uri), written.get["rows"])
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Selective extraction into Bronze from a source too large to load in one pass."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.plans.declaration import Job
+from cupel.plans.runner import bronze_rows
 from cupel.sources.extract import SOURCE_FILE, extract, stamp_lineage
-from cupel.sources.lake import Table
-from cupel.streaming.plumbing import start
+from cupel.sources.files import path_under, relative_path
+from cupel.sources.lake import Lake, Table
+from cupel.streaming.plumbing import read_stream, start
 
 
 def extract_by_key(
@@ -19,3 +24,27 @@ def extract_by_key(
 
     traced = files.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     return start(traced, bronze, store, interval)
+
+
+def follow_source(
+    job: Job, name: str, lake: Lake, source_base: str | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Load a declared source's Bronze table file by file, in place of the job's Bronze layer.
+
+    The source needs a ``schema``, and its ``file`` must be a folder or a glob. A key filter sees
+    the other table as it stands at each batch. Silver and Gold are then refreshed as usual.
+    """
+    source = {source.name: source for source in job.sources}[name]
+    if source.schema is None:
+        raise ValueError(f"source {name!r} needs a schema to be read as a stream")
+    spark, base = lake.spark, source_base or job.source_base
+    path, bronze = path_under(base, source.file), lake.table("bronze", job.name, name)
+    files = read_stream(spark, path, source.format, source.schema, source.options)
+    if source.trace_files:
+        files = files.withColumn(SOURCE_FILE, relative_path(spark, base))
+
+    def store(batch: DataFrame, number: int) -> None:
+        rows = bronze_rows(source, batch, partial(lake.read, "bronze", job.name))
+        bronze.append(rows, batch=number)
+
+    return start(files, bronze, store, interval)

@@ -1,9 +1,11 @@
 """The title job: four gzipped dumps to a rated episode list and a season summary."""
 
-from pyspark.sql import functions as F
+from importlib.resources import files
 
+from cupel.functions.text import sql_string
 from cupel.operators.refine import Refinement
 from cupel.plans.declaration import Job, KeyFilter, Mart, Source
+from cupel.plans.job_files import load_job
 from cupel.quality.checks import in_range, not_empty, not_null, unique
 from cupel.sources.extract import SOURCE_FILE
 from cupel.titles import marts
@@ -50,7 +52,7 @@ def title_job(series_id: str | None = None, strict: bool = True) -> Job:
         sources=[
             dump(
                 "episode",
-                where=None if series_id is None else F.col("parent_tconst") == series_id,
+                where=None if series_id is None else f"parent_tconst = {sql_string(series_id)}",
                 bronze_checks=[not_empty()],
                 silver=EPISODE_STEPS,
                 silver_checks=EPISODE_CHECKS,
@@ -83,6 +85,11 @@ def title_job(series_id: str | None = None, strict: bool = True) -> Job:
     )
 
 
+def credits_job() -> Job:
+    """The job declared in ``credits.toml``: credits and people, counted by role and generation."""
+    return load_job(files(__package__) / "credits.toml")
+
+
 def dump(name: str, **declared) -> Source:
     """A title dump, under the file name and in the format in which it is delivered."""
     return Source(name, f"title.{name}.tsv.gz", "tsv_gz", **declared)

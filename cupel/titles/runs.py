@@ -1,13 +1,10 @@
-"""Runs of the title and credit jobs from a folder of delivered files."""
-
-from pathlib import Path
+"""Runs of the title job from a folder of delivered files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.summaries import union_tagged
 from cupel.plans.declaration import Job
-from cupel.plans.job_files import load_job
 from cupel.plans.run import GateFailure, check_results, load_log
 from cupel.plans.runner import run_job
 from cupel.sources.extract import show_lineage
@@ -15,11 +12,6 @@ from cupel.sources.lake import Lake
 from cupel.sources.literals import literal_rows
 
 
-def credits_job() -> Job:
-    """The job declared in ``credits.toml``."""
-    return load_job(Path(__file__).with_name("credits.toml"))
-
-
 def summarise_series(job: Job, lake: Lake, source_base: str) -> DataFrame:
     """Run a one-series title job and give its season summary, or no rows if a gate stopped it."""
     try:

@@ -12,11 +12,11 @@ from tests.odd_tables import odd_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in ANSI mode, which is the stricter of the two that the library supports."""
+    """A session that retries failed tasks once, in the stricter of Spark's two SQL modes."""
     session = create_session(
         "cupel tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

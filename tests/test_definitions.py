@@ -1,26 +1,15 @@
 """Every ready-made job and report with an exact result against its definition in plain SQL."""
 
-import inspect
-
 import pytest
 
-from cupel.catalog import queries as catalog
+from cupel.bundled import REPORTS
 from cupel.definitions import definitions
-from cupel.quality import queries as quality
-from cupel.ratings import queries as ratings
-from cupel.titles import queries as titles
 from tests.support import assert_matches_sql, data_folder
 
 DEFINITIONS = definitions()
-QUERIES = {
-    name: query
-    for module in (catalog, quality, ratings, titles)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if name in DEFINITIONS and query.__module__ == module.__name__
-}
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", sorted(REPORTS.keys() & DEFINITIONS.keys()))
 def test_result_on_usual_odd_and_empty_tables(spark, odd_tables, empty_tables, name):
     folders = [data_folder("sf0.001"), odd_tables, empty_tables]
-    assert_matches_sql(spark, QUERIES[name], DEFINITIONS[name], folders)
+    assert_matches_sql(spark, REPORTS[name], DEFINITIONS[name], folders)

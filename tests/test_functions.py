@@ -27,7 +27,8 @@ def assert_maps(spark, kind: str, expression, cases) -> None:
 def test_integers_are_trimmed_and_cut_and_never_fail(spark, ansi):
     readable = {" 7 ": 7, "\t8\n": 8, "+4": 4, "07": 7, "1.9": 1, "-2.5": -2, ".5": 0, "5.": 5}
     readable |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31), "0" * 30 + "1": 1}
-    unreadable = [None, "", " ", ".", "-", "\\N", "1e3", "12a", "1,204", "1.2.3", "2147483648", "٣"]
+    unreadable = [None, "", " ", ".", "-", "\\N", "1e3", "12a", "1,204", "1.2.3"]
+    unreadable += ["2147483648", "٣"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, "string", to_integer, (readable | dict.fromkeys(unreadable)).items())
 
@@ -72,17 +73,17 @@ def test_unlisted_labels_sort_last(spark):
 
 
 def test_tag_tests_are_never_null(spark):
-    def both(tags):
-        return F.array(has_any_tag(tags, ["x"]), has_null_tag(tags))
-
+    wanted = ["x", "it's \\"]
+    tests = [has_any_tag("value", wanted), has_any_tag("value", []), has_null_tag("value")]
     cases = [
-        (None, [False, False]),
-        ([], [False, False]),
-        (["a", "x"], [True, False]),
-        (["X", None], [False, True]),
-        ([None, "x"], [True, True]),
+        (None, [False, False, False]),
+        ([], [False, False, False]),
+        (["a", "x"], [True, False, False]),
+        (["it's \\"], [True, False, False]),
+        (["X", None], [False, False, True]),
+        ([None, "x"], [True, False, True]),
     ]
-    assert_maps(spark, "array<string>", both, cases)
+    assert_maps(spark, "array<string>", lambda _: F.array(*map(F.expr, tests)), cases)
 
 
 def test_id_lists_lose_repeats_and_empty_pieces(spark):

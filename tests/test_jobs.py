@@ -1,7 +1,10 @@
 """Declaring jobs and running them through gated layers."""
 
 import json
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 import yaml
@@ -19,7 +22,7 @@ from cupel import (
 from cupel.__main__ import main
 from cupel.plans.runner import sql_over
 from cupel.quality import history
-from tests.support import assert_rows, tuples, write_files
+from tests.support import assert_rows, final_plan, tuples, write_files
 
 SHOP = """
 tables:
@@ -149,6 +152,13 @@ def test_mart_sql_leaves_the_views_of_the_session_alone(spark):
     assert session.table("numbers").count() == 1
 
 
+def test_mart_sql_keeps_its_order_and_may_use_lateral_views(spark):
+    query = "SELECT id + n AS x FROM numbers LATERAL VIEW explode(array(0, 5)) t AS n ORDER BY x"
+    rows = sql_over({"numbers": spark.range(2)}, query)
+    assert [row.x for row in rows.collect()] == [0, 1, 5, 6]
+    assert "Sort [x" in final_plan(rows)
+
+
 SOURCE = {"name": "a", "file": "a.gz"}
 
 
@@ -177,8 +187,22 @@ def test_job_files_read_alike_in_every_syntax(tmp_path, job):
 
 
 def test_the_command_line_reports_a_run_and_fails_with_its_gate(job_file, lake, delivery, capsys):
-    arguments = [str(job_file), "--lake", lake.root.uri, "--source-base", delivery(-1)]
+    arguments = ["run", str(job_file), "--lake", lake.root.uri, "--source-base", delivery(-1)]
     assert main([*arguments, "--layers", "bronze"], lake.spark) == 0
     assert "bronze.sales: ok, 1 rows" in capsys.readouterr().out
     assert main([*arguments, "--layers", "silver", "gold"], lake.spark) == 1
     assert "failed: silver.sales range(amount)" in capsys.readouterr().out
+    assert main([*arguments, "--layers", "silver", "--lenient"], lake.spark) == 0
+
+
+def test_bundled_jobs_can_be_declared_and_listed_without_a_session():
+    command = [sys.executable, "-m", "cupel", "list"]
+    listing = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+    assert {"titles:", "catalog:", "credits:", "format_stats:"} <= set(listing.split())
+
+
+def test_the_command_line_stores_a_bundled_report(lake, odd_tables):
+    arguments = ["report", "format_stats", "--data", str(odd_tables), "--lake", lake.root.uri]
+    assert main(arguments, lake.spark) == 0
+    stored = tuples(lake.read("gold", "catalog", "format_stats"))
+    assert stored and tuples(lake.read("gold", "reports", "format_stats")) == stored

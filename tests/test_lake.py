@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cupel import Lake
@@ -44,6 +45,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_task_that_is_lost_halfway_is_neither_stored_nor_counted_twice(spark, table):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = spark.range(0, 50_000, 1, 2).mapInArrow(fail_once, "id long")
+    assert table.overwrite(rows) == table.read().count() == 50_000
+
+
 def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, lake, table):
     table.overwrite(spark.range(1))
     earlier = table.folders()

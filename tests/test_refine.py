@@ -1,4 +1,4 @@
-"""Extraction into Bronze, the Silver steps, and the reports that review those steps."""
+"""Extraction into Bronze, the Silver steps, and the previews of what those steps do."""
 
 from dataclasses import replace
 
@@ -6,7 +6,7 @@ import pytest
 
 from cupel import Explode, Refinement
 from cupel.operators.refine import refine
-from cupel.plans.review import preview_refresh, row_funnel
+from cupel.plans.preview import preview_refresh, row_funnel
 from cupel.sources.datasets import read_dataset
 from cupel.sources.extract import extract
 from cupel.titles.queries import dedup_by_key

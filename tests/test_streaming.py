@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from cupel import Lake
+from cupel import Job, KeyFilter, Lake, Mart, Refinement, Source, run_job
 from cupel.ratings.feed import revise_series
 from cupel.sources.datasets import SCHEMAS
 from cupel.streaming import catalog, extraction, ratings
@@ -99,6 +99,29 @@ def test_extraction_keeps_repeated_rows_but_not_a_replayed_batch(spark, lake, fo
     assert_rows(stored.select("change_id"), [(1,), (1,), (5,)])
 
 
+def test_declared_sources_can_be_followed_and_then_refined(lake, tmp_path):
+    shops = Source("shops", "shops/*.tsv.gz", schema="shop string", where="shop != 'closed'")
+    sales = Source(
+        "sales",
+        "sales/*.csv",
+        "csv",
+        schema="shop string, amount string",
+        key_filter=KeyFilter("shops", "shop"),
+        trace_files=True,
+        silver=Refinement(casts={"amount": "int"}),
+    )
+    by_file = Mart("by_file", "SELECT _source_file, sum(amount) AS total FROM sales GROUP BY 1")
+    base = write_files(tmp_path / "in", {"shops/1.tsv.gz": "shop\nnorth\nclosed\n"})
+    job = Job("shop", [shops, sales], [by_file], base)
+    extraction.follow_source(job, "shops", lake).awaitTermination()
+    for number in (1, 2):
+        arrival = {f"sales/{number}.csv": f"shop,amount\nnorth,{number}\nclosed,9"}
+        write_files(tmp_path / "in", arrival)
+        extraction.follow_source(job, "sales", lake).awaitTermination()
+    run_job(job, lake, layers=["silver", "gold"])
+    assert_rows(lake.read("gold", "shop", "by_file"), [("sales/1.csv", 1), ("sales/2.csv", 2)])
+
+
 def test_a_late_or_unacceptable_page_never_displaces_a_work(spark, lake, tmp_path):
     def page(collected: str, score: int, genres=()) -> str:
         record = {"id": 1, "start_date": {"year": 2000}, "average_score": score, "genres": genres}

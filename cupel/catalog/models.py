@@ -61,7 +61,7 @@ def estimate_scores(works: DataFrame) -> DataFrame:
     estimate = F.lit(None).cast("double")
     for model in models.values():
         estimate = F.least(F.greatest(model.predict(numeric, tags), F.lit(0.0)), F.lit(100.0))
-    return works.select(*WORK, "role", estimate.alias("predicted_score"))
+    return works.select(*WORK, "average_score", "role", estimate.alias("predicted_score"))
 
 
 def holdout_error(scored: DataFrame) -> DataFrame:

@@ -180,8 +180,8 @@ def missing_score_model(spark: SparkSession, data_dir: str, lake: Lake | None =
     attributes = ["format", "start_year", "popularity", "genres", "average_score"]
     works = _works(spark, data_dir, *attributes).select(*WORK, *attributes)
     works = lake.store("silver", "scores", "works", works)
-    estimates = lake.store("gold", "scores", "estimates", models.estimate_scores(works))
-    scored = works.select(*WORK, "average_score").join(estimates, WORK)
+    scored = models.estimate_scores(works)
+    lake.table("gold", "scores", "estimates").overwrite(scored.drop("average_score"))
     lake.table("audit", "scores", "holdout_error").append(models.holdout_error(scored))
     return scored
 

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes with no edge to another node are left out. Each step merges every node into the member of
     its neighbourhood with the smallest hash, which shrinks the graph by a constant factor; even a
-    long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, 2020).
+    long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, 2020). The hash
+    changes every second step, because two steps in one order collapse a star of any size.
     """
     graph = save(both_directions(edges))
     merges = []
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("candidate")
         )
         merged = candidates.groupBy("node").agg(
-            F.min_by("candidate", F.xxhash64(F.lit(step), "candidate")).alias("component")
+            F.min_by("candidate", F.xxhash64(F.lit(step // 2), "candidate")).alias("component")
         )
         merges.append(merged)
         contracted = graph.rows

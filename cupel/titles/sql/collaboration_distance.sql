@@ -5,9 +5,9 @@ WITH RECURSIVE credits AS (
 reached(person, distance) USING KEY (person) AS (
   SELECT DISTINCT nconst, 0 FROM credits WHERE nconst = 'px0000001'
   UNION ALL
-  SELECT DISTINCT theirs.nconst, distance + 1
-  FROM reached JOIN credits own ON own.nconst = person JOIN credits theirs USING (tconst)
-  WHERE theirs.nconst NOT IN (SELECT person FROM recurring.reached)
+  SELECT DISTINCT nconst, distance + 1
+  FROM (SELECT DISTINCT tconst, distance FROM reached JOIN credits ON nconst = person) JOIN credits USING (tconst)
+  WHERE nconst NOT IN (SELECT person FROM recurring.reached)
 )
 SELECT nconst AS person_id, count(*) AS titles, min(distance) AS distance
 FROM credits LEFT JOIN reached ON person = nconst

@@ -80,6 +80,8 @@ def test_score_estimates_beat_a_line_on_popularity_for_held_out_works(spark, lak
     reach, scores, predicted = reach_score_estimate("holdout")
     error = np.sqrt(np.mean((predicted - scores) ** 2))
     assert error < np.sqrt(np.mean((np.polyval(line, reach) - scores) ** 2))
+    stored = lake.read("gold", "scores", "estimates")
+    assert_close(tuples(stored), tuples(estimates.drop("average_score")))
     reported = lake.read("audit", "scores", "holdout_error")
     assert_close(tuples(reported), [(len(scores), float(error))])
 
@@ -87,12 +89,13 @@ def test_score_estimates_beat_a_line_on_popularity_for_held_out_works(spark, lak
 def test_held_out_scores_do_not_influence_the_estimates(spark, odd_tables):
     works = works_of(read_pages(spark, str(odd_tables)))
     altered = works.withColumn("average_score", F.expr("average_score * if(id % 5 = 0, 0, 1)"))
-    assert_close(tuples(models.estimate_scores(altered)), tuples(models.estimate_scores(works)))
+    estimates = [models.estimate_scores(rows).drop("average_score") for rows in (altered, works)]
+    assert_close(*map(tuples, estimates))
 
 
 def test_without_training_works_there_are_no_estimates(spark, odd_tables):
     works = works_of(read_pages(spark, str(odd_tables))).where("id % 5 = 0")
-    found = {row[2:] for row in tuples(models.estimate_scores(works))}
+    found = {(row.role, row.predicted_score) for row in models.estimate_scores(works).collect()}
     assert found == {("holdout", None), ("unscored", None)}
 
 

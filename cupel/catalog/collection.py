@@ -13,11 +13,14 @@ from cupel.catalog.works import (
     rejection,
     works_of,
 )
+from cupel.functions.labels import floor_bin
 from cupel.operators.changes import diff_snapshots
-from cupel.operators.joins import skew_join
+from cupel.operators.joins import keep_matching, skew_join
 from cupel.operators.refine import explode_records
 from cupel.operators.summaries import union_tagged
+from cupel.quality.discovery import distribution_shift
 from cupel.sources.lake import Table
+from cupel.sources.scratch import materialize
 
 TRACKED = ("average_score", "popularity", "genres")
 """The fields in which two copies of a work are compared."""
@@ -122,8 +125,7 @@ def captured_changes(earlier: Pages, later: Pages) -> DataFrame:
         for side in (earlier, later)
     )
     changes = diff_snapshots(old, new, WORK, TRACKED)
-    slices = {kind: rows.select("ano_fatiamento") for kind, rows in later.items()}
-    revisited = union_tagged(slices, "kind").distinct().withColumn("revisited", F.lit(True))
+    revisited = _year_slices(later).withColumn("revisited", F.lit(True))
     located = changes.withColumn("ano_fatiamento", F.col("old.ano_fatiamento"))
     return (
         skew_join(located, revisited, ["kind", "ano_fatiamento"], "left")
@@ -139,6 +141,23 @@ def captured_changes(earlier: Pages, later: Pages) -> DataFrame:
     )
 
 
+def shifted_fields(earlier: Pages, later: Pages) -> DataFrame:
+    """How the make-up of the records moved in the year slices that were collected again."""
+    labels = ("format", "status", "source", "country")
+    slices = _year_slices(later)
+
+    def traits(pages: Pages) -> DataFrame:
+        records = records_of(pages, *labels, "average_score", page_columns=["ano_fatiamento"])
+        return keep_matching(records, slices).select(
+            "kind",
+            *labels,
+            floor_bin(F.col("average_score"), 10).alias("score_band"),
+            F.array_size("genres").alias("genre_count"),
+        )
+
+    return distribution_shift(traits(earlier), traits(later))
+
+
 def merge_records(table: Table, records: DataFrame) -> None:
     """Merge flat records into a stored table of works. The newest acceptable copy wins."""
     table.upsert(acceptable(records), WORK, NEWEST_FIRST)
@@ -152,3 +171,9 @@ def label_merge(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     compared = after.join(before.select(*WORK, origin.alias("earlier")), WORK, "left")
     return compared.withColumn("action", action).drop("earlier")
+
+
+def _year_slices(pages: Pages) -> DataFrame:
+    """Stored, so that Spark sees how few they are before it plans to shuffle a join with them."""
+    slices = {kind: rows.select("ano_fatiamento") for kind, rows in pages.items()}
+    return materialize(union_tagged(slices, "kind").distinct())

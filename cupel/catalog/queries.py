@@ -217,6 +217,13 @@ def catalog_change_capture(
     return collection.captured_changes(*collection.split_at(read_pages(spark, data_dir), day))
 
 
+def collection_shift_report(
+    spark: SparkSession, data_dir: str, day: str = SECOND_COLLECTION
+) -> DataFrame:
+    """Whether the collection from ``day`` on still looks like the one before, field by field."""
+    return collection.shifted_fields(*collection.split_at(read_pages(spark, data_dir), day))
+
+
 def catalog_incremental_merge(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, day: str = SECOND_COLLECTION
 ) -> DataFrame:

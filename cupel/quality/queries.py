@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import skew_join
 from cupel.operators.refine import cast_columns
 from cupel.operators.summaries import union_all, union_tagged
-from cupel.quality import history, profile, run_reports, sketches
+from cupel.quality import discovery, history, profile, run_reports, sketches
 from cupel.quality.checks import (
     in_range,
     max_null_fraction,
@@ -129,6 +129,25 @@ def suggest_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_checks(_tables(spark, data_dir, *_DUMPS))
 
 
+def suggest_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the title dumps refer to which keys, learned from their values alone."""
+    return discovery.key_references(_tables(spark, data_dir, *_DUMPS))
+
+
+def label_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of title types, credit categories and genres, each beside the usual one."""
+    genre = F.explode(F.flatten(F.array_compact("data.genres"))).alias("genre")
+    labels = {
+        "title_basics": "title_type",
+        "title_principals": "category",
+        "anime_pages": genre,
+        "manga_pages": genre,
+    }
+    return discovery.spelling_variants(
+        {name: read_dataset(spark, data_dir, name).select(label) for name, label in labels.items()}
+    )
+
+
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys of the largest sources, as a screen before exact checks."""
     keys = {

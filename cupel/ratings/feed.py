@@ -9,6 +9,7 @@ from cupel.functions.numbers import to_integer, to_real
 from cupel.operators.changes import version_history
 from cupel.operators.joins import keep_matching, skew_join
 from cupel.operators.ranking import keep_first
+from cupel.operators.summaries import union_all
 from cupel.sources.lake import Table
 from cupel.titles.job import RATINGS
 
@@ -65,10 +66,12 @@ def revise_series(summary: Table, ratings: Table, episodes: DataFrame, batch: Da
     """
     merge_changes(ratings, batch)
     changed = batch.where(is_valid_change()).selectExpr("tconst AS episode_id")
-    touched = keep_matching(episodes, changed).select("series_id")
+    touched = keep_matching(episodes, changed).select("series_id").distinct()
     live = ratings.read().selectExpr("tconst AS episode_id", "change_id", "rating", "votes")
+    # An inner join lets Spark broadcast the touched episodes; the union brings back emptied series.
+    rated = skew_join(keep_matching(episodes, touched), live, "episode_id")
     revised = (
-        skew_join(keep_matching(episodes, touched), live, "episode_id", "left")
+        union_all([rated, touched])
         .groupBy("series_id")
         .agg(
             F.count("change_id").alias("live_episodes"),

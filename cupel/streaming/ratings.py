@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.numbers import to_real
-from cupel.operators.joins import keep_matching, skew_join
+from cupel.operators.joins import skew_join
+from cupel.operators.summaries import union_all
 from cupel.ratings.feed import is_valid_change, merge_changes
 from cupel.sources.lake import Table
 from cupel.streaming.ledger import append_once, days_of, read_days
@@ -76,27 +77,32 @@ def count_series_activity(
     Changes land once in ``ledger``, and the days that a batch mentions are recounted from there
     for the series that it touches. ``episodes`` holds distinct ``series_id``, ``episode_id`` pairs.
     """
+    day = F.to_date("changed_at").alias("day")
 
     def store(batch: DataFrame, _: int) -> None:
         days = days_of(batch, "changed_at")
         append_once(ledger, batch, "change_id", "changed_at", days)
+        # The batch's own rows come without an operation: they count nothing and mark what is new.
         per_episode = (
-            read_days(ledger, days)
+            union_all([read_days(ledger, days), batch.select("episode_id", day)])
             .groupBy("episode_id", "day")
             .agg(
                 F.count_if(F.col("op") == "upsert").alias("upserts"),
                 F.count_if(F.col("op") == "delete").alias("deletes"),
+                F.bool_or(F.isnull("op")).alias("in_batch"),
             )
         )
-        touched = keep_matching(episodes, batch.select("episode_id")).select("series_id")
         counts = (
-            skew_join(per_episode, keep_matching(episodes, touched), "episode_id")
+            skew_join(per_episode, episodes, "episode_id")
             .groupBy("series_id", "day")
             .agg(
                 F.sum("upserts").alias("upserts"),
                 F.sum("deletes").alias("deletes"),
                 F.count("*").alias("episodes_touched"),
+                F.bool_or("in_batch").alias("in_batch"),
             )
+            .where("in_batch")
+            .drop("in_batch")
         )
         activity.upsert(counts, ["series_id", "day"], ["upserts + deletes DESC"])
 

@@ -132,12 +132,11 @@ class Suite:
         """A one-row table per uniqueness check, with its ``result`` as JSON."""
         verdicts = []
         for columns, heading in self._keys:
-            keys = [F.col(column).alias(f"key{place}") for place, column in enumerate(columns)]
             total, distinct = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
             result = _as_json(
                 heading, passed=total == distinct, row_count=total, distinct_keys=distinct
             )
-            verdicts.append(rows.groupBy(*keys).count().agg(result.alias("result")))
+            verdicts.append(_rows_per_key(rows, columns).agg(result.alias("result")))
         return verdicts
 
     def results(self, observed: Sequence[str], read_back: Callable[[], DataFrame]) -> list[dict]:
@@ -160,8 +159,9 @@ class Suite:
         if rule == "unique":
             columns = _as_list(check["columns"])
             for column in columns:
-                if self._type_of(column).typeName() == "variant":
-                    raise ValueError(f"values of the variant column {column!r} cannot be compared")
+                self._type_of(column)
+            # Analysis refuses the types whose values cannot be compared.
+            _rows_per_key(self._table, columns)
             self._keys.append((columns, heading))
             return
         rows = F.count("*")
@@ -189,6 +189,11 @@ class Suite:
         raise ValueError(f"the table has no column {column!r}")
 
 
+def _rows_per_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keys = (F.col(column).alias(f"key{place}") for place, column in enumerate(columns))
+    return rows.groupBy(*keys).count()
+
+
 def _null_fraction(nulls: Column, rows: Column, limit: float) -> dict[str, Column]:
     fraction = F.coalesce(F.try_divide(nulls, rows), F.lit(1.0))
     return {

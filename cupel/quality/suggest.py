@@ -1,6 +1,7 @@
 """A first draft of casts and checks for a new source, learned from its own data."""
 
 import json
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,11 @@ _TYPED_SHARE = 0.95
 _KEY_SHARE = 0.9
 """Share of distinct values from which a column of ids is taken for a key."""
 
+_BULK = (0.01, 0.5, 0.99)
+"""The quantiles that mark the lower end, the middle and the upper end of a column's bulk."""
+
 _LONG_TAIL = 20
-"""A maximum this many times the mean marks a growing count, which gets no upper bound."""
+"""A bulk that ends at this many times its middle is a growing count, and gets no upper bound."""
 
 
 def suggest_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,8 +29,9 @@ def suggest_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Gives ``table_name``, ``column_name``, ``suggestion``, its ``declaration`` as JSON, whether it
     ``holds`` on the data after the suggested casts, and the ``evidence``. Limits leave room for
-    ordinary variation. Only near-keys are suggested although they do not hold: their few repeats
-    are more likely faults to clean than the nature of the column.
+    ordinary variation. A key with a few repeats and a range with a few strays are suggested
+    although they do not hold: those rows are more likely faults than the nature of the column.
+    Until they are cleaned, an ``observed_range`` that admits the strays can stand in.
     """
     name, rows, nulls = F.col("column_name"), F.col("rows"), F.col("nulls")
     lowest, highest, numeric = F.col("lowest"), F.col("highest"), F.col("type").isNotNull()
@@ -34,10 +39,10 @@ def suggest_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     # Three standard errors, plus a tenth for drift, rounded up to whole thousandths.
     share = nulls / rows
     limit = F.ceil(1000 * (1.1 * share + 3 * F.sqrt(share * (1 - share) / rows))) / 1000
-    margin = (highest - lowest) / 10
-    low = F.when((lowest >= 0) & (lowest < margin), 0.0).otherwise(_outward(lowest - margin, -1))
-    bounded = (F.col("mean") <= 0) | (highest <= _LONG_TAIL * F.col("mean"))
-    high = F.when(bounded, _outward(highest + margin, 1))
+    low, high = F.col("low"), F.col("high")
+    measure = numeric & ~F.col("is_key") & (highest - lowest < math.inf)
+    within = (lowest >= low) & F.coalesce(highest <= high, F.lit(True))
+    extremes = F.format_string("values run from %s to %s", lowest, highest)
 
     suggestions = F.array(
         _suggestion(
@@ -62,14 +67,21 @@ def suggest_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.format_string("%d distinct values in %d rows", "keys", rows),
             holds=F.col("keys") == rows,
         ),
+        _suggestion("range", measure, {"column": name, "min": low, "max": high}, extremes, within),
         _suggestion(
-            "range",
-            numeric & ~F.col("is_key") & (margin < float("inf")),
-            {"column": name, "min": low, "max": high},
-            F.format_string("values run from %s to %s", lowest, highest),
+            "observed_range",
+            measure & ~within,
+            {
+                "type": F.lit("range"),
+                "column": name,
+                "min": F.least(low, lowest),
+                "max": F.when(high.isNotNull(), F.greatest(high, highest)),
+            },
+            extremes,
         ),
     )
-    return _column_facts(tables).select(*COLUMN, F.inline(F.array_compact(suggestions)))
+    facts = _with_plausible_range(_column_facts(tables))
+    return facts.select(*COLUMN, F.inline(F.array_compact(suggestions)))
 
 
 def as_declaration(suggestions: DataFrame) -> dict[str, dict]:
@@ -111,6 +123,8 @@ def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.bool_and(F.col(kind).cast("string") == value).alias("plain"),
             )
         )
+    # Four significant digits bound the number of values that the exact quantiles have to hold.
+    coarse = F.when(F.abs("double") < 1e30, F.format_string("%.3e", "double").cast("double"))
     counted = (
         value_counts(tables)
         .withColumns(readings)
@@ -121,6 +135,7 @@ def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
             rows_where(value.isNotNull()).alias("filled"),
             F.count(value).alias("texts"),
             F.bool_or(F.trim(value).contains(" ")).alias("has_spaces"),
+            F.percentile(coarse, list(_BULK), F.col("n")).alias("bulk"),
             F.array(*facts).alias("readings"),
         )
         .where("rows > 0")
@@ -139,6 +154,31 @@ def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _with_plausible_range(facts: DataFrame) -> DataFrame:
+    """Add bounds ``low`` and ``high`` a tenth beyond the extremes, leaving out strays.
+
+    An extreme strays if it lies further from the bulk than the bulk is wide, or below zero when the
+    bulk does not. The end of the bulk then takes its place.
+    """
+    start, middle, end = (F.col("bulk")[place] for place in range(len(_BULK)))
+    lowest, highest, width = F.col("lowest"), F.col("highest"), end - start
+    zero = F.when(start >= 0, 0.0)
+    sound = facts.withColumns(
+        {
+            "low": F.when(lowest < F.greatest(start - width, zero), start).otherwise(lowest),
+            "high": F.when(highest > end + width, end).otherwise(highest),
+        }
+    )
+    margin = (F.col("high") - F.col("low")) / 10
+    bounded = (middle <= 0) | (end <= _LONG_TAIL * middle)
+    return sound.withColumns(
+        {
+            "low": F.greatest(_outward(F.col("low") - margin, -1), zero),
+            "high": F.when(bounded, _outward(F.col("high") + margin, 1)),
+        }
+    )
+
+
 def _outward(bound: Column, direction: int) -> Column:
     """The next whole number away from the data, as a double so that no size overflows."""
     whole = F.rint(bound)

@@ -86,14 +86,16 @@ def test_each_faulty_check_fails_alone(spark):
         not_null("absent"),
         not_null("value.inner"),
         unique(),
+        unique("documents"),
         in_range("value", low="none"),
         in_range("tags", 0, 1),
         {"type": "range", "column": "value", "maximum": 3},
         {"type": "max_null_fraction", "column": "value"},
     ]
     rows = frame(spark, "value int, tags array<int>", [(1, [])])
+    rows = rows.selectExpr("*", "array(parse_json('1')) AS documents")
     *failures, sound = results(rows, [*faulty, not_empty()])
-    assert [(result.passed, bool(result.error)) for result in failures] == [(False, True)] * 10
+    assert [(result.passed, bool(result.error)) for result in failures] == [(False, True)] * 11
     assert (sound.passed, sound.error) == (True, None)
 
 

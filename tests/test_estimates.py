@@ -15,6 +15,8 @@ from cupel.quality.suggest import as_declaration, suggest_checks
 from cupel.sources.datasets import read_dataset
 from tests.support import data_folder, frame, run_sql
 
+BOUNDS = ("min", "max")
+
 
 @pytest.fixture(params=["usual", "odd", "empty"])
 def folder(request, odd_tables, empty_tables):
@@ -98,3 +100,16 @@ def test_suggestions_tell_keys_numbers_and_text_apart(spark):
     assert 0.1 < found["year", "max_null_fraction"]["limit"] < 0.25
     assert 1980 <= found["year", "range"]["min"] < 1991
     assert 2009 < found["year", "range"]["max"] < 2020
+
+
+def test_a_few_strays_do_not_stretch_a_suggested_range(spark):
+    rows = [(str(1990 + n % 20), str(2 ** (n % 12))) for n in range(300)] + [("-2", "-2")]
+    source = frame(spark, "year string, votes string", [*rows, ("9999", "1")])
+    ranges = suggest_checks({"source": source}).where("suggestion LIKE '%range'").collect()
+    found = {(r.column_name, r.holds, *map(json.loads(r.declaration).get, BOUNDS)) for r in ranges}
+    assert found == {
+        ("year", False, 1988, 2011),
+        ("year", True, -2, 9999),
+        ("votes", False, 0, None),
+        ("votes", True, -2, None),
+    }

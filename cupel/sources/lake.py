@@ -22,16 +22,19 @@ from cupel.sources.scratch import scratch_folder
 
 _WRITE_PREFIX = "_write="
 
-# An upserted table is rewritten once its pending changes pass either limit.
+# An upserted table is rewritten once its pending changes pass this share of it.
 _PENDING_SHARE = 0.25
-_PENDING_WRITES = 30
+
+# How many pending or small writes a table tolerates, and the rows below which a write is small.
+_LOOSE_WRITES = 30
+_SMALL_WRITE = 1_000_000
 
 
 @dataclass(frozen=True)
 class _Version:
     schema: dict
     partition_by: list[str]
-    writes: dict[str, int]
+    writes: dict[str, int] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     prefer: list[str] = field(default_factory=list)
     deleted: str | None = None
@@ -101,7 +104,8 @@ class Table:
 
     def publish(self, staged: Staged) -> None:
         """Make a staged write the whole table."""
-        self._commit(self._current(), staged)
+        current = self._current()
+        self._commit(_layout_of(staged, number=current.number if current else 0), staged)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Replace the table in full and return the number of rows stored."""
@@ -112,14 +116,25 @@ class Table:
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None
     ) -> int:
-        """Add rows and return their number. A ``batch`` number seen before adds nothing."""
+        """Add rows and return their number. A ``batch`` number seen before adds nothing.
+
+        Small appends are gathered into one folder from time to time, so that a table fed by a
+        stream stays quick to list.
+        """
         current = self._current()
         if current is not None:
+            if current.keys:
+                raise ValueError(f"{self.location.uri} is kept by {current.keys}; use upsert")
             if None not in (batch, current.last_batch) and batch <= current.last_batch:
                 return 0
             rows, partition_by = _conform(rows, current), current.partition_by
         staged = self.stage(rows, partition_by)
-        self._add(current, staged, **({} if batch is None else {"last_batch": batch}))
+        grown = self._add(current, staged, **({} if batch is None else {"last_batch": batch}))
+        small = [name for name, size in grown.writes.items() if size < _SMALL_WRITE]
+        if len(small) > _LOOSE_WRITES:
+            large = {name: size for name, size in grown.writes.items() if name not in small}
+            gathered = self.stage(self._read(grown, small), grown.partition_by)
+            self._commit(replace(grown, writes=large), gathered)
         return staged.row_count
 
     def upsert(
@@ -144,17 +159,15 @@ class Table:
                 raise ValueError(f"{self.location.uri} is not kept by {keys} in order {prefer}")
             rows = _conform(rows, current)
         staged = self.stage(keep_first(rows, keys, prefer))
-        self._add(current, staged, keys=keys, prefer=prefer, deleted=deleted)
-        merged = self._published()
-        if merged.is_much_changed() or len(merged.writes) > _PENDING_WRITES:
+        merged = self._add(current, staged, keys=keys, prefer=prefer, deleted=deleted)
+        if merged.is_much_changed() or len(merged.writes) > _LOOSE_WRITES:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table's many appends or pending changes as one folder."""
         current = self._published()
         staged = self.stage(self._merged(current), current.partition_by)
-        kept = ("keys", "prefer", "deleted", "last_batch")
-        self._commit(current, staged, **{name: getattr(current, name) for name in kept})
+        self._commit(replace(current, writes={}), staged)
 
     def folders(self) -> list[str]:
         """The folders of the published table, for tools that read Parquet directly."""
@@ -189,34 +202,25 @@ class Table:
         folders = [f"{self.location.uri}/{name}" for name in names]
         return _read_writes(self.location.spark, StructType.fromJson(version.schema), folders)
 
-    def _add(self, current: _Version | None, staged: Staged, **settings) -> None:
-        if current is None:
-            self._commit(None, staged, **settings)
-        elif staged.row_count == 0:
+    def _add(self, current: _Version | None, staged: Staged, **settings) -> _Version:
+        if current is not None and staged.row_count == 0:
             staged.discard()
-        else:
-            writes = {**current.writes, staged.folder.name: staged.row_count}
-            self._record(replace(current, writes=writes, number=current.number + 1, **settings))
-            self._own[staged.folder.name] = staged.folder
-
-    def _commit(self, current: _Version | None, staged: Staged, **settings) -> None:
-        self._record(
-            _Version(
-                schema=staged.schema.jsonValue(),
-                partition_by=list(staged.partition_by),
-                writes={staged.folder.name: staged.row_count},
-                number=current.number + 1 if current else 1,
-                **settings,
-            )
-        )
-        self._replaced.append(list(self._own.values()))
-        self._own = {staged.folder.name: staged.folder}
+            return current
+        return self._commit(replace(current or _layout_of(staged), **settings), staged)
+
+    def _commit(self, kept: _Version, staged: Staged) -> _Version:
+        """Publish the next version, made of the kept writes and a staged one."""
+        writes = {**kept.writes, staged.folder.name: staged.row_count}
+        version = replace(kept, writes=writes, number=kept.number + 1)
+        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+
+        self._own[staged.folder.name] = staged.folder
+        if replaced := self._own.keys() - writes.keys():
+            self._replaced.append([self._own.pop(name) for name in replaced])
         while len(self._replaced) > self._history:
             for folder in self._replaced.pop(0):
                 folder.remove()
-
-    def _record(self, version: _Version) -> None:
-        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        return version
 
 
 class Lake:
@@ -253,6 +257,11 @@ class Lake:
         return table.read()
 
 
+def _layout_of(staged: Staged, number: int = 0) -> _Version:
+    """An empty table with the columns and partitioning of a staged write."""
+    return _Version(staged.schema.jsonValue(), list(staged.partition_by), number=number)
+
+
 def _read_writes(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     table_folder = folders[0].rpartition("/")[0]
     stored = spark.read.schema(schema).option("basePath", table_folder).parquet(*folders)

@@ -75,6 +75,16 @@ def test_a_replayed_batch_is_not_appended_again(spark, table):
         table.append(frame(spark, "id string", []))
 
 
+def test_many_small_appends_are_gathered_and_large_ones_left_alone(spark, table):
+    table.append(spark.range(1_000_000))
+    [large] = table.folders()
+    for batch in range(31):
+        table.append(spark.range(-1, 0, 1, 1), batch=batch)
+    assert len(table.folders()) == 2 and large in table.folders()
+    assert table.append(spark.range(1), batch=30) == 0
+    assert table.read().count() == 1_000_031
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_merging_does_not_depend_on_arrival_order_or_replays(spark, table, seed):
     stored = [(key, 0, False) for key in (None, *range(20))]
@@ -87,6 +97,8 @@ def test_merging_does_not_depend_on_arrival_order_or_replays(spark, table, seed)
     assert_rows(table.read(), [(None, 1), (0, 0), (2, 2), *((key, 0) for key in range(3, 20))])
     with pytest.raises(ValueError, match="is not kept by"):
         table.upsert(changes, ["time"], ["key"], "gone")
+    with pytest.raises(ValueError, match="use upsert"):
+        table.append(changes)
 
 
 def test_a_small_merge_does_not_rewrite_the_table(spark, table):

@@ -1,8 +1,10 @@
 """Reading a landing folder as a stream and handing its batches to a table."""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +23,21 @@ def read_stream(
     return configure(spark.readStream, format, options).schema(schema).load(path)
 
 
+def small_state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A copy of the session from which to read a stream whose state is only a few rows.
+
+    A streaming aggregate saves one state store per shuffle partition in every batch, and adaptive
+    execution never merges those. Reading and partial aggregation stay as parallel as the input.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the application as a whole cannot be made per session.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def start(
     stream: DataFrame,
     target: Table,

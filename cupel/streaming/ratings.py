@@ -41,7 +41,8 @@ def land_changes(
 def check_daily(feed: DataFrame, verdicts: Table, interval: str | None = None) -> StreamingQuery:
     """Keep one verdict per day of publication on the delivered upserts, repeats included.
 
-    The stream's state is one row of counters per day.
+    The state is one row of counters per day, so read the feed from a
+    :func:`cupel.streaming.plumbing.small_state_session`.
     """
     rating = F.col("rating")
     days = (

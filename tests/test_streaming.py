@@ -10,8 +10,8 @@ from cupel import Job, KeyFilter, Lake, Mart, Refinement, Source, run_job
 from cupel.ratings.feed import revise_series
 from cupel.sources.datasets import SCHEMAS
 from cupel.streaming import catalog, extraction, ratings
-from cupel.streaming.plumbing import read_stream
-from tests.support import assert_rows, frame, write_files
+from cupel.streaming.plumbing import read_stream, small_state_session
+from tests.support import assert_rows, frame, settings, write_files
 
 FEED = SCHEMAS["rating_changes"]
 MARCH, APRIL = datetime(2025, 3, 1, 12), datetime(2025, 4, 5, 12)
@@ -75,6 +75,13 @@ def test_daily_verdicts_count_every_delivery(lake, follow_feed):
     assert_rows(table(lake).read(), expected)
 
 
+def test_a_small_state_session_keeps_all_other_settings(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        session = small_state_session(spark, 2)
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (session, spark)] == ["2", "8"]
+
+
 def test_late_changes_count_once_on_the_day_they_happened(lake, follow_feed, episodes):
     def start(feed, lake):
         return ratings.count_series_activity(feed, episodes, table(lake, "ledger"), table(lake))

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from cupel.sources.datasets import SCHEMAS
-
 
 def data_folder(name: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / name
@@ -60,10 +58,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as database:
-        for name in (*SCHEMAS, "landing_files"):
-            if (path := folder / f"{name}.parquet").exists():
+        for path in folder.glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cupel.catalog.works import WORK
 from cupel.functions.tags import tag_set
 from cupel.operators.clustering import segment_tag_sets
-from cupel.operators.regression import fit_ridge
-from cupel.sources.literals import literal_rows
+from cupel.operators.regression import fit_ridge, predict
 from cupel.sources.scratch import materialize
 
 HOLDOUT_EVERY = 5
@@ -21,14 +20,9 @@ def genre_effects(works: DataFrame) -> DataFrame:
         "log_popularity": F.log1p("popularity"),
         "decades": (F.col("start_year").cast("double") - 2000) / 10,
     }
-    models = fit_ridge(usable, F.col("average_score"), numeric, F.col("genres"), by=["kind"])
-    terms = []
-    for (kind,), model in models.items():
-        found = [(term, value, model.rows) for term, value in model.terms.items()]
-        found += [(f"genre:{tag}", value, model.tag_rows[tag]) for tag, value in model.tags.items()]
-        terms += [{"kind": kind, "term": t, "coefficient": c, "works": n} for t, c, n in found]
-    return literal_rows(
-        works.sparkSession, terms, "kind string, term string, coefficient double, works bigint"
+    model = fit_ridge(usable, F.col("average_score"), numeric, F.col("genres"), by=["kind"])
+    return model.selectExpr(
+        "kind", "if(is_tag, 'genre:' || term, term) AS term", "coefficient", "`rows` AS works"
     )
 
 
@@ -57,11 +51,11 @@ def estimate_scores(works: DataFrame) -> DataFrame:
 
     works = works.withColumn("role", role)
     training = works.where("role = 'train'")
-    models = fit_ridge(training, F.col("average_score"), numeric, tags, penalty=_ESTIMATE_PENALTY)
-    estimate = F.lit(None).cast("double")
-    for model in models.values():
-        estimate = F.least(F.greatest(model.predict(numeric, tags), F.lit(0.0)), F.lit(100.0))
-    return works.select(*WORK, "average_score", "role", estimate.alias("predicted_score"))
+    model = fit_ridge(training, F.col("average_score"), numeric, tags, penalty=_ESTIMATE_PENALTY)
+    described, raw = [*WORK, "average_score", "role"], F.col("prediction")
+    estimate = F.when(raw < 0, 0.0).when(raw > 100, 100.0).otherwise(raw)
+    predicted = predict(works, described, model, numeric, tags)
+    return predicted.select(*described, estimate.alias("predicted_score"))
 
 
 def holdout_error(scored: DataFrame) -> DataFrame:

@@ -1,58 +1,88 @@
-"""Segments of rows with similar sets of tags."""
+"""Segments of rows with similar sets of tags, by k-means as joins and aggregates.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Window
+The means are a table with one row per tag. Only two numbers per segment come back to Python.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import skew_join
 from cupel.sources.scratch import materialize, save
 
-_SETS_PER_PARTITION = 200_000
-_WHOLE_VOCABULARY = 2**31 - 1
+
+@dataclass(frozen=True)
+class _Means:
+    counts: DataFrame
+    """Per ``_tag``: how many rows of each segment have it."""
+    sizes: tuple[int, ...]
+    squares: tuple[int, ...]
+    """Per segment: the sum of its squared counts."""
 
 
 def segment_tag_sets(rows: DataFrame, tags: str, segments: int, seed: int = 0) -> DataFrame:
-    """Add each row's k-means ``segment`` and its squared ``distance`` to the segment's mean.
+    """Add each row's ``segment`` and its squared ``distance`` to the segment's mean.
 
-    ``tags`` holds non-empty sorted sets, read as vectors of zeros and ones. The model is fitted on
-    the distinct sets weighted by their rows, which gives the same means from far less input.
+    ``tags`` holds non-empty sorted sets without nulls, read as vectors of zeros and ones. The
+    distinct sets are clustered, weighted by their rows. Those with the smallest seeded hashes start
+    the segments, so the result does not depend on size or layout, and steps go on until the
+    assignments settle. A segment that falls empty starts again from the set farthest from its mean.
     """
     mixes = save(rows.groupBy(tags).agg(F.count("*").alias("_weight")))
-    if mixes.count == 0:
+    segments = min(segments, mixes.count)
+    if segments == 0:
         return rows.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
-    # The seeded start draws per partition, so reruns agree only on a layout fixed by the data.
-    partitions = -(-mixes.count // _SETS_PER_PARTITION)
-    laid_out = mixes.rows.repartition(partitions, tags).sortWithinPartitions(tags)
-    encoder = CountVectorizer(inputCol=tags, outputCol="_vector", vocabSize=_WHOLE_VOCABULARY)
-    vectors = encoder.fit(mixes.rows).transform(laid_out)
-    model = KMeans(
-        k=segments,
-        seed=seed,
-        maxIter=100,
-        featuresCol="_vector",
-        weightCol="_weight",
-        predictionCol="segment",
-    ).fit(vectors)
-    assigned = materialize(model.transform(vectors).drop("_vector"))
-    return skew_join(rows, _with_distances(assigned, tags), tags)
-
-
-def _with_distances(assigned: DataFrame, tags: str) -> DataFrame:
-    """For a set x and its segment's mean m: |x - m|² = |m|² + the sum over x of (1 - 2 m)."""
-    members = assigned.select("*", F.posexplode(tags).alias("_index", "_tag"))
-    counts = members.groupBy("segment", "_tag").agg(
-        F.sum("_weight").alias("_rows"),
-        F.sum(F.when(F.col("_index") == 0, F.col("_weight"))).alias("_led"),
-    )
-    segment = Window.partitionBy("segment")
-    means = counts.withColumn("_mean", F.col("_rows") / F.sum("_led").over(segment)).select(
-        "segment", "_tag", "_mean", F.sum(F.col("_mean") ** 2).over(segment).alias("_norm")
+    drawn = [F.xxhash64(F.lit(seed), tags), tags]
+    starts = mixes.rows.orderBy(*drawn).limit(segments)
+    assigned = starts.withColumn("segment", F.row_number().over(Window.orderBy(*drawn)) - 1)
+    seen = set()
+    while True:
+        means = _means(assigned, tags, segments)
+        assigned = _nearest(mixes.rows, tags, means)
+        # These exact sums fix the total distance, which falls with every step that changes a mean.
+        if (means.sizes, means.squares) in seen:
+            return skew_join(rows, assigned.drop("_weight"), tags)
+        seen.add((means.sizes, means.squares))
+        if 0 in means.sizes:
+            farthest = assigned.orderBy(F.desc("distance"), *drawn).first()[tags]
+            restarted = F.when(F.col(tags) == F.lit(farthest), means.sizes.index(0))
+            assigned = assigned.withColumn("segment", F.coalesce(restarted, "segment"))
+
+
+def _means(assigned: DataFrame, tags: str, segments: int) -> _Means:
+    """The null tag, which every set is given, counts the rows of each segment."""
+    weights = (F.expr(f"if(segment = {n}, _weight, 0)") for n in range(segments))
+    counts = (
+        assigned.withColumn("_tag", F.explode(F.array_append(tags, F.lit(None))))
+        .groupBy("_tag")
+        .agg(F.array(*map(F.sum, weights)).alias("_counts"))
     )
-    distance = F.max("_norm") + F.sum(1 - 2 * F.col("_mean"))
+    exact = [F.col("_counts")[n].cast("decimal(18, 0)") for n in range(segments)]
+    sums = [F.max(count) for count in exact]
+    sums += [F.sum(F.when(F.isnotnull("_tag"), count * count)) for count in exact]
+    totals = Observation()
+    counts = materialize(counts.observe(totals, F.concat_ws(" ", *sums).alias("sums")))
+    numbers = tuple(map(int, totals.get["sums"].split()))
+    return _Means(counts, numbers[:segments], numbers[segments:])
+
+
+def _nearest(mixes: DataFrame, tags: str, means: _Means) -> DataFrame:
+    """For a set x and a mean m: |x - m|² = |x| + |m|² - 2 times the sum of m over x."""
+    options = [
+        F.struct(
+            (F.size(tags) + square / size**2 - 2 * F.sum(F.col("_counts")[n]) / size).alias("gap"),
+            F.lit(n).alias("segment"),
+        )
+        for n, (size, square) in enumerate(zip(means.sizes, means.squares))
+        if size
+    ]
+    members = mixes.withColumn("_tag", F.explode(tags))
     return (
-        skew_join(members, means, ["segment", "_tag"])
-        .groupBy(tags, "segment")
-        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
+        skew_join(members, means.counts, "_tag", "left")
+        .withColumn("_counts", F.coalesce("_counts", F.lit([0] * len(means.sizes))))
+        .groupBy(tags, "_weight")
+        .agg(F.array_min(F.array(*options)).alias("_best"))
+        .selectExpr(tags, "_weight", "_best.segment", "greatest(_best.gap, 0) AS distance")
     )

@@ -1,47 +1,27 @@
 """Ridge regression on a few numeric terms and a set of tags."""
 
-import json
-from collections import defaultdict
+import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.tags import tag_set
+from cupel.operators.joins import skew_join
 from cupel.operators.tags import tag_totals
 from cupel.sources.scratch import materialize
 
-INTERCEPT = "intercept"
-
-MAX_SUMS = 5000
-"""The most tags and tag pairs, over all groups, whose normal equations are solved in memory."""
-
+# The solver travels with the job, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-@dataclass(frozen=True)
-class LinearModel:
-    """Coefficients of the intercept and numeric ``terms`` and of ``tags``, with their support."""
-
-    terms: Mapping[str, float]
-    tags: Mapping[str, float]
-    rows: int
-    tag_rows: Mapping[str, int]
+INTERCEPT = "intercept"
 
-    def predict(self, numeric: Mapping[str, Column], tags: Column) -> Column:
-        """The fitted value. Tags that the model has not seen add nothing."""
-        value = F.lit(self.terms[INTERCEPT])
-        for name, column in numeric.items():
-            value += column * self.terms[name]
-        effects = F.from_json(F.lit(json.dumps(dict(self.tags))), "map<string, double>")
-        return F.aggregate(
-            tag_set(tags),
-            value,
-            lambda total, tag: total + F.coalesce(F.try_element_at(effects, tag), F.lit(0.0)),
-        )
+_COEFFICIENTS = "is_tag boolean, term string, coefficient double, rows bigint"
 
 
 def fit_ridge(
@@ -52,14 +32,14 @@ def fit_ridge(
     *,
     by: Sequence[str] = (),
     penalty: float = 1.0,
-    max_sums: int = MAX_SUMS,
-) -> dict[tuple, LinearModel]:
+) -> DataFrame:
     """Per group, minimise the squared error plus ``penalty`` times the squared coefficients.
 
-    Terms are not scaled and the intercept is not penalised. Values and tags must not be null.
-    Spark sums the products of all terms in one pass, and only those sums are brought back to solve
-    the normal equations. A vocabulary that gives more than ``max_sums`` of them is fitted by
-    distributed gradient steps instead, to the same optimum.
+    Gives ``by``, ``is_tag``, ``term``, its ``coefficient`` and the ``rows`` that have it. Terms are
+    not scaled and the intercept is not penalised. Values and tags must not be null.
+
+    Spark sums the products of all terms in one pass. One task per group then solves these sparse
+    equations, which have an entry per two tags that occur together, however many rows there are.
     """
     values = [F.lit(1.0), *(value.cast("double") for value in (*numeric.values(), label))]
     products = {
@@ -69,76 +49,88 @@ def fit_ridge(
     mixes = rows.groupBy(*by, tag_set(tags).alias("tags")).agg(
         *(F.sum(product).alias(name) for name, product in products.items())
     )
-    sums = tag_totals(mixes, by, "tags", list(products)).take(max_sums + 1)
-    if len(sums) <= max_sums:
-        groups = defaultdict(list)
-        for row in sums:
-            groups[tuple(row[key] for key in by)].append(row)
-        return {group: _solve(found, list(numeric), penalty) for group, found in groups.items()}
-
-    names = [*by, *numeric, "_label", "_tags"]
-    examples = materialize(rows.select(*by, *values[1:], tag_set(tags)).toDF(*names))
-    models = {}
-    for group in map(tuple, examples.select(*by).distinct().collect()):
-        members = examples
-        for key, value in zip(by, group):
-            members = members.where(F.col(key).eqNullSafe(value))
-        models[group] = _descend(members, list(numeric), penalty)
-    return models
-
-
-def _solve(sums: Sequence[Row], numeric: Sequence[str], penalty: float) -> LinearModel:
-    terms = [INTERCEPT, *numeric]
-    tags = sorted(row.tag_a for row in sums if row.tag_a is not None and row.tag_a == row.tag_b)
-    place = {tag: len(terms) + index for index, tag in enumerate(tags)}
-    # The upper triangle of the products of [terms, tags, label].
-    size = len(terms) + len(tags)
-    dense = [*range(len(terms)), size]
-    upper = np.zeros((size + 1, size + 1))
-    for row in sums:
-        if row.tag_a is None:
-            for i, j in combinations_with_replacement(range(len(dense)), 2):
-                upper[dense[i], dense[j]] = row[f"p{i}_{j}"]
-            continue
-        a, b = sorted((place[row.tag_a], place[row.tag_b]))
-        upper[a, b] = row.p0_0
-        if a == b:
-            for j, other in enumerate(dense):
-                upper[min(a, other), max(a, other)] = row[f"p0_{j}"]
-
-    products = upper + np.triu(upper, 1).T
-    ridge = np.diag([0.0] + [penalty] * (size - 1))
-    solution = np.linalg.solve(products[:size, :size] + ridge, products[:size, size]).tolist()
-    return LinearModel(
-        terms=dict(zip(terms, solution)),
-        tags={tag: solution[index] for tag, index in place.items()},
-        rows=int(products[0, 0]),
-        tag_rows={tag: int(products[index, index]) for tag, index in place.items()},
-    )
+    sums, terms = tag_totals(mixes, by, "tags", list(products)), [INTERCEPT, *numeric]
+
+    def solve(own: pa.Table) -> pa.Table:
+        model = _solve(own, terms, penalty)
+        return pa.table({key: pa.repeat(own[key][0], len(model["term"])) for key in by} | model)
+
+    schema = "".join(f"`{key}` {kind}, " for key, kind in sums.select(*by).dtypes) + _COEFFICIENTS
+    return materialize(sums.groupBy(*by).applyInArrow(solve, schema))
+
 
+def predict(
+    rows: DataFrame,
+    keys: Sequence[str],
+    model: DataFrame,
+    numeric: Mapping[str, Column],
+    tags: Column,
+) -> DataFrame:
+    """The ``keys``, which tell rows apart, and the ``prediction`` of a model without groups.
+
+    Tags that the model has not seen add nothing, and an empty model predicts null.
+    """
 
-def _descend(examples: DataFrame, numeric: Sequence[str], penalty: float) -> LinearModel:
-    rows, spread = examples.agg(F.count("*"), F.stddev("_label")).first()
-    support = examples.select(F.explode("_tags").alias("tag")).groupBy("tag").count()
-    tag_rows = dict(sorted(support.collect()))
-    inputs = list(numeric)
-    if tag_rows:
-        encoder = CountVectorizerModel.from_vocabulary(list(tag_rows), "_tags", "_flags")
-        examples, inputs = encoder.transform(examples), [*inputs, "_flags"]
-    fitted = LinearRegression(
-        featuresCol="_features",
-        labelCol="_label",
-        # Spark averages the error over the rows and divides the penalty by the label's spread.
-        regParam=penalty * (spread or 0.0) / rows,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=1000,
-        tol=1e-12,
-    ).fit(VectorAssembler(inputCols=inputs, outputCol="_features").transform(examples))
-    solution = fitted.coefficients.toArray().tolist()
-    return LinearModel(
-        terms={INTERCEPT: fitted.intercept, **dict(zip(numeric, solution))},
-        tags=dict(zip(tag_rows, solution[len(numeric) :])),
-        rows=rows,
-        tag_rows=tag_rows,
+    def term(is_tag: bool, name: str | Column, value: float | Column) -> Column:
+        parts = {"is_tag": is_tag, "term": name, "_value": F.lit(value).cast("double")}
+        return F.struct(*(F.lit(part).alias(field) for field, part in parts.items()))
+
+    fixed = F.array(*(term(False, *named) for named in {INTERCEPT: 1.0, **numeric}.items()))
+    tagged = F.transform(tag_set(tags), lambda tag: term(True, tag, 1.0))
+    terms = rows.select(*keys, F.inline(F.concat(fixed, tagged)))
+    return (
+        skew_join(terms, model.drop("rows"), ["is_tag", "term"], "left")
+        .groupBy(*keys)
+        .agg(F.sum(F.col("_value") * F.col("coefficient")).alias("prediction"))
     )
+
+
+def conjugate_gradients(
+    first: np.ndarray, second: np.ndarray, values: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a sparse, positive definite system, given each entry or its mirror image once.
+
+    Raises ``ArithmeticError`` rather than return a solution that has not converged.
+    """
+    size, on_diagonal = len(target), first == second
+    scale = np.bincount(first[on_diagonal], values[on_diagonal], size) ** -0.5
+    values = values * scale[first] * scale[second] / (1 + on_diagonal)
+    solution, residual = np.zeros(size), target * scale
+    direction, error = residual, residual @ residual
+    tolerated = error * 1e-28
+    for _ in range(100 + 10 * size):
+        if error <= tolerated:
+            return solution * scale
+        image = np.bincount(first, values * direction[second], size)
+        image += np.bincount(second, values * direction[first], size)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, previous = residual @ residual, error
+        direction = residual + error / previous * direction
+    raise ArithmeticError("the normal equations did not converge; are all values finite?")
+
+
+def _solve(sums: pa.Table, terms: Sequence[str], penalty: float) -> dict:
+    """One group's coefficients. The unknowns are the numeric terms followed by the tags."""
+    (total,) = sums.filter(pc.field("tag_a").is_null()).to_pylist()
+    pairs = sums.filter(pc.field("tag_a").is_valid())
+    singles = pairs.filter(pc.field("tag_a") == pc.field("tag_b")).sort_by("tag_a")
+    tags, label = singles["tag_a"].combine_chunks(), len(terms)
+    unknowns = np.arange(len(terms) + len(tags))
+
+    def place(column: str) -> np.ndarray:
+        return len(terms) + pc.index_in(pairs[column], tags).to_numpy()
+
+    entries = [(place("tag_a"), place("tag_b"), pairs["p0_0"])]
+    entries.append((unknowns[1:], unknowns[1:], penalty))
+    for i in range(len(terms)):
+        entries += [([i], j, total[f"p{i}_{j}"]) for j in range(i, len(terms))]
+        entries.append((i, unknowns[len(terms) :], singles[f"p0_{i}"]))
+    matrix = map(np.concatenate, zip(*(np.broadcast_arrays(*entry) for entry in entries)))
+    target = np.append([total[f"p{i}_{label}"] for i in range(label)], singles[f"p0_{label}"])
+    return {
+        "is_tag": unknowns >= len(terms),
+        "term": [*terms, *tags.to_pylist()],
+        "coefficient": conjugate_gradients(*matrix, target),
+        "rows": np.append([total["p0_0"]] * len(terms), singles["p0_0"]).astype(np.int64),
+    }

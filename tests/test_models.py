@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cupel.catalog import models, queries
 from cupel.catalog.works import read_pages, works_of
 from cupel.definitions import definitions
-from cupel.operators.regression import fit_ridge
+from cupel.operators.regression import conjugate_gradients, fit_ridge
 from tests.support import assert_close, data_folder, frame, run_sql, settings, tuples
 
 
@@ -47,21 +47,29 @@ def test_genre_effects_solve_the_penalised_least_squares_problem(spark, folder):
     assert_close(tuples(queries.genre_score_effects(spark, str(folder))), expected, 1e-7)
 
 
-def test_a_vocabulary_too_large_for_memory_is_fitted_to_the_same_optimum(spark):
+def test_a_large_vocabulary_and_a_group_without_tags_reach_the_dense_optimum(spark):
     rows = [
-        (group, n % 7, [f"t{n % 3}", f"u{n % 5}"] if group else [], float(n * n % 11))
+        (group, n % 7, [f"t{n % 89}", f"u{n % 97}"] if group else [], float(n * n % 11))
         for group in ("tagged", None)
-        for n in range(40)
+        for n in range(6000)
     ]
     examples = frame(spark, "kind string, x int, tags array<string>, y double", rows)
     arguments = (examples, F.col("y"), {"x": F.col("x")}, F.col("tags"))
-    solved = fit_ridge(*arguments, by=["kind"], penalty=4.0)
-    descended = fit_ridge(*arguments, by=["kind"], penalty=4.0, max_sums=3)
-    assert set(descended) == {("tagged",), (None,)}
-    for group, model in solved.items():
-        assert descended[group].terms == pytest.approx(model.terms, abs=1e-4)
-        assert descended[group].tags == pytest.approx(model.tags, abs=1e-4)
-        assert (descended[group].rows, descended[group].tag_rows) == (model.rows, model.tag_rows)
+    expected = []
+    for group in ("tagged", None):
+        own = [{"x": x, "genres": tags, "y": y} for kind, x, tags, y in rows if kind == group]
+        tags, flags = genre_flags(own)
+        design = np.hstack([[[1, row["x"]] for row in own], flags])
+        ridge = np.diag([0.0] + [4.0] * (1 + len(tags)))
+        solution = np.linalg.solve(design.T @ design + ridge, design.T @ [row["y"] for row in own])
+        expected += [(group, *term) for term in zip(["intercept", "x", *tags], solution.tolist())]
+    fitted = fit_ridge(*arguments, by=["kind"], penalty=4.0)
+    assert_close(tuples(fitted.select("kind", "term", "coefficient")), expected, 1e-7)
+
+
+def test_equations_that_do_not_converge_raise():
+    with pytest.raises(ArithmeticError):
+        conjugate_gradients(np.array([0]), np.array([0]), np.array([1.0]), np.array([np.nan]))
 
 
 def test_score_estimates_beat_a_line_on_popularity_for_held_out_works(spark, lake):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.catalog.works import TRUSTED_POPULARITY, decade
 from cupel.functions.labels import label_order, range_label
-from cupel.operators.summaries import mean, median
+from cupel.operators.summaries import count_and_median, mean, median
 from cupel.operators.tags import explode_pairs
 
 # Length buckets by number of episodes, the label for all other counts, and that for no count.
@@ -29,11 +29,10 @@ def genre_stats(works: DataFrame) -> DataFrame:
 
 def genre_pair_stats(works: DataFrame) -> DataFrame:
     """Per kind and two genres that occur together: how often, and with what median score."""
-    items, _, median_score = _scores()
+    pairs = explode_pairs(works, "genres", "genre_a", "genre_b")
     return (
-        explode_pairs(works, "genres", "genre_a", "genre_b")
-        .groupBy("kind", "genre_a", "genre_b")
-        .agg(items, median_score)
+        count_and_median(pairs, ["kind", "genre_a", "genre_b"], "average_score")
+        .withColumnsRenamed({"count": "items", "median": "median_score"})
         .orderBy("kind", F.desc("items"), "genre_a", "genre_b")
     )
 

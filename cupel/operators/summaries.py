@@ -1,10 +1,10 @@
 """Building blocks of summary tables."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10_000
@@ -31,6 +31,22 @@ def median(value: str | Column, accuracy: int = QUANTILE_ACCURACY) -> Column:
     return F.percentile_approx(value, 0.5, accuracy)
 
 
+def count_and_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key its ``count`` and the exact lower ``median`` of a column with few distinct values.
+
+    Rows are counted by value first, which unlike a sketch per key stays a plain hash aggregate.
+    """
+    known, group = F.when(F.isnotnull(value), F.col("count")), Window.partitionBy(*keys)
+    past_middle = 2 * F.sum(known).over(group.orderBy(value)) >= F.sum(known).over(group)
+    return (
+        rows.groupBy(*keys, value)
+        .count()
+        .withColumn(value, F.when(past_middle, F.col(value)))
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("count"), F.min(value).alias("median"))
+    )
+
+
 def real_median(value: str | Column) -> Column:
     """The median of floating-point values, among which NaN ranks highest.
 

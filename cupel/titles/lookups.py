@@ -39,11 +39,16 @@ def best_attested_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def with_label(rows: DataFrame, key: str, labels: DataFrame) -> DataFrame:
-    """Add a name from a two-column table of ids and names: the smallest known one, or null."""
+def smallest_labels(labels: DataFrame, key: str) -> DataFrame:
+    """From a two-column table of ids and names: each id as ``key``, with its least known name."""
     label = labels.columns[1]
     known = labels.toDF(key, label).where(is_known(F.col(label)))
-    return skew_join(rows, known.groupBy(key).agg(F.min(label).alias(label)), key, "left")
+    return known.groupBy(key).agg(F.min(label).alias(label))
+
+
+def with_label(rows: DataFrame, key: str, labels: DataFrame) -> DataFrame:
+    """Add the smallest known name, or null, to rows among which one id may be very frequent."""
+    return skew_join(rows, smallest_labels(labels, key), key, "left")
 
 
 def _identified(episode: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from cupel.operators.graphs import distances_through_groups, page_rank
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import top_per_group
 from cupel.sources.scratch import materialize
-from cupel.titles.lookups import highest_ratings, series_episodes, with_label
+from cupel.titles.lookups import highest_ratings, series_episodes, smallest_labels, with_label
 
 PERFORMERS = ("actor", "actress", "self")
 
@@ -31,7 +31,7 @@ def director_stats(
             F.max("rating").alias("best_rating"),
         )
     )
-    named = with_label(stats, "director_id", _names(names))
+    named = stats.join(smallest_labels(_names(names), "director_id"), "director_id", "left")
     return named.select("director_id", "name", *stats.columns[1:])
 
 

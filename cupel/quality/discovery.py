@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.text import is_known
@@ -19,7 +19,8 @@ def key_references(
 
     A key is a column whose known values are nearly all distinct. A ``referring`` column is one
     whose distinct values mostly occur in the ``referenced`` key. Tables are not joined pair by
-    pair: one grouping finds the set of columns that holds each value.
+    pair: one grouping finds the set of columns that holds each value. Of two keys that refer to
+    each other, the link with the greater containment is the ``preferred`` one.
     """
     counts = materialize(
         _known_values(tables).select(F.concat_ws(".", *COLUMN).alias("referring"), "value", "n")
@@ -38,12 +39,16 @@ def key_references(
         .groupBy("referring", "referenced")
         .agg(F.sum("count").alias("matched_values"))
     )
+    mutual = Window.partitionBy(F.sort_array(F.array("referring", "referenced")))
     return (
         overlaps.join(keys.selectExpr("referring AS referenced"), "referenced", "left_semi")
         .join(columns, "referring")
         .select("referring", "referenced", "distinct_values", "matched_values")
         .withColumn("containment", F.col("matched_values") / F.col("distinct_values"))
         .where(F.col("containment") >= min_containment)
+        .withColumn(
+            "preferred", F.rank().over(mutual.orderBy(F.desc("containment"), "referring")) == 1
+        )
     )
 
 

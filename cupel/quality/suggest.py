@@ -158,7 +158,8 @@ def _with_plausible_range(facts: DataFrame) -> DataFrame:
     """Add bounds ``low`` and ``high`` a tenth beyond the extremes, leaving out strays.
 
     An extreme strays if it lies further from the bulk than the bulk is wide, or below zero when the
-    bulk does not. The end of the bulk then takes its place.
+    bulk does not. The end of the bulk then takes its place. Scales usually end at 1, 10 or 100, so
+    the margin does not reach across those.
     """
     start, middle, end = (F.col("bulk")[place] for place in range(len(_BULK)))
     lowest, highest, width = F.col("lowest"), F.col("highest"), end - start
@@ -170,11 +171,12 @@ def _with_plausible_range(facts: DataFrame) -> DataFrame:
         }
     )
     margin = (F.col("high") - F.col("low")) / 10
+    scale_end = F.coalesce(*(F.when(F.col("high") <= top, top) for top in (1.0, 10.0, 100.0)))
     bounded = (middle <= 0) | (end <= _LONG_TAIL * middle)
     return sound.withColumns(
         {
             "low": F.greatest(_outward(F.col("low") - margin, -1), zero),
-            "high": F.when(bounded, _outward(F.col("high") + margin, 1)),
+            "high": F.when(bounded, F.least(_outward(F.col("high") + margin, 1), scale_end)),
         }
     )
 

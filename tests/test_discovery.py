@@ -2,14 +2,22 @@
 
 from cupel.quality import queries
 from cupel.quality.discovery import distribution_shift, key_references, spelling_variants
-from tests.support import assert_rows, frame, run_sql, tuples
+from tests.support import assert_rows, data_folder, frame, run_sql, tuples
 
 
 def test_only_nearly_unique_columns_are_referenced(spark):
     shops = spark.range(10).selectExpr("id AS shop", "'open' AS state")
     sales = spark.range(50).selectExpr("id % 5 + 6 AS seller", "'open' AS status")
     found = key_references({"shops": shops, "sales": sales})
-    assert_rows(found, [("sales.seller", "shops.shop", 5, 4, 0.8)])
+    assert_rows(found, [("sales.seller", "shops.shop", 5, 4, 0.8, True)])
+
+
+def test_credits_refer_to_people_and_episodes_to_titles_rather_than_back(spark):
+    found = queries.suggest_join_keys(spark, str(data_folder("sf0.001"))).where("preferred")
+    links = set(tuples(found.select("referring", "referenced")))
+    assert ("title_principals.nconst", "name_basics.nconst") in links
+    assert ("title_episode.tconst", "title_basics.tconst") in links
+    assert not links & {link[::-1] for link in links}
 
 
 def test_variants_point_to_the_most_common_spelling(spark):

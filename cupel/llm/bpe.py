@@ -96,7 +96,7 @@ def encode_texts(
 
 
 def decode_tokens(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
-    """The raw bytes of the tokens, joined. Null for a null list or one with a null or unknown id."""
+    """The raw bytes of the tokens, joined. Null if the list or an id is null or unknown."""
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = [by_id.get(rank) for rank in range(max(by_id) + 1)]
 
@@ -106,7 +106,8 @@ def decode_tokens(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
         for lists in batches:
             ids = lists.values
             known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
-            parts = pa.ListArray.from_arrays(lists.offsets, table.take(pc.if_else(known, ids, None)))
+            found = table.take(pc.if_else(known, ids, None))
+            parts = pa.ListArray.from_arrays(lists.offsets, found)
             yield pc.if_else(lists.is_valid(), pc.binary_join(parts, b""), None)
 
     return decode(token_ids)

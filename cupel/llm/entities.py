@@ -52,7 +52,8 @@ _CODES = {
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
     r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}|0\d(?:[ .]\d\d){4}",
 }
-_LONG_TOKEN = rf"{TOKEN_PREFIX}[\w-]{{15,200}}[^\W_]|(?=\d*+[A-Fa-f])(?=\D{{0,31}}\d){_HEX}{{32,128}}"
+_LONG_HEX = rf"(?=\d*+[A-Fa-f])(?=\D{{0,31}}\d){_HEX}{{32,128}}"
+_LONG_TOKEN = rf"{TOKEN_PREFIX}[\w-]{{15,200}}[^\W_]|{_LONG_HEX}"
 _ASSIGNED_SECRET = (
     r"""(?<=[=:"']|[=:] )"""
     r"""(?<=(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?)"""

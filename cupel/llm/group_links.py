@@ -57,7 +57,7 @@ def link_groups(
 
 
 def spanning_forest(size: int, matches: Matcher) -> Iterator[tuple[int, int]]:
-    """Each member that is linked, directly or not, to an earlier one, with the earliest of those."""
+    """Each member that is linked, directly or not, to earlier ones, with the first of those."""
     unseen = np.arange(size)
     while len(unseen) > 1:
         root, unseen = int(unseen[0]), unseen[1:]

@@ -25,7 +25,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, width: int) -> "Graph":
-        """Link vectors that come in random order. Each layer holds 1/``degree`` of the one below."""
+        """Link vectors that come in random order. A layer holds 1/``degree`` of that below."""
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)

@@ -3,7 +3,7 @@
 The first pass judges each block alone, by link density, length and stop-word density. The second
 lets the blocks that stay ambiguous inherit the label of their nearest decided neighbours. Markup
 takes part where a page has it: menus, footers and the like are bad from the start, and the edges of
-a declared article count as good neighbours for the blocks inside it.
+the element that holds the article count as good neighbours for the blocks inside it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -73,6 +73,10 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules) -> str:
     blocks, regions = split_blocks(html.removeprefix("\ufeff"))
     furniture, article = _read_markup(blocks, regions, rules)
+    if not any(article) and (box := _headline_box(blocks, furniture)):
+        furniture = [out or place not in box for place, out in enumerate(furniture)]
+        if all(blocks[place].link_density <= rules.max_link_density for place in box):
+            article = [place in box for place in range(len(blocks))]
     if any(article):
         # Furniture inside an article is lifted out, and is no neighbour of the text around it.
         blocks = [b for b, inside, out in zip(blocks, article, furniture) if inside and not out]
@@ -190,6 +194,29 @@ def _article_regions(
     return []
 
 
+def _headline_box(blocks: Sequence[Block], furniture: Sequence[bool]) -> range:
+    """On a page that declares no article: the smallest element with the headline and most prose.
+
+    The prose outside it, such as unmarked comments, is not part of the text. Gives no blocks if
+    there is no headline or the element is the whole page.
+    """
+    own = [place for place, out in enumerate(furniture) if not out]
+    prose = {place: len(blocks[place].text) * (1 - blocks[place].link_density) for place in own}
+    first = next((place for place in own if blocks[place].tag == "h1" and prose[place]), None)
+    if first is None:
+        return range(0)
+    depths = [-1, *(block.shared_depth for block in blocks[1:]), -1]
+    stop, missing = first + 1, (sum(prose.values()) - prose[first]) / 2
+    while missing >= 0 and (depth := max(depths[first], depths[stop])) >= 0:
+        while depths[first] >= depth:
+            first -= 1
+            missing -= prose.get(first, 0)
+        while depths[stop] >= depth:
+            missing -= prose.get(stop, 0)
+            stop += 1
+    return range(first, stop) if stop - first < len(blocks) else range(0)
+
+
 class _Totals:
     """Sums of a value per block over any region, each in constant time."""
 

@@ -43,7 +43,7 @@ def build_index(
     Equal vectors of a shard share a node, which lists their ids.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero or hold a null or
-    non-finite component. Vectors of different lengths are indexed apart. Other columns are not read.
+    non-finite component. Each length of vector is indexed apart. Other columns are not read.
     """
     if degree < 2:
         raise ValueError("a node needs at least two links")
@@ -81,7 +81,7 @@ def search_index(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Scores are exact inner products in double precision, and ties go to the smaller id. Each shard
     is searched with a beam of ``search_width``; a wider one finds more and costs more.

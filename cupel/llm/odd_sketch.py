@@ -91,8 +91,8 @@ class Scheme:
         return banded.sum(axis=1).astype(np.int64)
 
     def sketch(self, samples: np.ndarray) -> bytes:
-        flips = np.bincount((samples % self.sketch_bits).astype(np.intp), minlength=self.sketch_bits)
-        return np.packbits(flips & 1).tobytes()
+        flipped = (samples % self.sketch_bits).astype(np.intp)
+        return np.packbits(np.bincount(flipped, minlength=self.sketch_bits) & 1).tobytes()
 
     def estimate(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The estimated similarity of one sketch to each of several, all as 64-bit words."""

@@ -73,9 +73,8 @@ def _windows(packed: DataFrame, size: int) -> DataFrame:
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     filled = packed.select("doc", F.array_compact(F.transform(trimmed, hashed)).alias("lines"))
     runs = F.transform("lines", lambda _, first: F.slice("lines", first + 1, size))
-    return (
-        filled.select("doc", F.explode(F.filter(runs, lambda run: F.size(run) == size)).alias("run"))
-    ).select(
+    complete = F.filter(runs, lambda run: F.size(run) == size)
+    return filled.select("doc", F.explode(complete).alias("run")).select(
         F.xxhash64("run.high").alias("high"),
         F.xxhash64("run.low").alias("low"),
         "doc",

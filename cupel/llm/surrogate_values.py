@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cupel.llm.entities import NAME, SURNAME, GivenNames, letters_and_digits
 
-ATTEMPTS_PER_ROUND = 4
-_ROUNDS_IN_FORMAT = 8
-"""After so many rounds of collisions a format counts as full, and values grow by a digit a round."""
+ATTEMPTS_PER_DRAW = 4
+_DRAWS_IN_FORMAT = 8
+"""After so many draws with collisions a format counts as full; each further one adds a digit."""
 
 # Per script with letter case: consonants, vowels, and the endings of male and female surnames.
 _SOUNDS = {
@@ -37,7 +37,7 @@ def candidate(
 ) -> Column:
     """One attempt at a surrogate for a canonical value, in canonical form itself."""
     seed = _seed(key, kind, value, attempt.cast("string"))
-    round_ = F.floor(attempt / ATTEMPTS_PER_ROUND).cast("int")
+    draws = F.floor(attempt / ATTEMPTS_PER_DRAW).cast("int")
     in_format = (
         F.when(kind == "email", _email(key, value, seed))
         .when(kind == "ipv4", _ipv4(value, seed))
@@ -45,11 +45,11 @@ def candidate(
         .when(kind == "iban", _iban(value, seed))
         .otherwise(_scramble(value, seed, hexadecimal=value.rlike("^[0-9a-f:]+$")))
     )
-    overflow = _scramble(F.repeat(F.lit("0"), round_ - _ROUNDS_IN_FORMAT + 1), F.sha1(seed))
+    overflow = _scramble(F.repeat(F.lit("0"), draws - _DRAWS_IN_FORMAT + 1), F.sha1(seed))
     return (
         F.when(kind != NAME, F.concat(overflow, in_format))
         .when(style == SURNAME, _surname(value, seed, 2 + F.ceil(attempt / 2).cast("int")))
-        .otherwise(_given_name(value, style, seed, 1 + round_, given_names))
+        .otherwise(_given_name(value, style, seed, 1 + draws, given_names))
     )
 
 
@@ -93,12 +93,13 @@ def _characters(text: Column) -> Column:
 
 def _by_script(text: Column, options: dict[str, Column]) -> Column:
     """The option for the script that a text is written in; the Latin one for any other."""
-    others = (F.when(text.rlike(rf"\p{{Is{s}}}"), own) for s, own in options.items() if s != "Latin")
-    return F.coalesce(*others, options["Latin"])
+    others = sorted(options.keys() - {"Latin"})
+    chosen = (F.when(text.rlike(rf"\p{{Is{script}}}"), options[script]) for script in others)
+    return F.coalesce(*chosen, options["Latin"])
 
 
 def _scramble(text: Column, seed: Column, hexadecimal: Column | bool = False) -> Column:
-    """Redraw digits as digits, and letters as vowels, consonants or other letters of their script."""
+    """Redraw digits as digits, and letters within their script; vowels stay vowels."""
 
     def redraw(character: Column, place: Column) -> Column:
         is_vowel = character.rlike(_VOWELS)

@@ -2,8 +2,8 @@
 
 One dictionary serves the whole corpus. Each entity gets one surrogate in all its spellings, so
 references to the same person still agree, and collision checks make sure that no two entities share
-a surrogate and that no surrogate is itself an entity of the corpus. Built from Spark's own functions
-alone.
+a surrogate and that no surrogate is itself an entity of the corpus. Built from Spark's own
+functions alone.
 """
 
 from hashlib import sha256
@@ -23,7 +23,7 @@ from cupel.llm.entities import (
     mention_pattern,
 )
 from cupel.llm.rows import pack, unpack
-from cupel.llm.surrogate_values import ATTEMPTS_PER_ROUND, candidate, in_spelling_of
+from cupel.llm.surrogate_values import ATTEMPTS_PER_DRAW, candidate, in_spelling_of
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import keep_first
 from cupel.operators.summaries import union_all
@@ -40,8 +40,8 @@ def replace_personal_data(
 
     Finds person names, e-mail, IP and MAC addresses, phone, card, IBAN and social security numbers
     and access tokens. A surrogate has the format, letter case and script of what it replaces, and a
-    given name also its gender. Once a text names a person in full, each part of the name is replaced
-    wherever it stands in that text. The same key and corpus give the same result in any layout.
+    given name also its gender. Once a text names a person in full, each part of the name is
+    replaced throughout that text. The same key and corpus give the same result in any layout.
     Whoever has the key, or Spark's plans of this job, can test guesses against the surrogates.
 
     Returns every row with its text rewritten, ``n_entities`` and ``entities`` (``start`` from 0,
@@ -51,8 +51,7 @@ def replace_personal_data(
     """
     if not key:
         raise ValueError("surrogates need a key")
-    text = F.col(text_column).cast("string")
-    packed = pack(docs, content=F.unhex(F.sha2(text, 256)))
+    packed = pack(docs, content=F.unhex(F.sha2(F.col(text_column).cast("string"), 256)))
     text = F.col("row")[text_column].cast("string")
 
     found = materialize(_find_mentions(packed, text, given_names))
@@ -85,15 +84,15 @@ def assign_surrogates(
 ) -> DataFrame:
     """A distinct ``surrogate`` for each distinct ``kind`` and ``value``; names need a ``style``.
 
-    In each round the entities still waiting propose a few candidates. Those that are a real value
+    In each draw the entities still waiting propose a few candidates. Those that are a real value
     or already given out are struck, each other goes to one of its proposers, and an entity takes
-    the first that it won. Later rounds draw from ever more values, so every entity is served.
+    the first that it won. Later draws come from ever more values, so every entity is served.
     """
     waiting = save(entities)
     taken = waiting.rows.select("kind", F.col("value").alias("surrogate"))
-    rounds = []
-    for first in count(0, ATTEMPTS_PER_ROUND):
-        attempts = F.explode(F.sequence(F.lit(first), F.lit(first + ATTEMPTS_PER_ROUND - 1)))
+    served = []
+    for first in count(0, ATTEMPTS_PER_DRAW):
+        attempts = F.explode(F.sequence(F.lit(first), F.lit(first + ATTEMPTS_PER_DRAW - 1)))
         facts = map(F.col, ("kind", "value", "style", "attempt"))
         proposed = materialize(
             waiting.rows.withColumn("attempt", attempts).withColumn(
@@ -103,15 +102,15 @@ def assign_surrogates(
         free = skew_join(proposed, taken, ["kind", "surrogate"], "left_anti")
         won = keep_first(free, ["kind", "surrogate"], ["attempt", "value"])
         chosen = materialize(keep_first(won, _ENTITY, ["attempt"]).select(*_ENTITY, "surrogate"))
-        rounds.append(chosen)
+        served.append(chosen)
         waiting = save(waiting.rows.join(chosen, _ENTITY, "left_anti"))
         if waiting.count == 0:
-            return union_all(rounds)
+            return union_all(served)
         taken = taken.unionByName(chosen.drop("value"))
 
 
 def _find_mentions(packed: DataFrame, text: Column, given_names: GivenNames) -> DataFrame:
-    """For each distinct text with entities: its ``names``, ``mentions`` and the ``gaps`` between."""
+    """For each distinct text with entities: its ``names``, ``mentions`` and their ``gaps``."""
     # A generator keeps the optimizer from repeating a costly search in filters and projections.
     named = packed.select(
         "content", text.alias("text"), _once(find_names(text, given_names)).alias("names")
@@ -130,7 +129,7 @@ def _once(value: Column) -> Column:
 
 
 def _spellings(found: DataFrame) -> DataFrame:
-    """Each distinct ``mention`` with its ``kind``, canonical ``value`` and, for names, ``style``."""
+    """Each distinct ``mention`` with its ``kind``, canonical ``value`` and a name's ``style``."""
     styles = found.select(F.inline("names")).withColumnRenamed("word", "mention")
     mentions = found.select(F.explode("mentions").alias("mention"))
     distinct = union_all([mentions, styles]).groupBy("mention").agg(F.min("style").alias("style"))

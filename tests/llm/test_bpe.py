@@ -43,6 +43,6 @@ def test_a_very_long_piece(vocabulary, encode):
 
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, vocabulary):
     half = vocabulary.ranks[b"\xc3"]
-    ids = frame(spark, "ids array<int>", [([half],), ([],), (None,), ([None],), ([-1],), ([10**6],)])
+    ids = frame(spark, "ids array<int>", zip([[half], [], None, [None], [-1], [10**6]]))
     decoded = ids.coalesce(1).select(decode_tokens("ids", vocabulary))
     assert [row[0] for row in decoded.collect()] == [b"\xc3", b"", None, None, None, None]

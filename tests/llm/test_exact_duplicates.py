@@ -25,7 +25,8 @@ def test_every_short_text_with_frequent_blocks_and_odd_rows(spark):
     texts = ["".join(t) for size in range(8) for t in itertools.product("ab", repeat=size)]
     docs = list(enumerate(texts + [" ".join(text) for text in texts[::3]] + ["abba"] * 400))
     docs += [(None, "abba"), (None, "x"), (None, "y"), (2000, None), (2001, " \t\n\x0b\f\r")]
-    docs += [(2002, "é日"), (2002, "é日"), (2002, "éa"), (2003, "é\n日"), (2004, "a\xa0b"), (2005, "AB")]
+    docs += [(2002, "é日"), (2002, "é日"), (2002, "éa"), (2003, "é\n日")]
+    docs += [(2004, "a\xa0b"), (2005, "AB")]
     rows = [(doc_id, text, "clash", 0) for doc_id, text in docs]
     table = frame(spark, "doc_id long, text string, name string, kept int", rows)
     found = find_exact_duplicates(table, block_bytes=2).collect()

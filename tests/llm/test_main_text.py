@@ -48,6 +48,11 @@ PAGES = {
         f"<p><a href=/>Next page</a></article><article><h2>Teaser</h2></article>",
         ["Title", "One.", KEYWORDS, "Two."],
     ),
+    "unmarked prose outside the headline's box goes": (
+        f"{MENU}<div><div><h1>Title</h1></div><p>{PROSE}<p>{KEYWORDS}<p>{PROSE}</div>"
+        f"<div><div><b>A reader</b><p>{OTHER}</div></div>",
+        ["Title", PROSE, KEYWORDS, PROSE],
+    ),
     "wrappers around the whole page are not furniture": (
         f"<form><div class='layout-sidebar'><h1>Title</h1><p>{PROSE}</p>"
         "<div class=sidebar>More</div></div></form>",

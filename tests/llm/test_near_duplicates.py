@@ -67,8 +67,8 @@ def test_groups_cut_into_many_blocks_lose_no_link(spark):
     chance.shuffle(texts)
 
     docs = list(enumerate(texts))
-    docs += [docs[5], (None, "two words"), (900, "one"), (901, "other"), (902, "one"), (902, "other")]
-    docs += [(903, " ".join(base[1:])), (903, None)]
+    docs += [docs[5], (None, "two words"), (900, "one"), (901, "other")]
+    docs += [(902, "one"), (902, "other"), (903, " ".join(base[1:])), (903, None)]
     rows = [(doc_id, text, "clash", 0) for doc_id, text in docs]
     table = frame(spark, "doc_id long, text string, node string, kept int", rows)
     assert_rows(find_near_duplicates(table, SCHEME, block_docs=8), compare_all_pairs(docs))

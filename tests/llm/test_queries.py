@@ -33,7 +33,8 @@ def test_neighbours_reach_the_recall_of_nine_in_ten(spark):
     nearest = {
         (query_id, vec_id)
         for query_id in ids[ids % 20 == 0]
-        for vec_id in [n for n in ids[np.argsort(-points @ vectors[query_id])] if n != query_id][:20]
+        for order in [ids[np.argsort(-points @ vectors[query_id])]]
+        for vec_id in order[order != query_id][:20]
     }
     found = result(spark, queries.nearest_neighbours, "sf0.1").collect()
     assert len(found) == len(nearest)
@@ -85,7 +86,7 @@ def test_held_out_languages_are_recognised(spark):
 
 
 def test_only_documents_with_personal_data_change(spark):
-    private = re.compile(r"[\w.]+@[\w.]+\w|\d+(?:\.\d+){3}|\d{16}|\d{3}\) \d{3}-\d{4}|[0-9a-fA-F]{40}")
+    private = re.compile(r"[\w.]+@[\w.]+\w|\d+(?:\.\d+){3}|\d{16}|\d{3}\) \d{3}-\d{4}|\w{40}")
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     rows = result(spark, queries.pseudonymised_texts, "sf0.01").collect()
     assert len(rows) == len(texts) and any(row.n_entities for row in rows)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m cupel {list,run,report}``, also through ``spark-submit``."""
+"""The command line: ``python -m cupel {list,run,report,compact}``, or by ``spark-submit``."""
 
 import argparse
 import inspect
@@ -14,7 +14,9 @@ from cupel.plans.job_files import load_job
 from cupel.plans.run import GateFailure, describe
 from cupel.plans.runner import run_job
 from cupel.session import create_session
-from cupel.sources.lake import Lake
+from cupel.sources.compaction import TARGET_BYTES, compact
+from cupel.sources.lake import STORAGE_FORMATS, Lake
+from cupel.streaming.extraction import follow_job
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -34,7 +36,11 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", help=f"a TOML, YAML or JSON job file, or one of {', '.join(JOBS)}")
     run.add_argument("--lake", required=True, help="root folder of the lake")
-    run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    run.add_argument("--format", choices=STORAGE_FORMATS, default="parquet", help="of the tables")
+    scope = run.add_mutually_exclusive_group()
+    scope.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    scope.add_argument("--backfill", action="store_true", help="replace only the delivered slices")
+    scope.add_argument("--follow", nargs="+", metavar="SOURCE", help="add only their new files")
     run.add_argument("--source-base", help="read the sources from this folder instead")
     run.add_argument("--run-id", help="name of the run in the audit tables")
     run.add_argument("--lenient", action="store_true", help="only record failed checks")
@@ -44,6 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("--data", required=True, help="folder of the raw Parquet tables")
     report.add_argument("--lake", required=True, help="root folder of the lake")
+
+    tidy = commands.add_parser("compact", help="rewrite a table's small files into few")
+    tidy.set_defaults(command=_compact)
+    tidy.add_argument("table", nargs=3, metavar="NAME", help="layer, job and table")
+    tidy.add_argument("--lake", required=True, help="root folder of the lake")
+    tidy.add_argument("--format", choices=STORAGE_FORMATS, default="parquet", help="of the table")
+    tidy.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
     return parser
 
 
@@ -58,12 +71,14 @@ def _list(*_) -> int:
 def _run(chosen: argparse.Namespace, spark: SparkSession | None) -> int:
     job = JOBS[chosen.job]() if chosen.job in JOBS else load_job(chosen.job)
     job = replace(job, strict=job.strict and not chosen.lenient)
-    lake = Lake(spark or create_session(f"cupel {job.name}", job.spark), chosen.lake)
+    lake = Lake(spark or create_session(f"cupel {job.name}", job.spark), chosen.lake, chosen.format)
     status = 0
+    shared = {"source_base": chosen.source_base, "run_id": chosen.run_id}
     try:
-        run = run_job(
-            job, lake, layers=chosen.layers, source_base=chosen.source_base, run_id=chosen.run_id
-        )
+        if chosen.follow:
+            run = follow_job(job, chosen.follow, lake, **shared)
+        else:
+            run = run_job(job, lake, layers=chosen.layers, backfill=chosen.backfill, **shared)
     except GateFailure as failure:
         run, status = failure.run, 1
     print(f"run {run.run_id} of {run.job_name}")
@@ -80,7 +95,13 @@ def _report(chosen: argparse.Namespace, spark: SparkSession | None) -> int:
     storage = {"lake": lake} if "lake" in inspect.signature(report).parameters else {}
     table = lake.table("gold", "reports", chosen.name)
     rows = table.overwrite(report(lake.spark, chosen.data, **storage))
-    print(f"{rows} rows in {table.folders()[0]}")
+    print(f"{rows} rows in {table.location.uri}")
+    return 0
+
+
+def _compact(chosen: argparse.Namespace, spark: SparkSession | None) -> int:
+    lake = Lake(spark or create_session("cupel compact"), chosen.lake, chosen.format)
+    print(f"{len(compact(lake.table(*chosen.table), chosen.target_bytes))} folders rewritten")
     return 0
 
 

@@ -7,9 +7,15 @@ from cupel.catalog.job import catalog_job
 from cupel.quality import queries as quality
 from cupel.ratings import queries as ratings
 from cupel.titles import queries as titles
-from cupel.titles.job import credits_job, title_job
+from cupel.titles.job import credits_job, filmography_job, releases_job, title_job
 
-JOBS = {"titles": title_job, "catalog": catalog_job, "credits": credits_job}
+JOBS = {
+    "titles": title_job,
+    "catalog": catalog_job,
+    "credits": credits_job,
+    "filmography": filmography_job,
+    "releases": releases_job,
+}
 
 REPORTS = {
     name: report

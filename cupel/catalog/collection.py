@@ -20,6 +20,7 @@ from cupel.operators.refine import explode_records
 from cupel.operators.summaries import union_tagged
 from cupel.quality.discovery import distribution_shift
 from cupel.sources.lake import Table
+from cupel.sources.merges import upsert
 from cupel.sources.scratch import materialize
 
 TRACKED = ("average_score", "popularity", "genres")
@@ -160,7 +161,7 @@ def shifted_fields(earlier: Pages, later: Pages) -> DataFrame:
 
 def merge_records(table: Table, records: DataFrame) -> None:
     """Merge flat records into a stored table of works. The newest acceptable copy wins."""
-    table.upsert(acceptable(records), WORK, NEWEST_FIRST)
+    upsert(table, acceptable(records), WORK, NEWEST_FIRST)
 
 
 def label_merge(before: DataFrame, after: DataFrame) -> DataFrame:

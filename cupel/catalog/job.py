@@ -18,6 +18,7 @@ MARTS = {
     "format_stats": marts.format_stats,
     "episode_bucket_stats": marts.episode_bucket_stats,
 }
+YEAR_SLICE = "ano_fatiamento"
 _NEVER_EMPTY = ("genre_stats", "decade_stats")
 
 WORK_CHECKS = (
@@ -40,11 +41,13 @@ def catalog_job(
     marts: Sequence[str] = tuple(MARTS),
     blocked: Sequence[str] = BLOCKED_GENRES,
     strict: bool = True,
+    by_year_slice: bool = False,
 ) -> Job:
     """The job for the given kinds and marts, leaving out works with a ``blocked`` genre.
 
-    Bronze keeps fields that the service adds over time, and has the declared ones even where no
-    page mentions them.
+    Bronze holds the declared fields as text and each page as it came, so nothing is lost when the
+    service adds a field or changes a type; Silver does the typing. A Bronze layer that is stored
+    ``by_year_slice`` can be backfilled.
     """
     sources = [
         Source(
@@ -52,7 +55,8 @@ def catalog_job(
             page_files(kind),
             "json",
             schema=SCHEMAS[f"{kind}_pages"],
-            keep_new_fields=True,
+            keep_raw=True,
+            slice_by=[YEAR_SLICE] if by_year_slice else [],
             bronze_checks=[not_empty()],
             silver=silver_steps(kind, blocked),
             silver_checks=WORK_CHECKS,

@@ -6,10 +6,12 @@ Those that store tables take a ``lake``, and use a temporary one if none is give
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.catalog import collection, genres, insights, marts, models
-from cupel.catalog.job import catalog_job
+from cupel.catalog.job import YEAR_SLICE, catalog_job
 from cupel.catalog.works import BLOCKED_GENRES, WORK, read_pages, records_of, silver_steps, works_of
+from cupel.operators.joins import skew_join
 from cupel.operators.refine import refine
 from cupel.operators.summaries import union_tagged
 from cupel.plans.declaration import Mart
@@ -17,6 +19,7 @@ from cupel.plans.preview import preview_refresh, row_funnel
 from cupel.plans.run import check_results, load_log
 from cupel.plans.runner import check_job, run_job
 from cupel.sources.lake import Lake
+from cupel.sources.scratch import materialize
 
 SECOND_COLLECTION = "2025-06-01"
 """The day on which the collector began to fetch some year slices again."""
@@ -87,7 +90,7 @@ def load_audit(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     job = catalog_job(marts=["decade_stats", "format_stats"], strict=False)
     run_job(job, lake, inputs=read_pages(spark, data_dir), run_id="20250701T000000Z")
     run_job(job, lake, layers=["gold"], run_id="20250702T000000Z")
-    return load_log(lake, job.name).drop("note")
+    return load_log(lake, job.name).drop("note", "added", "omitted", "retyped")
 
 
 def catalog_quality_audit(
@@ -180,7 +183,7 @@ def missing_score_model(spark: SparkSession, data_dir: str, lake: Lake | None =
     attributes = ["format", "start_year", "popularity", "genres", "average_score"]
     works = _works(spark, data_dir, *attributes).select(*WORK, *attributes)
     works = lake.store("silver", "scores", "works", works)
-    scored = models.estimate_scores(works)
+    scored = materialize(models.estimate_scores(works))
     lake.table("gold", "scores", "estimates").overwrite(scored.drop("average_score"))
     lake.table("audit", "scores", "holdout_error").append(models.holdout_error(scored))
     return scored
@@ -231,13 +234,41 @@ def catalog_incremental_merge(
     table = (lake or Lake.temporary(spark)).table("silver", "catalog", "works")
     earlier, later = collection.split_at(read_pages(spark, data_dir), day)
     collection.merge_records(table, records_of(earlier))
-    before = table.read()
+    before = materialize(table.read().select(*WORK, "file_path", "position"))
     collection.merge_records(table, records_of(later))
     return collection.label_merge(before, table.read()).select(
         *WORK, "start_year", "average_score", "popularity", "genres", "coletado_utc", "action"
     )
 
 
+def catalog_slice_backfill(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, day: str = SECOND_COLLECTION
+) -> DataFrame:
+    """Load the pages collected before ``day``, then reload only the year slices collected again.
+
+    Gives the works that remain, each with its page and the number of pages in that page's slice.
+    """
+    lake = lake or Lake.temporary(spark)
+    job = catalog_job(marts=[], strict=False, by_year_slice=True)
+    earlier, later = collection.split_at(read_pages(spark, data_dir), day)
+    run_job(job, lake, inputs=earlier)
+    run_job(job, lake, inputs=later, backfill=True)
+
+    def stored(layer: str) -> dict[str, DataFrame]:
+        return {kind: lake.read(layer, job.name, kind) for kind in later}
+
+    pages, year_slice = stored("bronze"), F.struct("kind", YEAR_SLICE).alias("slice")
+    sizes = union_tagged({kind: rows.select(YEAR_SLICE) for kind, rows in pages.items()}, "kind")
+    origins = skew_join(
+        works_of(pages, "id", page_columns=[YEAR_SLICE]).select(*WORK, "file_path", year_slice),
+        sizes.groupBy(year_slice).agg(F.count("*").alias("slice_pages")),
+        "slice",
+    )
+    figures = ("start_year", "average_score", "popularity")
+    works = union_tagged(stored("silver"), "kind").join(origins, WORK)
+    return works.select(*WORK, *figures, f"slice.{YEAR_SLICE}", "file_path", "slice_pages")
+
+
 def _refine_kind(spark: SparkSession, data_dir: str, lake: Lake | None, kind: str) -> DataFrame:
     lake, job = lake or Lake.temporary(spark), catalog_job(kinds=[kind], marts=[], strict=False)
     run_job(job, lake, inputs=read_pages(spark, data_dir, [kind]))

@@ -1,9 +1,14 @@
 """Runs of the catalogue job from a folder of delivered page files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.catalog.job import catalog_job
+from cupel.catalog.works import RECORDS
+from cupel.functions.numbers import to_integer, to_real
+from cupel.operators.refine import explode_records
 from cupel.operators.summaries import union_tagged
 from cupel.plans.run import GateFailure
 from cupel.plans.runner import run_job
@@ -44,8 +49,11 @@ def land_pages(lake: Lake, source_base: str) -> DataFrame:
     run_job(job, lake, layers=["bronze"], source_base=source_base)
     listed = {
         source.name: lake.read("bronze", job.name, source.name).select(
-            *("file_path", "fonte", "ano_fatiamento", "pagina", "coletado_utc"),
-            F.col("data.id").alias("record_ids"),
+            "file_path",
+            "fonte",
+            *(to_integer(F.col(name)).alias(name) for name in ("ano_fatiamento", "pagina")),
+            "coletado_utc",
+            F.transform("data.id", lambda text: to_integer(text, "bigint")).alias("record_ids"),
             *show_lineage(),
         )
         for source in job.sources
@@ -53,6 +61,26 @@ def land_pages(lake: Lake, source_base: str) -> DataFrame:
     return union_tagged(listed, "kind")
 
 
+def trace_typing(lake: Lake, source_base: str) -> DataFrame:
+    """Load Bronze and Silver, and set each work's typed figures beside those that Bronze holds."""
+    job, origin = catalog_job(marts=[], strict=False), ["file_path", "position"]
+    traceable = [replace(s, silver=replace(s.silver, drop=())) for s in job.sources]
+    run_job(replace(job, sources=traceable), lake, source_base=source_base)
+    works = {}
+    for kind in (source.name for source in job.sources):
+        delivered = explode_records(lake.read("bronze", job.name, kind), RECORDS).select(
+            *origin,
+            to_real(F.col("record.average_score")).alias("bronze_score"),
+            F.col("record.popularity").alias("bronze_popularity"),
+            to_integer(F.col("record.favourites"), "bigint").alias("bronze_favourites"),
+        )
+        figures = lake.read("silver", job.name, kind).select(
+            *origin, "id", "start_year", "average_score", "popularity", "favourites"
+        )
+        works[kind] = figures.join(delivered, origin).drop(*origin)
+    return union_tagged(works, "kind")
+
+
 def reload_kind(lake: Lake, kind: str, source_base: str) -> DataFrame:
     """Replace one kind's Bronze and Silver tables from a folder; gives its works and page count."""
     job = catalog_job(kinds=[kind], marts=[], strict=False)

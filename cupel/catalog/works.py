@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.labels import floor_bin
 from cupel.functions.tags import has_any_tag, has_null_tag
 from cupel.operators.ranking import keep_first
-from cupel.operators.refine import Explode, Refinement, explode_records
+from cupel.operators.refine import Explode, Refinement, cast_columns, explode_records
 from cupel.operators.summaries import union_tagged
 from cupel.sources.datasets import read_dataset
 
@@ -80,7 +80,7 @@ def silver_steps(kind: str, blocked: Sequence[str] = BLOCKED_GENRES) -> Refineme
     return Refinement(
         explode=RECORDS,
         select=[*(f"record.{path} AS {name}" for name, path, _ in columns), *ORIGIN],
-        casts={name: target for name, _, target in columns if target.endswith("int")},
+        casts=_integer_casts(columns),
         where=f"{rejection(blocked)} IS NULL",
         dedup=["id"],
         prefer=NEWEST_FIRST,
@@ -103,6 +103,11 @@ def records_of(pages: Pages, *columns: str, page_columns: Sequence[str] = ()) ->
     return union_tagged(flat, "kind")
 
 
+def typed(records: DataFrame) -> DataFrame:
+    """Flat records whose numbers may be text, with the Silver types."""
+    return cast_columns(records, _integer_casts([c for c in _COLUMNS if c[0] in records.columns]))
+
+
 def acceptable(records: DataFrame) -> DataFrame:
     return records.where(f"{rejection()} IS NULL")
 
@@ -114,6 +119,10 @@ def works_of(pages: Pages, *columns: str, page_columns: Sequence[str] = ()) -> D
     return keep_first(acceptable(records), ["id", "kind"], NEWEST_FIRST)
 
 
+def _integer_casts(columns: Sequence[tuple]) -> dict[str, str]:
+    return {name: target for name, _, target, *_ in columns if target.endswith("int")}
+
+
 def _columns_of(kind: str, only: Sequence[str] | None = None) -> list[tuple[str, str, str]]:
     return [
         (name, path, target)

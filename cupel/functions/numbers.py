@@ -28,6 +28,12 @@ def to_integer(text: Column, target: str = "int") -> Column:
     )
 
 
+def strict_integer(text: Column) -> Column:
+    """For callers who would rather fail: up to nine digits, or null. Other text raises an error."""
+    refusal = F.raise_error(F.concat(F.lit("not an integer: "), text))
+    return F.when(text.isNull() | text.rlike(r"^[0-9]{1,9}\z"), text.cast("int")).otherwise(refusal)
+
+
 def to_real(text: Column, target: str = "double") -> Column:
     """Read text as a floating-point number; ``'NaN'`` reads as NaN."""
     return F.when(text.rlike(_REAL), text.try_cast(target))

@@ -1,27 +1,11 @@
-"""Applying changes to a table, deriving them from two snapshots, and keeping their history."""
+"""Deriving changes from two snapshots, and keeping the history of changes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import join_null_safe
-from cupel.operators.ranking import keep_first
-from cupel.operators.sequences import scan_in_order
-
-
-def merge_newest(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], prefer: Sequence[str]
-) -> DataFrame:
-    """Per key the first row in ``prefer`` order, from a table with unique keys and its changes.
-
-    Only the stored rows that a change names are sorted. When the changed keys are few enough for
-    Spark to broadcast, the others are not even shuffled.
-    """
-    changed = changes.select(*keys).distinct()
-    contested = join_null_safe(stored, changed, keys, "left_semi").unionByName(changes)
-    untouched = join_null_safe(stored, changed, keys, "left_anti")
-    return untouched.unionByName(keep_first(contested, keys, prefer))
+from cupel.operators.ranking import sort_order
 
 
 def diff_snapshots(
@@ -49,30 +33,80 @@ def diff_snapshots(
 
 
 def version_history(
-    changes: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str], deleted: str
+    changes: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tracked: Sequence[str],
+    deleted: str,
+    *,
+    period: str,
+    prefer: Sequence[str] = (),
 ) -> DataFrame:
-    """A slowly changing history from changes with at most one row per key and time.
+    """A slowly changing history. Of a key's changes at one time, the first by ``prefer`` counts.
 
     A version opens when the ``tracked`` values differ from the open version's, and closes at the
     next version or delete. Gives the keys, ``version_no`` from 1, the tracked columns,
     ``valid_from``, ``valid_to`` (exclusive; null while open) and ``is_current``.
+
+    ``period`` is SQL that rounds the non-null time down, for instance to the hour. Changes are
+    shuffled once, by key and period, so no task sorts all changes of a busy key; only one summary
+    row per period meets the key's others.
     """
-    states = changes.select(
-        *keys, time, F.when(~F.col(deleted), F.struct(*tracked)).alias("_state")
-    )
-    compared = scan_in_order(states, keys, [time], previous={"_earlier": ("_state", 1)})
-    state, earlier = F.col("_state"), F.get("_earlier", 0)
-    turns = compared.where(~state.eqNullSafe(earlier)).select(
-        *keys, time, "_state", earlier.isNotNull().alias("_closes")
+    block = ["_key", "_period"]
+    state, moment = F.col("_state"), F.col(time)
+    inside = Window.partitionBy(*block).orderBy(time, *map(sort_order, prefer))
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Whether a period's first change alters anything is known only from the period before it.
+    turns = (
+        changes.withColumns(
+            {
+                "_key": F.struct(*keys),
+                "_period": F.expr(period),
+                "_state": F.when(~F.col(deleted), F.struct(*tracked)),
+            }
+        )
+        .withColumn("_before", F.lag(time).over(inside))
+        .where(~moment.eqNullSafe(F.col("_before")))
+        .withColumn("_leads", F.isnull("_before"))
+        .withColumn("_turns", ~state.eqNullSafe(F.lag(state).over(inside)))
+        .where("_leads OR _turns")
+        .withColumn("_opened", F.count_if(state.isNotNull() & ~F.col("_leads")).over(so_far))
+        .withColumn("_next", F.lead(time).over(inside))
     )
 
-    opens = state.isNotNull().cast("long")
-    numbered = scan_in_order(turns, keys, [time], totals={"version_no": opens})
-    opened = numbered.where(state.isNotNull()).select(
-        *keys, "version_no", "_state.*", F.col(time).alias("valid_from")
+    across = Window.partitionBy("_key").orderBy("_period")
+    backwards = Window.partitionBy("_key").orderBy(F.desc("_period"))
+    first_opens = (F.col("_first_turns") & F.isnotnull("_first")).cast("long")
+    first_turn = F.when(F.col("_first_turns"), F.col("_start")).otherwise(F.col("_second"))
+    carried = (
+        turns.groupBy(*block)
+        .agg(
+            F.min_by(state, time).alias("_first"),
+            F.max_by(state, time).alias("_last"),
+            F.min(time).alias("_start"),
+            F.min("_next").alias("_second"),
+            F.max("_opened").alias("_later"),
+        )
+        .withColumn("_first_turns", ~F.col("_first").eqNullSafe(F.lag("_last").over(across)))
+        .select(
+            *block,
+            "_first_turns",
+            (F.sum(first_opens + F.col("_later")).over(across) - F.col("_later")).alias("_base"),
+            F.min(first_turn)
+            .over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_beyond"),
+        )
     )
-    closed = numbered.where("_closes").select(
-        *keys, (F.col("version_no") - opens).alias("version_no"), F.col(time).alias("valid_to")
+    valid_to = F.coalesce("_next", "_beyond")
+    return (
+        turns.join(carried, block)
+        .where(state.isNotNull() & (F.col("_first_turns") | ~F.col("_leads")))
+        .select(
+            "_key.*",
+            (F.col("_base") + F.col("_opened")).alias("version_no"),
+            "_state.*",
+            moment.alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
     )
-    versions = join_null_safe(opened, closed, [*keys, "version_no"], "left")
-    return versions.withColumn("is_current", F.col("valid_to").isNull())

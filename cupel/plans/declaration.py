@@ -26,10 +26,11 @@ class KeyFilter:
 class Source:
     """A raw input with its Bronze table and, if it has ``silver`` steps, its Silver table.
 
-    ``file`` is a file, folder or glob under the job's source base; ``options``, ``schema`` and
-    ``keep_new_fields`` are those of :func:`cupel.sources.files.read_files`. ``where``, ``select``
-    and ``key_filter`` narrow the extraction in that order. Bronze rows name ``file`` as their
-    source, or their own file if ``trace_files`` is set. ``partition_by`` splits the Silver table.
+    ``file`` is a file, folder or glob under the job's source base; ``options``, ``schema``,
+    ``keep_new_fields`` and ``keep_raw`` are those of :func:`cupel.sources.files.read_files`.
+    ``where``, ``select`` and ``key_filter`` narrow the extraction in that order. Bronze rows name
+    ``file`` as their source, or their own file if ``trace_files`` is set. ``slice_by`` splits the
+    Bronze table into the folders that a backfill replaces, and ``partition_by`` the Silver table.
     """
 
     name: str
@@ -46,10 +47,14 @@ class Source:
     partition_by: Sequence[str] = ()
     bronze_checks: Sequence[Check] = ()
     silver_checks: Sequence[Check] = ()
+    keep_raw: bool = False
+    slice_by: Sequence[str] = ()
 
     def __post_init__(self):
         _check_name(self.name)
         check_format(self.format)
+        if self.keep_raw and (self.format != "json" or self.schema is None):
+            raise ValueError(f"source {self.name!r} can keep raw lines only of JSON with a schema")
         if self.silver is None and (self.silver_checks or self.partition_by):
             raise ValueError(f"source {self.name!r} has no Silver table to check or partition")
 
@@ -72,6 +77,7 @@ class Job:
     """Sources and marts under one name. Failed checks stop a ``strict`` job; else they are noted.
 
     ``spark`` holds settings for whoever starts the job's session, such as the command line.
+    Without ``allow_schema_change``, a run that would add or retype a stored column is refused.
     """
 
     name: str
@@ -81,6 +87,7 @@ class Job:
     strict: bool = True
     description: str = ""
     spark: Mapping[str, Any] = field(default_factory=dict)
+    allow_schema_change: bool = True
 
     def __post_init__(self):
         _check_name(self.name)

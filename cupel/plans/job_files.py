@@ -19,11 +19,11 @@ _SECTIONS = {
         ["pipeline"],
         ["description", "source_base", "spark", "quality", "tables", "gold", "checks"],
     ),
-    "quality": ([], ["abort_on_fail"]),
+    "quality": ([], ["abort_on_fail", "allow_schema_change"]),
     "tables": (
         ["name", "file"],
-        ["format", "options", "schema", "keep_new_fields", "trace_files"]
-        + ["filter", "select", "join_filter", "silver", "partition_by"],
+        ["format", "options", "schema", "keep_new_fields", "keep_raw", "trace_files"]
+        + ["filter", "select", "join_filter", "slice_by", "silver", "partition_by"],
     ),
     "join_filter": (["table", "column"], []),
     "silver": ([], [step.name for step in fields(Refinement)]),
@@ -61,12 +61,14 @@ def job_from_mapping(declared: Mapping[str, Any]) -> Job:
     if gates:
         raise ValueError(f"checks name tables that the job does not declare: {sorted(gates)}")
 
+    quality = _section("quality", top.get("quality", {}))
     return Job(
         name=top["pipeline"],
         sources=sources,
         marts=marts,
         source_base=top.get("source_base", ""),
-        strict=_section("quality", top.get("quality", {})).get("abort_on_fail", True),
+        strict=quality.get("abort_on_fail", True),
+        allow_schema_change=quality.get("allow_schema_change", True),
         description=top.get("description", ""),
         spark=top.get("spark", {}),
     )

@@ -4,32 +4,38 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from time import monotonic
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.quality.checks import RESULT_SCHEMA, Check, Suite
+from cupel.quality.checks import RESULT_SCHEMA, Check, Suite, first_line
 from cupel.sources.lake import Lake, Staged
 from cupel.sources.literals import literal_rows
+from cupel.sources.schemas import SchemaChange, SchemaMismatch, compare_schemas, conform
+from cupel.threads import CONCURRENT_ACTIONS, side_by_side, submit
 
 _TABLE = "job_name string, run_id string, layer string, table_name string"
-LOAD_SCHEMA = f"{_TABLE}, row_count bigint, status string, seconds double, note string"
+LOAD_SCHEMA = f"""{_TABLE}, row_count bigint, status string, seconds double, note string,
+    added array<string>, omitted array<string>, retyped array<string>"""
 CHECK_SCHEMA = f"{_TABLE}, {RESULT_SCHEMA}"
 
-_CONCURRENT_WRITES = 8
-
 
 @dataclass(frozen=True)
 class Write:
-    """A table to publish. ``build`` is given a way to read earlier tables of the same layer."""
+    """A table to publish. ``build`` is given a way to read earlier tables of the same layer.
+
+    A ``partial`` write replaces only the partitions that it has rows for, and keeps the schema.
+    """
 
     name: str
     build: Callable[[Callable[[str], DataFrame]], DataFrame]
     checks: Sequence[Check] = ()
     partition_by: Sequence[str] = ()
+    allow_schema_change: bool = True
+    partial: bool = False
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,8 @@ class _Candidate:
     staged: Staged
     results: list[dict]
     seconds: float
+    change: SchemaChange
+    replacing: list[str] | None
 
 
 class GateFailure(Exception):
@@ -63,10 +71,7 @@ class Run:
 
     def __exit__(self, *_) -> None:
         logs = [("loads", self.loads, LOAD_SCHEMA), ("checks", self.checks, CHECK_SCHEMA)]
-        with ThreadPoolExecutor(len(logs)) as pool:
-            appends = [self._submit(pool, self._append_log, *log) for log in logs]
-        for append in appends:
-            append.result()
+        side_by_side(self.lake.spark, [partial(self._append_log, *log) for log in logs])
 
     @property
     def failed_checks(self) -> list[dict]:
@@ -77,6 +82,10 @@ class Run:
         self.checks += entries
         return entries
 
+    def record_load(self, layer: str, table: str, row_count: int, seconds: float, **more) -> None:
+        load = {"row_count": row_count, "status": "ok", "seconds": round(seconds, 2), **more}
+        self.loads.append(self._entry(layer, table, **load))
+
     def publish(self, layer: str, writes: Sequence[Write], strict: bool = True) -> None:
         """Write and check the tables side by side, then publish all of them or none.
 
@@ -86,11 +95,14 @@ class Run:
         pending: dict[str, Future] = {}
 
         def earlier(name: str) -> DataFrame:
+            if name not in pending:
+                return self.lake.read(layer, self.job_name, name)
             return pending[name].result().staged.read()
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
             for write in writes:
-                pending[write.name] = self._submit(pool, self._stage, layer, write, earlier)
+                task = partial(self._stage, layer, write, earlier)
+                pending[write.name] = submit(self.lake.spark, pool, task)
 
         errors = {name: error for name, done in pending.items() if (error := done.exception())}
         candidates = {name: done.result() for name, done in pending.items() if name not in errors}
@@ -106,18 +118,22 @@ class Run:
             if held_back:
                 candidate.staged.discard()
             else:
-                self.lake.table(layer, self.job_name, name).publish(candidate.staged)
+                table = self.lake.table(layer, self.job_name, name)
+                table.publish(candidate.staged, candidate.replacing)
             own = [describe(result) for result in failed if result["table_name"] == name]
-            load = {
-                "row_count": candidate.staged.row_count,
-                "status": "rejected" if held_back else "ok",
-                "seconds": round(candidate.seconds, 2),
-                "note": "failed: " + "; ".join(own) if own else None,
-            }
-            self.loads.append(self._entry(layer, name, **load))
+            self.record_load(
+                layer,
+                name,
+                candidate.staged.row_count,
+                candidate.seconds,
+                status="rejected" if held_back else "ok",
+                note="failed: " + "; ".join(own) if own else None,
+                **candidate.change._asdict(),
+            )
         for name, error in errors.items():
-            note = str(error).strip().split("\n")[0]
-            self.loads.append(self._entry(layer, name, status="failed", note=note))
+            change = error.change._asdict() if isinstance(error, SchemaMismatch) else {}
+            load = {"status": "rejected" if change else "failed", "note": first_line(error)}
+            self.loads.append(self._entry(layer, name, **load, **change))
 
         if errors:
             raise next(iter(errors.values()))
@@ -127,12 +143,18 @@ class Run:
     def _stage(self, layer: str, write: Write, earlier: Callable[[str], DataFrame]) -> _Candidate:
         rows = write.build(earlier)
         started = monotonic()
-        suite = Suite(write.checks, rows)
         table = self.lake.table(layer, self.job_name, write.name)
+        stored = current.schema if (current := table.recover()) else rows.schema
+        change = compare_schemas(stored, rows.schema)
+        if write.partial or not write.allow_schema_change:
+            rows = conform(rows, stored)
+        suite = Suite(write.checks, rows)
         staged = table.stage(rows, write.partition_by, suite.aggregates)
         seconds = monotonic() - started
         try:
-            return _Candidate(staged, suite.results(staged.observed, staged.read), seconds)
+            results = suite.results(staged.observed, staged.read)
+            replacing = staged.partitions() if write.partial else None
+            return _Candidate(staged, results, seconds, change, replacing)
         except Exception:
             staged.discard()
             raise
@@ -146,10 +168,6 @@ class Run:
         run = {"job_name": self.job_name, "run_id": self.run_id}
         return {**run, "layer": layer, "table_name": table, **values}
 
-    def _submit(self, pool: ThreadPoolExecutor, task: Callable, *arguments) -> Future:
-        """Run a task on a thread that keeps the caller's job group, so that it can be cancelled."""
-        return pool.submit(inheritable_thread_target(self.lake.spark)(task), *arguments)
-
 
 def describe(result: dict) -> str:
     """A check result's table, rule and column in a few words."""

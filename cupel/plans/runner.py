@@ -1,20 +1,20 @@
 """The entry point that takes a declared job from its sources to its marts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.refine import refine
-from cupel.operators.summaries import union_all
 from cupel.plans.declaration import LAYERS, Job, Mart, Source
 from cupel.plans.run import Run, Write
-from cupel.quality.checks import run_checks
+from cupel.quality.checks import evaluate_checks
 from cupel.sources.extract import SOURCE_FILE, extract, stamp_lineage
 from cupel.sources.files import read_files, relative_path
 from cupel.sources.lake import Lake
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, scratch_folder
+from cupel.threads import side_by_side
 
 Tables = Mapping[str, DataFrame]
 
@@ -24,20 +24,32 @@ def run_job(
     lake: Lake,
     *,
     layers: Iterable[str] = LAYERS,
+    tables: Collection[str] | None = None,
     source_base: str | None = None,
     inputs: Tables | None = None,
     run_id: str | None = None,
+    backfill: bool = False,
 ) -> Run:
     """Replace the job's tables in the chosen layers, always in Bronze, Silver, Gold order.
 
-    Each layer reads only the stored layer before it, so any of them can be refreshed alone.
-    ``source_base`` overrides the declared folder, and ``inputs`` supplies already parsed rows in
-    place of the files of the sources it names. Row counts, durations and check results are
-    appended to the job's audit tables, also when a gate or an error stops the run.
+    Each layer reads only the stored layer before it, so any of them can be refreshed alone, as can
+    some ``tables`` of them. ``source_base`` overrides the declared folder, and ``inputs`` supplies
+    already parsed rows in place of the files of the sources it names. Row counts, durations and
+    check results are appended to the job's audit tables, also if a gate or an error stops the run.
+
+    A ``backfill`` replaces, in Bronze tables that have ``slice_by``, only the slices that occur in
+    the source. The other slices are not rewritten, and the Bronze checks see only the new ones.
     """
     chosen = set(layers)
     if unknown := chosen - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
+    if unknown := set(tables or ()) - {table.name for table in (*job.sources, *job.marts)}:
+        raise ValueError(f"job {job.name!r} has no tables named {sorted(unknown)}")
+    sliced = {source.name for source in job.sources if source.slice_by}
+    if backfill and any(s.key_filter and s.key_filter.table in sliced for s in job.sources):
+        raise ValueError("a table that gives keys to another cannot be backfilled in slices")
+    if backfill and not sliced:
+        raise ValueError(f"job {job.name!r} has no source with slices to backfill")
     raw = _raw_reader(job, lake.spark, source_base, inputs)
 
     def stored(layer: str, name: str) -> DataFrame:
@@ -45,7 +57,9 @@ def run_job(
 
     with Run(lake, job.name, run_id) as run:
         for layer in sorted(chosen, key=LAYERS.index):
-            run.publish(layer, _writes(job, layer, raw, stored), job.strict)
+            writes = _writes(job, layer, raw, stored, backfill)
+            wanted = [write for write in writes if tables is None or write.name in tables]
+            run.publish(layer, wanted, job.strict)
     return run
 
 
@@ -59,27 +73,35 @@ def check_job(
 ) -> Run:
     """Evaluate and record all the job's checks on what a run would store, without publishing it.
 
-    Each check reads only its own columns of the sources. A deduplicated table is computed once,
-    since every reader would repeat its shuffle and might see other survivors.
+    Each source is read once, into scratch space. Later layers are not stored, so their checks read
+    only their own columns from there; just a deduplicated table is, since every reader would repeat
+    its shuffle and might see other survivors. A check that raises an error fails alone.
     """
-    raw = _raw_reader(job, lake.spark, source_base, inputs)
+    spark = lake.spark
+    raw = _raw_reader(job, spark, source_base, inputs)
     deduplicated = {("silver", s.name) for s in job.sources if s.silver and s.silver.dedup}
     planned: dict[tuple[str, str], DataFrame] = {}
-    suites = []
-    for layer in LAYERS:
-        for write in _writes(job, layer, raw, lambda *table: planned[table]):
-            rows = write.build(lambda name: planned[layer, name])
-            if (layer, write.name) in deduplicated:
-                rows = materialize(rows)
-            planned[layer, write.name] = rows
-            if write.checks:
-                table = F.lit(layer).alias("layer"), F.lit(write.name).alias("table_name")
-                suites.append(run_checks(rows, write.checks).select(*table, "*"))
 
-    with Run(lake, job.name, run_id) as run:
-        for row in union_all(suites).collect() if suites else []:
-            result = row.asDict()
-            run.record_checks(result.pop("layer"), result.pop("table_name"), [result])
+    def plan(layer: str, write: Write) -> None:
+        rows = write.build(lambda name: planned[layer, name])
+        table = layer, write.name
+        planned[table] = materialize(rows) if table in deduplicated else rows
+
+    workspace, checked = scratch_folder(spark, "trial"), []
+    trial = Run(Lake(spark, workspace.uri), job.name, run_id)
+    with Run(lake, job.name, trial.run_id) as run:
+        trial.publish("bronze", _writes(job, "bronze", raw, None), strict=False)
+        run.checks += trial.checks
+        for source in job.sources:
+            planned["bronze", source.name] = trial.lake.read("bronze", job.name, source.name)
+        for layer in LAYERS[1:]:
+            writes = _writes(job, layer, raw, lambda *table: planned[table])
+            side_by_side(spark, [partial(plan, layer, write) for write in writes])
+            checked += [((layer, write.name), write.checks) for write in writes if write.checks]
+        suites = [partial(evaluate_checks, planned[table], checks) for table, checks in checked]
+        for (table, _), results in zip(checked, side_by_side(spark, suites)):
+            run.record_checks(*table, results)
+    workspace.remove()
     return run
 
 
@@ -108,19 +130,25 @@ def _writes(
     job: Job,
     layer: str,
     raw: Callable[[Source], DataFrame],
-    upstream: Callable[[str, str], DataFrame],
+    upstream: Callable[[str, str], DataFrame] | None,
+    backfill: bool = False,
 ) -> list[Write]:
+    write = partial(Write, allow_schema_change=job.allow_schema_change)
     refined = [source for source in job.sources if source.silver is not None]
     if layer == "bronze":
-        return [Write(s.name, partial(_land, s, raw), s.bronze_checks) for s in job.sources]
+        return [
+            write(s.name, partial(_land, s, raw), s.bronze_checks, s.slice_by, partial=in_slices)
+            for s in job.sources
+            for in_slices in [backfill and bool(s.slice_by)]
+        ]
     if layer == "silver":
         return [
-            Write(s.name, partial(_clean, s, upstream), s.silver_checks, s.partition_by)
+            write(s.name, partial(_clean, s, upstream), s.silver_checks, s.partition_by)
             for s in refined
         ]
     silver = {s.name: upstream("silver", s.name) for s in refined} if job.marts else {}
     return [
-        Write(mart.name, partial(_summarise, mart, silver), mart.checks, mart.partition_by)
+        write(mart.name, partial(_summarise, mart, silver), mart.checks, mart.partition_by)
         for mart in job.marts
     ]
 
@@ -155,6 +183,7 @@ def _raw_reader(
             options=source.options,
             schema=source.schema,
             keep_new_fields=source.keep_new_fields,
+            keep_raw=source.keep_raw,
         )
         if source.trace_files:
             return rows.withColumn(SOURCE_FILE, relative_path(spark, base))

@@ -7,11 +7,13 @@ All checks of a table share one pass over it, apart from ``unique``, which group
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from numbers import Number
 from operator import itemgetter
 from typing import Any
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
@@ -20,6 +22,7 @@ from cupel.functions.numbers import epoch_seconds
 from cupel.operators.joins import skew_join
 from cupel.operators.summaries import union_all
 from cupel.sources.literals import literal_rows
+from cupel.threads import side_by_side
 
 Check = Mapping[str, Any]
 
@@ -80,6 +83,35 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(results)
 
 
+def evaluate_checks(rows: DataFrame, checks: Sequence[Check]) -> list[dict]:
+    """Run the checks now and give their results in order, even if the rows raise errors.
+
+    Computing a column can fail on its data, which sinks the pass that all checks share. They are
+    then run one by one, each reading only its own columns, so that only those affected fail.
+    """
+
+    def attempt(chosen: Sequence[Check], first: int = 1) -> list[dict]:
+        found = sorted(run_checks(rows, chosen).collect(), key=itemgetter("position"))
+        return [{**row.asDict(), "position": place} for place, row in enumerate(found, first)]
+
+    def alone(position: int, check: Check) -> dict:
+        try:
+            return attempt([check], position)[0]
+        except (PySparkException, Py4JJavaError) as error:
+            return _failure(_heading(position, check), error)
+
+    try:
+        return attempt(checks)
+    except (PySparkException, Py4JJavaError):
+        return side_by_side(rows.sparkSession, [partial(alone, *c) for c in enumerate(checks, 1)])
+
+
+def first_line(error: BaseException) -> str:
+    """What went wrong, without a stack trace."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().split("\n")[0] or type(error).__name__
+
+
 def mark_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add to each row the list of the checks that it ``breaks``, written like ``range(season)``.
 
@@ -126,7 +158,7 @@ class Suite:
             try:
                 self._resolve(check, heading)
             except (ValueError, AnalysisException) as fault:
-                self.faults.append({**heading, "passed": False, "error": str(fault).split("\n")[0]})
+                self.faults.append(_failure(heading, fault))
 
     def key_verdicts(self, rows: DataFrame) -> list[DataFrame]:
         """A one-row table per uniqueness check, with its ``result`` as JSON."""
@@ -198,6 +230,7 @@ def _null_fraction(nulls: Column, rows: Column, limit: float) -> dict[str, Colum
     fraction = F.coalesce(F.try_divide(nulls, rows), F.lit(1.0))
     return {
         "passed": fraction <= limit,
+        "row_count": rows,
         "nulls": nulls,
         "null_fraction": F.round(fraction, 6),
         "max_fraction": F.lit(float(limit)),
@@ -259,6 +292,10 @@ def _heading(position: int, check: Any) -> dict:
     }
 
 
+def _failure(heading: dict, error: BaseException) -> dict:
+    return {**heading, "passed": False, "error": first_line(error)}
+
+
 def _as_json(heading: dict, **measures: Column) -> Column:
     fields = {name: F.lit(value) for name, value in heading.items() if value is not None} | measures
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.numbers import strict_integer
+from cupel.functions.text import MISSING
 from cupel.operators.joins import skew_join
 from cupel.operators.refine import cast_columns
 from cupel.operators.summaries import union_all, union_tagged
+from cupel.plans.run import Run, check_log
 from cupel.quality import discovery, history, profile, run_reports, sketches
 from cupel.quality.checks import (
+    evaluate_checks,
     in_range,
     max_null_fraction,
     not_empty,
@@ -95,6 +99,36 @@ def check_suite_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_runtime_isolation(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Record a suite on strictly typed titles, where a check whose column raises fails alone."""
+    numbers = ("is_adult", "start_year", "end_year", "runtime_minutes")
+    titles = read_dataset(spark, data_dir, "title_basics").withColumns(
+        {name: strict_integer(F.nullif(name, F.lit(MISSING))) for name in numbers}
+    )
+    checks = [
+        not_empty(),
+        in_range("start_year", 1900, 2030),
+        not_null("tconst"),
+        in_range("is_adult", 0, 1),
+        max_null_fraction("runtime_minutes", 0.4),
+        unique("tconst", "start_year"),
+        unique("tconst"),
+        in_range("end_year", 1900, 2030),
+    ]
+    with Run(lake or Lake.temporary(spark), "strict_titles") as run:
+        run.record_checks("silver", "basics", evaluate_checks(titles, checks))
+    measured = """CASE rule
+        WHEN 'not_empty' THEN row_count WHEN 'not_null' THEN nulls WHEN 'unique' THEN distinct_keys
+        WHEN 'range' THEN observed_max ELSE coalesce(try_divide(nulls, row_count), null_fraction)
+        END AS measured"""
+    recorded = check_log(run.lake, run.job_name).where(F.col("run_id") == run.run_id)
+    return recorded.selectExpr(
+        "position", "rule", "passed", "error IS NOT NULL AS errored", measured, "error"
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the title master, to read before declaring casts and checks."""
     return profile.profile_columns(_tables(spark, data_dir, "title_basics")).drop("table_name")
@@ -131,7 +165,8 @@ def suggest_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the title dumps refer to which keys, learned from their values alone."""
-    return discovery.key_references(_tables(spark, data_dir, *_DUMPS))
+    dumps = _tables(spark, data_dir, *_DUMPS, "title_crew", "title_principals", "name_basics")
+    return discovery.key_references(dumps)
 
 
 def label_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:

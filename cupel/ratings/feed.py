@@ -1,7 +1,5 @@
 """The rating change feed: it repeats deliveries, sends changes late, and deletes titles."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,8 @@ from cupel.operators.joins import keep_matching, skew_join
 from cupel.operators.ranking import keep_first
 from cupel.operators.summaries import union_all
 from cupel.sources.lake import Table
+from cupel.sources.merges import upsert
+from cupel.sources.scratch import split, temporarily
 from cupel.titles.job import RATINGS
 
 LATEST_FIRST = ("changed_at DESC NULLS LAST", "change_id DESC")
@@ -32,15 +32,16 @@ def typed_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
+def monthly_batches(feed: DataFrame) -> list[DataFrame]:
     """The feed's rows month by month of publication."""
-    published, month = F.col("published_at"), F.trunc(F.to_date("published_at"), "month")
-    for start, end in sorted(feed.select(month, F.add_months(month, 1)).distinct().collect()):
-        yield feed.where((published >= start) & (published < end))
+    return split(feed, F.trunc(F.to_date("published_at"), "month"))
 
 
 def load_ratings(table: Table, ratings: DataFrame) -> None:
-    """Merge a full dump in as older than any change, taking each title's best-attested row."""
+    """Merge a full dump in as older than any change and newer than earlier dumps.
+
+    Of a title's rows in the dump, the one with most votes counts.
+    """
     typed = ratings.where(F.col("tconst").isNotNull()).select("tconst", *_measures())
     best = keep_first(typed, ["tconst"], ["votes DESC NULLS LAST", "rating DESC NULLS LAST"])
     unchanged = best.selectExpr(
@@ -49,45 +50,54 @@ def load_ratings(table: Table, ratings: DataFrame) -> None:
         "CAST(NULL AS timestamp_ntz) AS changed_at",
         "false AS deleted",
     )
-    table.upsert(unchanged, ["tconst"], LATEST_FIRST, "deleted")
+    upsert(table, unchanged, ["tconst"], LATEST_FIRST, "deleted")
 
 
 def merge_changes(table: Table, batch: DataFrame) -> None:
     """Merge a batch of the feed into the current ratings. Each title's last change decides."""
-    table.upsert(typed_changes(batch), ["tconst"], LATEST_FIRST, "deleted")
+    upsert(table, typed_changes(batch), ["tconst"], LATEST_FIRST, "deleted")
 
 
 def revise_series(summary: Table, ratings: Table, episodes: DataFrame, batch: DataFrame) -> None:
-    """Merge a batch into the current ratings and revise the summary of the series it touches.
+    """Merge a batch into the ratings of episodes and revise the summary of the series it touches.
 
-    Touched series are recomputed from the merged ratings rather than adjusted by differences, so
-    replaying a batch, or stopping between the two tables, does no harm. ``episodes`` holds distinct
-    ``series_id`` and ``episode_id`` pairs.
+    Both tables are split by series, so only the folders of touched series are read. These series
+    are recomputed rather than adjusted by differences, so replaying a batch, or stopping between
+    the two tables, does no harm. ``episodes`` holds distinct ``series_id``, ``episode_id`` pairs.
     """
-    merge_changes(ratings, batch)
-    changed = batch.where(is_valid_change()).selectExpr("tconst AS episode_id")
-    touched = keep_matching(episodes, changed).select("series_id").distinct()
-    live = ratings.read().selectExpr("tconst AS episode_id", "change_id", "rating", "votes")
-    # An inner join lets Spark broadcast the touched episodes; the union brings back emptied series.
-    rated = skew_join(keep_matching(episodes, touched), live, "episode_id")
-    revised = (
-        union_all([rated, touched])
+    changes = typed_changes(batch).withColumnRenamed("tconst", "episode_id")
+    with temporarily(skew_join(changes, episodes, "episode_id")) as placed:
+        keys = ["series_id", "episode_id"]
+        folders = upsert(ratings, placed, keys, LATEST_FIRST, "deleted", bucket_by=["series_id"])
+        revised = _summarise_series(ratings.read(folders), placed.select("series_id").distinct())
+        upsert(summary, revised, ["series_id"], deleted="deleted")
+
+
+def _summarise_series(ratings: DataFrame, touched: DataFrame) -> DataFrame:
+    """The union brings back the series that have no live episode left."""
+    return (
+        union_all([keep_matching(ratings, touched), touched])
         .groupBy("series_id")
         .agg(
             F.count("change_id").alias("live_episodes"),
             F.avg("rating").alias("avg_rating"),
             F.sum("votes").alias("total_votes"),
             (F.count("change_id") == 0).alias("deleted"),
-            F.lit(ratings.version()).cast("long").alias("revision"),
         )
     )
-    summary.upsert(revised, ["series_id"], ["revision DESC"], "deleted")
 
 
 def rating_history(feed: DataFrame) -> DataFrame:
     """Each title's successive ratings with their periods of validity."""
-    settled = keep_first(typed_changes(feed), ["tconst", "changed_at"], ["change_id DESC"])
-    return version_history(settled, ["tconst"], "changed_at", ["rating"], "deleted")
+    return version_history(
+        typed_changes(feed),
+        ["tconst"],
+        "changed_at",
+        ["rating"],
+        "deleted",
+        period="24 * unix_date(date(changed_at)) + hour(changed_at)",
+        prefer=["change_id DESC"],
+    )
 
 
 def ratings_at(feed: DataFrame, moment: str) -> DataFrame:

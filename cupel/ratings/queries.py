@@ -56,7 +56,7 @@ def series_summary_incremental(
     for batch in feed.monthly_batches(read_dataset(spark, data_dir, "rating_changes")):
         feed.revise_series(summary, ratings, episodes, batch)
     if summary.exists():
-        return summary.read().drop("revision")
+        return summary.read()
     return literal_rows(
         spark, [], "series_id string, live_episodes bigint, avg_rating double, total_votes bigint"
     )

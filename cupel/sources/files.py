@@ -4,12 +4,12 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from cupel.functions.text import column_named
 from cupel.operators.summaries import union_all
 from cupel.sources.folders import Location
 
@@ -23,7 +23,10 @@ FORMATS = {
     "parquet": ("parquet", {}),
 }
 
+RAW_LINE = "_raw"
+
 _WILDCARD = re.compile(r"[*?\[{]")
+_NARROW_TO_WIDE = ("tinyint", "smallint", "int", "bigint", "float", "double", "string")
 
 
 def check_format(name: str) -> None:
@@ -47,15 +50,22 @@ def read_files(
     options: Mapping[str, Any] | None = None,
     schema: str | None = None,
     keep_new_fields: bool = False,
+    keep_raw: bool = False,
     required: bool = True,
 ) -> DataFrame:
     """Read the files or folders that match a glob under ``base`` as one table.
 
     A declared ``schema`` saves the pass that JSON inference needs. With ``keep_new_fields`` that
-    pass is made anyway and what it finds is added to the declared fields. A pattern that matches
+    pass is made anyway, to add the fields it finds and widen those that outgrew their type.
+    ``keep_raw`` loses nothing in a single pass; see :func:`parse_leniently`. A pattern that matches
     nothing is an error, unless the source is not ``required`` and has a schema.
     """
     check_format(format)
+    if keep_raw:
+        lines = read_files(
+            spark, base, pattern, "text", options=options, schema="value string", required=required
+        )
+        return parse_leniently(lines, schema, options)
     path, listing = _locate(spark, base, pattern)
     if path is None:
         if required:
@@ -77,6 +87,56 @@ def read_files(
     return reader().schema(declared).load(path)
 
 
+def read_delimited(
+    spark: SparkSession,
+    base: str,
+    pattern: str,
+    format: str,
+    columns: Sequence[str],
+    options: Mapping[str, Any],
+) -> DataFrame:
+    """The first fields of delimited files as text ``columns``; no rows if no file matches.
+
+    Where values may span lines, Spark's reader rewrites quoted CRLF as LF and takes a line of
+    spaces for a record. Records are then split at LF alone, which keeps values as they were
+    written, and the CR before it is cut from the last field here.
+    """
+
+    def read(names: Sequence[str], **more: str) -> DataFrame:
+        declared = {"options": {**options, **more}, "required": False}
+        schema = ", ".join(f"`{name}` string" for name in names)
+        return read_files(spark, base, pattern, format, schema=schema, **declared)
+
+    if str(options.get("multiLine")).lower() != "true":
+        return read(columns)
+    fields = [*columns, "_surplus"]
+    rows = read([*fields, "_record"], lineSep="\n", columnNameOfCorruptRecord="_record")
+
+    def without_line_end(place: int) -> Column:
+        value, later = column_named(fields[place]), map(column_named, fields[place + 1 :])
+        cut = F.left(value, F.length(value) - 1)
+        cut = F.when(~cut.isin("", options.get("nullValue", "")), cut)
+        return F.when(value.endswith("\r") & F.isnull(F.coalesce(*later)), cut).otherwise(value)
+
+    records = rows.where(F.isnull("_record") | F.col("_record").rlike(r"\S"))
+    return records.select(*(without_line_end(n).alias(name) for n, name in enumerate(columns)))
+
+
+def parse_leniently(
+    lines: DataFrame, schema: str, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Lines of JSON in the declared shape, with every value as text, beside each ``_raw`` line.
+
+    A value of another type than declared so survives for a later cast, and whatever the shape has
+    no place for survives in the raw line.
+    """
+    shape = _as_text(DataType.fromDDL(schema))
+    parsed = F.from_json("value", shape, dict(options or {}))
+    return lines.where(F.col("value").rlike(r"\S")).select(
+        F.inline(F.array(parsed)), F.col("value").alias(RAW_LINE)
+    )
+
+
 def path_under(base: str, pattern: str) -> str:
     """A pattern joined to its base folder, unless it is absolute or there is no base."""
     is_absolute = pattern.startswith("/") or "://" in pattern
@@ -107,10 +167,14 @@ def read_lines(spark: SparkSession, base: str, pattern: str) -> DataFrame:
 def list_files(spark: SparkSession, base: str, pattern: str) -> DataFrame:
     """The ``file_path`` of each matching file, including the empty ones that a scan skips.
 
-    The names come from the listing that Spark makes to plan any scan; no file is opened.
+    Tasks emit them from the listing that Spark makes to plan any scan. No file is opened, and the
+    names pass neither through Python nor through the query plan.
     """
-    uris = pa.array(_text_files(spark, base, pattern).inputFiles(), pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    jvm, files = spark._jvm, _text_files(spark, base, pattern)._jdf.inputFiles()
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files)
+    dealt = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(names)).rdd()
+    uris = spark._jsparkSession.createDataset(dealt, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(uris.toDF(), spark).toDF("uri")
     return listed.select(relative_path(spark, base, F.col("uri")).alias("file_path"))
 
 
@@ -138,16 +202,24 @@ def _locate(spark: SparkSession, base: str, pattern: str) -> tuple[str | None, d
     path = path_under(base, pattern)
     parent, _, name = path.rpartition("/")
     folder = Location(spark, parent or ".")
-    if folder.last_name(name) is None:
+    if not folder.holds(name):
         return None, {}
     picks_files = _WILDCARD.search(name) and not _WILDCARD.search(parent)
-    if picks_files and folder.last_name(f"{{{name},*=*}}/*") is None:
+    if picks_files and not folder.holds(f"{{{name},*=*}}/*"):
         return folder.uri, {"pathGlobFilter": name}
     return path, {}
 
 
-def _extend(declared: DataType, found: DataType) -> DataType:
-    """The declared type with the additional fields of the found one, at any depth."""
+def _as_text(declared: DataType) -> DataType:
+    if isinstance(declared, ArrayType):
+        return ArrayType(_as_text(declared.elementType))
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _as_text(field.dataType)) for field in declared])
+    return StringType()
+
+
+def _extend(declared: DataType, found: DataType | None) -> DataType:
+    """The declared type with the additional fields and wider types found, at any depth."""
     if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
         return ArrayType(_extend(declared.elementType, found.elementType))
     if isinstance(declared, StructType) and isinstance(found, StructType):
@@ -157,4 +229,6 @@ def _extend(declared: DataType, found: DataType) -> DataType:
             for column in declared
         ]
         return StructType(known + [column for column in found if column.name not in declared.names])
+    if found is not None and {declared.simpleString(), found.simpleString()} <= {*_NARROW_TO_WIDE}:
+        return max(declared, found, key=lambda kind: _NARROW_TO_WIDE.index(kind.simpleString()))
     return declared

@@ -4,6 +4,7 @@ They go through Hadoop's ``FileSystem``, so every scheme and credential that wor
 ``spark.read`` works here too.
 """
 
+from functools import cached_property, lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,14 +13,15 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder on any storage that the session can reach."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, parent: "Location | None" = None):
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = (
+            parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        )
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -28,14 +30,13 @@ class Location:
         """The absolute, unescaped path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """Sorted names of the entries below this folder that match a glob."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+    def names(self) -> list[str]:
+        """The sorted names of this folder's entries."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest matching name, fetched without passing the others to Python."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob."""
+        return bool(self._files.globStatus((self / pattern)._path))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -44,20 +45,33 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Add a small file to this folder, so that it appears whole or not at all."""
-        draft, target = self / f".{uuid4().hex}", self / name
-        stream = self._files.create(draft._path, False)
+    def create_text(self, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            self._files.delete(draft._path, False)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        if target.exists():
             raise FileExistsError(f"{target.uri} was written by someone else")
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
+    def merge_into(self, target: "Location") -> None:
+        """Move everything below this folder to the same place below another."""
+        if target.exists() and self._files.getFileStatus(self._path).isDirectory():
+            for name in self.names():
+                (self / name).merge_into(target / name)
+        else:
+            self.move_to(target)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path) or []
+    @cached_property
+    def _path(self):
+        return _path_class(self.spark._jvm)(self.uri)
 
 
 class OwnFolder(Location):
@@ -65,7 +79,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         self.name = f"{prefix}{uuid4().hex[:16]}"
-        super().__init__(parent.spark, f"{parent.uri}/{self.name}")
+        super().__init__(parent.spark, f"{parent.uri}/{self.name}", parent)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -74,3 +88,8 @@ class OwnFolder(Location):
         """Create the folder now and have it removed when the application ends."""
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+
+@lru_cache(maxsize=1)
+def _path_class(jvm):
+    return getattr(jvm, "org.apache.hadoop.fs.Path")

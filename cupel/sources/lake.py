@@ -1,49 +1,55 @@
-"""Lake tables: Parquet folders that are written aside, checked and then published.
+"""Lake tables: folders of ordinary files that are written aside, checked and then moved in.
 
-A table lives at ``<root>/<layer>/<job>/<name>``. Every write goes to a new ``_write=...`` folder
-there, and a small file under ``_versions`` names the folders that make up the table. Adding that
-file is the only step readers can see, so a failed or rejected write leaves the table as it was,
-and publishing moves no data. Each table has one writer at a time.
+A table lives at ``<root>/<layer>/<job>/<name>``, and that folder holds exactly its current rows, so
+any tool can read it. Writes go to ``<root>/_staging`` first, so a failed or rejected one leaves the
+table as it was. What a write replaces is removed if the same run wrote it. What earlier runs wrote
+is never removed: it is kept under ``<root>/_replaced`` for the storage's retention rules.
+
+Each table has one writer at a time. Publishing takes a few renames, during which the table cannot
+be read; if it is interrupted, the next write completes it.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.text import column_named
-from cupel.operators.changes import merge_newest
-from cupel.operators.ranking import keep_first
 from cupel.sources.folders import Location, OwnFolder
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.schemas import conform
+from cupel.sources.scratch import WITHOUT_MARKER, scratch_folder
 
-_WRITE_PREFIX = "_write="
+STORAGE_FORMATS = ("parquet", "orc")
 
-# An upserted table is rewritten once its pending changes pass this share of it.
-_PENDING_SHARE = 0.25
+KEY_BUCKET = "key_bucket"
+"""The folder level of tables that are merged into by key. It is no column of their rows."""
 
-# How many pending or small writes a table tolerates, and the rows below which a write is small.
-_LOOSE_WRITES = 30
-_SMALL_WRITE = 1_000_000
+_DESCRIPTION = "_table.json"
+_EVERYTHING = ""
 
 
 @dataclass(frozen=True)
-class _Version:
-    schema: dict
+class Layout:
+    """How a table is stored. ``notes`` are what its writers need to remember between runs."""
+
+    columns: dict
+    format: str
     partition_by: list[str]
-    writes: dict[str, int] = field(default_factory=dict)
-    keys: list[str] = field(default_factory=list)
-    prefer: list[str] = field(default_factory=list)
-    deleted: str | None = None
-    last_batch: int | None = None
-    number: int = 0
+    notes: dict = field(default_factory=dict)
 
-    def is_much_changed(self) -> bool:
-        stored, *pending = self.writes.values()
-        return sum(pending) > _PENDING_SHARE * stored
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def read(self, folder: Location, partitions: Iterable[str] | None = None) -> DataFrame:
+        parts = [folder] if partitions is None else [folder / name for name in partitions]
+        reader = folder.spark.read.format(self.format).schema(self.schema)
+        stored = reader.option("basePath", folder.uri).load([p.uri for p in parts if p.exists()])
+        return stored.select(*map(column_named, self.schema.names)) if self.partition_by else stored
 
 
 @dataclass(frozen=True)
@@ -51,13 +57,20 @@ class Staged:
     """A finished write that readers cannot see yet."""
 
     folder: OwnFolder
-    schema: StructType
-    partition_by: Sequence[str]
+    layout: Layout
     row_count: int
     observed: list
 
     def read(self) -> DataFrame:
-        return _read_writes(self.folder.spark, self.schema, [self.folder.uri])
+        return self.layout.read(self.folder)
+
+    def partitions(self) -> list[str]:
+        """The folders that hold rows, such as ``year=2025/month=3``."""
+        paths = [""]
+        for _ in self.layout.partition_by:
+            below = ((path, name) for path in paths for name in (self.folder / path).names())
+            paths = [f"{path}/{name}".lstrip("/") for path, name in below if "=" in name]
+        return paths
 
     def discard(self) -> None:
         self.folder.remove()
@@ -66,49 +79,83 @@ class Staged:
 class Table:
     """One table of a lake. Get it from :meth:`Lake.table`."""
 
-    def __init__(self, location: Location, history: int):
-        self.location = location
-        self._history = history
-        self._versions = location / "_versions"
-        self._own: dict[str, OwnFolder] = {}
-        self._replaced: list[list[OwnFolder]] = []
+    def __init__(self, lake: "Lake", layer: str, job: str, name: str):
+        self.lake, self.layer, self.job, self.name = lake, layer, job, name
+        self.location, self._staging, self._replaced = (
+            lake.root / f"{area}{layer}/{job}/{name}" for area in ("", "_staging/", "_replaced/")
+        )
+        self._clearing, self._filling = self._staging / "clearing", self._staging / "filling"
+        self._last_write: str | None = None
+        self._own: set[str] = set()
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self.layout() is not None
 
-    def read(self) -> DataFrame:
-        """The published rows. Later writes do not change the returned DataFrame."""
-        version = self._published()
-        rows, deleted = self._merged(version), version.deleted
-        return rows.where(~F.col(deleted)).drop(deleted) if deleted else rows
+    def layout(self) -> Layout | None:
+        if self._clearing.exists() or self._filling.exists():
+            raise BlockingIOError(f"{self.location.uri} is being published, or needs recover()")
+        described = _description(self.location)
+        return described and Layout(**described["layout"])
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The published rows, valid until the next write that replaces them.
 
-    def version(self) -> int:
-        """A number that grows with every change to the table."""
-        return self._published().number
+        With ``partitions``, such as ``day=2025-03-01``, no other folder is even listed.
+        """
+        layout = self.layout()
+        if layout is None:
+            raise FileNotFoundError(f"no table is published at {self.location.uri}")
+        rows = layout.read(self.location, partitions)
+        return rows.drop(KEY_BUCKET) if "keys" in layout.notes else rows
 
     def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), observe: Sequence[Column] = ()
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        observe: Sequence[Column] = (),
+        **notes,
     ) -> Staged:
         """Write rows aside, counting them and computing the ``observe`` aggregates on the way."""
-        folder = OwnFolder(self.location, _WRITE_PREFIX)
+        folder, seen = OwnFolder(self._staging, "write-"), Observation()
+        layout = Layout(rows.schema.jsonValue(), self.lake.format, list(partition_by), notes)
         measures = [m.alias(f"m{i}") for i, m in enumerate([F.count("*"), *observe])]
-        seen = Observation()
         try:
-            rows.observe(seen, *measures).write.partitionBy(*partition_by).parquet(folder.uri)
+            writer = rows.observe(seen, *measures).write.options(**WITHOUT_MARKER)
+            writer.partitionBy(*partition_by).save(folder.uri, layout.format)
         except Exception:
             folder.remove()
             raise
         values = seen.get
         row_count, *observed = (values[f"m{i}"] for i in range(len(measures)))
-        return Staged(folder, rows.schema, partition_by, row_count, observed)
-
-    def publish(self, staged: Staged) -> None:
-        """Make a staged write the whole table."""
-        current = self._current()
-        self._commit(_layout_of(staged, number=current.number if current else 0), staged)
+        return Staged(folder, layout, row_count, observed)
+
+    def publish(self, staged: Staged, replacing: Sequence[str] | None = None) -> None:
+        """Make a staged write the whole table, or add it in place of some partitions only."""
+        current = self.recover()
+        if replacing is None or current is None:
+            self._commit(staged, [_EVERYTHING])
+            return
+        offered = staged.layout
+        if (current.format, current.partition_by) != (offered.format, offered.partition_by):
+            staged.discard()
+            raise ValueError(
+                f"{self.location.uri} is {current.format} split by {current.partition_by}, "
+                "and can be stored otherwise only as a whole"
+            )
+        layout = replace(current, notes=current.notes | offered.notes)
+        self._commit(replace(staged, layout=layout), [*replacing, _DESCRIPTION])
+
+    def overwrite(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), allow_schema_change: bool = True
+    ) -> int:
+        """Replace the table in full and return the number of rows stored.
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Replace the table in full and return the number of rows stored."""
+        Unless its schema may change, added or retyped columns raise ``SchemaMismatch`` and omitted
+        ones stay, holding null.
+        """
+        current = self.recover()
+        if current and not allow_schema_change:
+            rows = conform(rows, current.schema)
         staged = self.stage(rows, partition_by)
         self.publish(staged)
         return staged.row_count
@@ -116,135 +163,85 @@ class Table:
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None
     ) -> int:
-        """Add rows and return their number. A ``batch`` number seen before adds nothing.
-
-        Small appends are gathered into one folder from time to time, so that a table fed by a
-        stream stays quick to list.
-        """
-        current = self._current()
-        if current is not None:
-            if current.keys:
-                raise ValueError(f"{self.location.uri} is kept by {current.keys}; use upsert")
-            if None not in (batch, current.last_batch) and batch <= current.last_batch:
+        """Add rows and return their number. A ``batch`` number seen before adds nothing."""
+        if current := self.recover():
+            if "keys" in current.notes:
+                raise ValueError(f"{self.location.uri} is kept by key; use upsert")
+            if batch is not None and batch <= current.notes.get("last_batch", -1):
                 return 0
-            rows, partition_by = _conform(rows, current), current.partition_by
-        staged = self.stage(rows, partition_by)
-        grown = self._add(current, staged, **({} if batch is None else {"last_batch": batch}))
-        small = [name for name, size in grown.writes.items() if size < _SMALL_WRITE]
-        if len(small) > _LOOSE_WRITES:
-            large = {name: size for name, size in grown.writes.items() if name not in small}
-            gathered = self.stage(self._read(grown, small), grown.partition_by)
-            self._commit(replace(grown, writes=large), gathered)
-        return staged.row_count
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        prefer: Sequence[str],
-        deleted: str | None = None,
-    ) -> None:
-        """Merge rows in, keeping per key the first of stored and new rows in the ``prefer`` order.
-
-        The outcome does not depend on batching, arrival order or replays. A row whose boolean
-        column ``deleted`` is true removes its key; it is remembered out of sight, so that an older
-        row arriving late cannot bring the key back.
-
-        Only the batch is written and :meth:`read` applies it. The table is rewritten once pending
-        changes have grown to a quarter of it, so merging costs in proportion to the batches.
-        """
-        keys, prefer, current = list(keys), list(prefer), self._current()
-        if current is not None:
-            if (current.keys, current.prefer, current.deleted) != (keys, prefer, deleted):
-                raise ValueError(f"{self.location.uri} is not kept by {keys} in order {prefer}")
-            rows = _conform(rows, current)
-        staged = self.stage(keep_first(rows, keys, prefer))
-        merged = self._add(current, staged, keys=keys, prefer=prefer, deleted=deleted)
-        if merged.is_much_changed() or len(merged.writes) > _LOOSE_WRITES:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table's many appends or pending changes as one folder."""
-        current = self._published()
-        staged = self.stage(self._merged(current), current.partition_by)
-        self._commit(replace(current, writes={}), staged)
-
-    def folders(self) -> list[str]:
-        """The folders of the published table, for tools that read Parquet directly."""
-        return [f"{self.location.uri}/{name}" for name in self._published().writes]
-
-    def unused_folders(self) -> list[str]:
-        """Folders outside the published table, for the storage's retention rules to clear."""
-        used = self._published().writes
-        names = self.location.names(f"{_WRITE_PREFIX}*")
-        return [f"{self.location.uri}/{name}" for name in names if name not in used]
-
-    def _current(self) -> _Version | None:
-        name = self._versions.last_name("[0-9]*.json")
-        return _Version(**json.loads((self._versions / name).read_text())) if name else None
-
-    def _published(self) -> _Version:
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no table is published at {self.location.uri}")
-        return version
-
-    def _merged(self, version: _Version) -> DataFrame:
-        first, *later = version.writes
-        if not (version.keys and later):
-            return self._read(version, version.writes)
-        if version.is_much_changed():
-            return keep_first(self._read(version, version.writes), version.keys, version.prefer)
-        stored, changes = self._read(version, [first]), self._read(version, later)
-        return merge_newest(stored, changes, version.keys, version.prefer)
-
-    def _read(self, version: _Version, names: Sequence[str]) -> DataFrame:
-        folders = [f"{self.location.uri}/{name}" for name in names]
-        return _read_writes(self.location.spark, StructType.fromJson(version.schema), folders)
-
-    def _add(self, current: _Version | None, staged: Staged, **settings) -> _Version:
-        if current is not None and staged.row_count == 0:
+            rows, partition_by = conform(rows, current.schema), current.partition_by
+        staged = self.stage(rows, partition_by, **({} if batch is None else {"last_batch": batch}))
+        if current and not staged.row_count:
             staged.discard()
-            return current
-        return self._commit(replace(current or _layout_of(staged), **settings), staged)
-
-    def _commit(self, kept: _Version, staged: Staged) -> _Version:
-        """Publish the next version, made of the kept writes and a staged one."""
-        writes = {**kept.writes, staged.folder.name: staged.row_count}
-        version = replace(kept, writes=writes, number=kept.number + 1)
-        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        else:
+            self.publish(staged, replacing=[])
+        return staged.row_count
 
-        self._own[staged.folder.name] = staged.folder
-        if replaced := self._own.keys() - writes.keys():
-            self._replaced.append([self._own.pop(name) for name in replaced])
-        while len(self._replaced) > self._history:
-            for folder in self._replaced.pop(0):
-                folder.remove()
-        return version
+    def recover(self) -> Layout | None:
+        """Complete a publication that was interrupted, if any, and give the table's layout."""
+        for pending in (self._clearing, self._filling):
+            if pending.exists():
+                described = _description(pending) or _description(self.location)
+                self._move_in(described["write"], described["replaces"])
+        return self.layout()
+
+    def _commit(self, staged: Staged, replaces: list[str]) -> None:
+        if (_description(self.location) or {}).get("write") != self._last_write:
+            self._own = set()
+        foreign = () if _EVERYTHING in self._own else set(replaces) - self._own
+        replaces_only_own = not any((self.location / entry).exists() for entry in foreign)
+
+        aside = OwnFolder(self._replaced, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-")
+        described = {"layout": asdict(staged.layout), "write": aside.name, "replaces": replaces}
+        (staged.folder / _DESCRIPTION).create_text(json.dumps(described))
+        staged.folder.move_to(self._clearing)
+        self._move_in(aside.name, replaces)
+
+        self._last_write = aside.name
+        self._own.update(replaces)
+        if replaces_only_own:
+            aside.remove()
+
+    def _move_in(self, write: str, replaces: Sequence[str]) -> None:
+        """Each step can be repeated, and the pending folder's name tells which one is due."""
+        aside = self._replaced / write
+        if self._clearing.exists():
+            for entry in replaces:
+                if (old := self.location / entry).exists():
+                    old.move_to(aside / entry)
+            self._clearing.move_to(self._filling)
+        self._filling.merge_into(self.location)
+        if self._filling.exists():
+            self._filling.move_to(aside / "_emptied")
 
 
 class Lake:
     """The tables under one root folder.
 
-    ``history`` is how many replaced versions of a table stay readable for queries that are still
-    running. It applies to what this object wrote; folders of earlier runs are never removed.
+    ``format`` applies to what is written. ``key_buckets`` is the number of folders of a new table
+    that is merged into by key; choose it so that rewriting one folder is cheap.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history: int = 3):
+    def __init__(
+        self, spark: SparkSession, root: str, format: str = "parquet", key_buckets: int = 8
+    ):
+        if format not in STORAGE_FORMATS:
+            raise ValueError(f"unknown storage format {format!r}; choose from {STORAGE_FORMATS}")
         self.spark = spark
         self.root = Location(spark, root)
-        self._history = history
+        self.format = format
+        self.key_buckets = key_buckets
         self._tables: dict[tuple[str, str, str], Table] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession, history: int = 3) -> "Lake":
+    def temporary(cls, spark: SparkSession, format: str = "parquet") -> "Lake":
         """An empty lake in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lake").uri, history)
+        return cls(spark, scratch_folder(spark, "lake").uri, format)
 
     def table(self, layer: str, job: str, name: str) -> Table:
         key = (layer, job, name)
         if key not in self._tables:
-            self._tables[key] = Table(self.root / "/".join(key), self._history)
+            self._tables[key] = Table(self, *key)
         return self._tables[key]
 
     def read(self, layer: str, job: str, name: str) -> DataFrame:
@@ -257,20 +254,6 @@ class Lake:
         return table.read()
 
 
-def _layout_of(staged: Staged, number: int = 0) -> _Version:
-    """An empty table with the columns and partitioning of a staged write."""
-    return _Version(staged.schema.jsonValue(), list(staged.partition_by), number=number)
-
-
-def _read_writes(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    table_folder = folders[0].rpartition("/")[0]
-    stored = spark.read.schema(schema).option("basePath", table_folder).parquet(*folders)
-    return stored.select(*map(column_named, schema.names))
-
-
-def _conform(rows: DataFrame, version: _Version) -> DataFrame:
-    """Put new rows in the table's column order, refusing other names or types."""
-    stored = StructType.fromJson(version.schema)
-    if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
-        raise ValueError(f"rows of {rows.schema.simpleString()} do not fit {stored.simpleString()}")
-    return rows.select(*map(column_named, stored.names))
+def _description(folder: Location) -> dict | None:
+    file = folder / _DESCRIPTION
+    return json.loads(file.read_text()) if file.exists() else None

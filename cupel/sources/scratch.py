@@ -4,14 +4,19 @@ They survive the loss of any executor and are removed when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.sources.folders import Location, OwnFolder
 
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+"""Writer options for folders that nobody reads before the write has returned."""
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, not yet existing folder under ``spark.checkpoint.dir``."""
@@ -33,10 +38,11 @@ def _workspace(spark: SparkSession, shared: str) -> OwnFolder:
 
 @dataclass(frozen=True)
 class Saved:
-    """An intermediate table: its rows and their number."""
+    """An intermediate table: its rows, their number and where they lie."""
 
     rows: DataFrame
     count: int
+    folder: OwnFolder
 
 
 def save(rows: DataFrame) -> Saved:
@@ -48,10 +54,30 @@ def save(rows: DataFrame) -> Saved:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.uri)
-    return Saved(spark.read.schema(rows.schema).parquet(folder.uri), written.get["rows"])
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.options(**WITHOUT_MARKER).parquet(folder.uri)
+    return Saved(spark.read.schema(rows.schema).parquet(folder.uri), written.get["rows"], folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once for several readers."""
     return save(rows).rows
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the space is freed on leaving, as endless streams need."""
+    saved = save(rows)
+    try:
+        yield saved.rows
+    finally:
+        saved.folder.remove()
+
+
+def split(rows: DataFrame, part: Column) -> list[DataFrame]:
+    """One table for each value of ``part``, in the order of the values as text, from one pass."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "parts")
+    writer = rows.withColumn("_part", part).write.options(**WITHOUT_MARKER)
+    writer.partitionBy("_part").parquet(folder.uri)
+    return [spark.read.schema(rows.schema).parquet((folder / name).uri) for name in folder.names()]

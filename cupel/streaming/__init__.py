@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep lake tables current.
 
-Each function starts a query and returns it. Progress is saved beside the target table, and every
-batch can be replayed without effect, so a stopped query resumes with no loss and no repeats.
+Each function starts a query and returns it. Progress is saved under the lake's ``_progress``, and
+every batch can be replayed without effect, so a stopped query resumes without loss or repeats.
 """

@@ -1,24 +1,29 @@
 """Catalogue pages refined as they arrive."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.catalog.collection import merge_records
 from cupel.catalog.job import page_files
-from cupel.catalog.works import KINDS, Pages, records_of
+from cupel.catalog.works import KINDS, Pages, records_of, typed
 from cupel.sources.datasets import SCHEMAS
 from cupel.sources.lake import Table
 from cupel.streaming.plumbing import read_stream, start
 
 
-def page_streams(spark: SparkSession, base: str) -> Pages:
-    """Each kind's page files under ``base`` as a stream."""
+def page_streams(spark: SparkSession, base: str, options: Mapping[str, Any] | None = None) -> Pages:
+    """Each kind's page files under ``base`` as a stream; reader ``options`` size its batches."""
+    paths = {kind: f"{base}/{page_files(kind)}" for kind in KINDS}
     return {
-        kind: read_stream(spark, f"{base}/{page_files(kind)}", "json", SCHEMAS[f"{kind}_pages"])
-        for kind in KINDS
+        kind: read_stream(spark, path, "json", SCHEMAS[f"{kind}_pages"], options, keep_raw=True)
+        for kind, path in paths.items()
     }
 
 
 def keep_newest_works(pages: Pages, silver: Table, interval: str | None = None) -> StreamingQuery:
     """Keep the newest acceptable copy of each work, however late an older page arrives."""
-    return start(records_of(pages), silver, lambda batch, _: merge_records(silver, batch), interval)
+    records = typed(records_of(pages))
+    return start(records, silver, lambda batch, _: merge_records(silver, batch), interval)

@@ -1,16 +1,22 @@
 """Selective extraction into Bronze from a source too large to load in one pass."""
 
+from collections.abc import Collection, Mapping
 from functools import partial
+from time import monotonic
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.operators.joins import skew_join
 from cupel.plans.declaration import Job
-from cupel.plans.runner import bronze_rows
-from cupel.sources.extract import SOURCE_FILE, extract, stamp_lineage
+from cupel.plans.run import Run
+from cupel.plans.runner import bronze_rows, run_job
+from cupel.sources.extract import SOURCE_FILE, stamp_lineage
 from cupel.sources.files import path_under, relative_path
 from cupel.sources.lake import Lake, Table
+from cupel.sources.scratch import materialize
 from cupel.streaming.plumbing import read_stream, start
 
 
@@ -18,33 +24,72 @@ def extract_by_key(
     files: DataFrame, keys: DataFrame, bronze: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Append the streamed rows whose key occurs in the one-column table ``keys``, with lineage."""
+    wanted = materialize(keys.distinct())
 
     def store(batch: DataFrame, number: int) -> None:
-        bronze.append(stamp_lineage(extract(batch, keys=keys), F.col(SOURCE_FILE)), batch=number)
+        kept = skew_join(batch, wanted, wanted.columns, "left_semi").select(batch["*"])
+        bronze.append(stamp_lineage(kept, F.col(SOURCE_FILE)), batch=number)
 
     traced = files.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     return start(traced, bronze, store, interval)
 
 
 def follow_source(
-    job: Job, name: str, lake: Lake, source_base: str | None = None, interval: str | None = None
+    job: Job,
+    name: str,
+    lake: Lake,
+    source_base: str | None = None,
+    interval: str | None = None,
+    *,
+    options: Mapping[str, Any] | None = None,
+    run_id: str | None = None,
 ) -> StreamingQuery:
     """Load a declared source's Bronze table file by file, in place of the job's Bronze layer.
 
     The source needs a ``schema``, and its ``file`` must be a folder or a glob. A key filter sees
-    the other table as it stands at each batch. Silver and Gold are then refreshed as usual.
+    the other table as it stands at each batch. Further reader ``options`` size the batches, and
+    each batch is recorded in the job's load log. Silver and Gold are then refreshed as usual.
     """
     source = {source.name: source for source in job.sources}[name]
     if source.schema is None:
         raise ValueError(f"source {name!r} needs a schema to be read as a stream")
     spark, base = lake.spark, source_base or job.source_base
     path, bronze = path_under(base, source.file), lake.table("bronze", job.name, name)
-    files = read_stream(spark, path, source.format, source.schema, source.options)
+    options = {**source.options, **(options or {})}
+    files = read_stream(spark, path, source.format, source.schema, options, source.keep_raw)
     if source.trace_files:
         files = files.withColumn(SOURCE_FILE, relative_path(spark, base))
 
     def store(batch: DataFrame, number: int) -> None:
+        started = monotonic()
         rows = bronze_rows(source, batch, partial(lake.read, "bronze", job.name))
-        bronze.append(rows, batch=number)
+        added = bronze.append(rows, source.slice_by, number)
+        with Run(lake, job.name, run_id) as run:
+            run.record_load("bronze", name, added, monotonic() - started, note=f"batch {number}")
 
     return start(files, bronze, store, interval)
+
+
+def follow_job(
+    job: Job,
+    followed: Collection[str],
+    lake: Lake,
+    *,
+    source_base: str | None = None,
+    options: Mapping[str, Any] | None = None,
+    run_id: str | None = None,
+) -> Run:
+    """Run a job whose ``followed`` sources add only the files that arrived since the last run.
+
+    Sources are loaded in their declared order, the others in full, and then Silver and Gold are
+    refreshed. All of it is recorded under the id of the returned run.
+    """
+    if unknown := set(followed) - {source.name for source in job.sources}:
+        raise ValueError(f"job {job.name!r} has no sources named {sorted(unknown)}")
+    shared = {"source_base": source_base, "run_id": Run(lake, job.name, run_id).run_id}
+    for source in job.sources:
+        if source.name in followed:
+            follow_source(job, source.name, lake, options=options, **shared).awaitTermination()
+        else:
+            run_job(job, lake, layers=["bronze"], tables=[source.name], **shared)
+    return run_job(job, lake, layers=["silver", "gold"], **shared)

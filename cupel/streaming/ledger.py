@@ -1,37 +1,25 @@
 """Exactly-once landing of a feed that may deliver a row again at any later time.
 
 Streaming deduplication would have to hold every id in its state for ever. A repeat is equal to the
-original in all columns, so it falls on the same day; the stored table serves as the memory instead,
-and only the days that a batch mentions are looked up.
+original in all columns, so it falls on the same day. The stored table, with one folder per day,
+serves as the memory instead, and only the days that a batch mentions are looked up.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel.sources.lake import Table
 
 
-def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The calendar days on which a non-null time column falls."""
-    return [day for (day,) in rows.select(F.to_date(time)).distinct().collect()]
+def day_folders(rows: DataFrame) -> list[str]:
+    """The folders of the days in the non-null column ``day``, of which a year has 366 at most."""
+    return [f"day={day}" for (day,) in rows.selectExpr("string(day)").distinct().collect()]
 
 
-def read_days(table: Table, days: Sequence[date]) -> DataFrame:
-    """A ledger's rows of some days, skipping other months by folder and other days by file."""
-    months = {day.replace(day=1) for day in days}
-    return table.read().where(F.col("month").isin(*months) & F.col("day").isin(*days))
-
-
-def append_once(table: Table, rows: DataFrame, key: str, time: str, days: Sequence[date]) -> None:
-    """Append the rows whose ``key`` is new, with the ``day`` and ``month`` of their ``time``.
-
-    ``days`` must cover all the rows.
-    """
-    new = rows.dropDuplicates([key])
-    if table.exists():
-        new = new.join(read_days(table, days).select(key), key, "left_anti")
-    dated = new.withColumns({"day": F.to_date(time), "month": F.trunc(F.to_date(time), "month")})
-    table.append(dated, partition_by=["month"])
+def append_once(table: Table, rows: DataFrame, keys: Sequence[str], days: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` are new on their ``day``; ``days`` must cover all the rows."""
+    new = rows.dropDuplicates(list(keys))
+    if table.recover():
+        new = new.join(table.read(days).select(*keys), list(keys), "left_anti")
+    table.append(new.hint("rebalance", "day"), partition_by=["day"])

@@ -8,9 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.sources.files import configure
+from cupel.sources.files import configure, parse_leniently
 from cupel.sources.lake import Table
 
+BATCH_BYTES = 16 << 30
+"""How much of a backlog a batch takes, unless the reader options say otherwise."""
+
 
 def read_stream(
     spark: SparkSession,
@@ -18,8 +21,18 @@ def read_stream(
     format: str,
     schema: str,
     options: Mapping[str, Any] | None = None,
+    keep_raw: bool = False,
 ) -> DataFrame:
-    """The files arriving at a folder or glob. The option ``maxBytesPerTrigger`` sizes batches."""
+    """The files arriving at a folder or glob, read as ``read_files`` would.
+
+    The options ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` size the batches.
+    """
+    options = dict(options or {})
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options["maxBytesPerTrigger"] = BATCH_BYTES
+    if keep_raw:
+        lines = configure(spark.readStream, "text", options).load(path)
+        return parse_leniently(lines, schema, options)
     return configure(spark.readStream, format, options).schema(schema).load(path)
 
 
@@ -47,9 +60,10 @@ def start(
 ) -> StreamingQuery:
     """Pass each batch to ``store``: every ``interval``, or until what has arrived is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    progress = target.lake.root / f"_progress/{target.layer}/{target.job}/{target.name}"
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{target.location.uri}/_progress")
+        .option("checkpointLocation", progress.uri)
         .foreachBatch(store)
         .trigger(**trigger)
         .start()

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.numbers import to_real
-from cupel.operators.joins import skew_join
-from cupel.operators.summaries import union_all
+from cupel.operators.joins import keep_matching, skew_join
 from cupel.ratings.feed import is_valid_change, merge_changes
 from cupel.sources.lake import Table
-from cupel.streaming.ledger import append_once, days_of, read_days
+from cupel.sources.merges import upsert
+from cupel.sources.scratch import temporarily
+from cupel.streaming.ledger import append_once, day_folders
 from cupel.streaming.plumbing import start
 from cupel.titles.job import RATINGS
 
@@ -30,12 +31,13 @@ def land_changes(
     """Store each change once, in ``accepted`` if valid, else in ``quarantine``; mark late ones."""
 
     def store(batch: DataFrame, _: int) -> None:
-        days = days_of(batch, "published_at")
+        days = day_folders(batch)
         for table, belongs in ((accepted, is_valid_change()), (quarantine, ~is_valid_change())):
-            append_once(table, batch.where(belongs), "change_id", "published_at", days)
+            append_once(table, batch.where(belongs), ["change_id"], days)
 
     is_late = F.expr(f"published_at - changed_at > INTERVAL {LATE_AFTER}")
-    return start(feed.withColumn("is_late", is_late), accepted, store, interval)
+    marked = feed.withColumns({"is_late": is_late, "day": F.to_date("published_at")})
+    return start(marked, accepted, store, interval)
 
 
 def check_daily(feed: DataFrame, verdicts: Table, interval: str | None = None) -> StreamingQuery:
@@ -61,7 +63,7 @@ def check_daily(feed: DataFrame, verdicts: Table, interval: str | None = None) -
     )
 
     def store(batch: DataFrame, _: int) -> None:
-        verdicts.upsert(batch, ["day"], ["row_count DESC"])
+        upsert(verdicts, batch, ["day"], ["row_count DESC"])
 
     return start(days.withColumn("passed", passed), verdicts, store, interval, "update")
 
@@ -75,38 +77,26 @@ def count_series_activity(
 ) -> StreamingQuery:
     """Keep the upserts, deletes and distinct episodes touched per series and day of occurrence.
 
-    Changes land once in ``ledger``, and the days that a batch mentions are recounted from there
-    for the series that it touches. ``episodes`` holds distinct ``series_id``, ``episode_id`` pairs.
+    Changes land once per series in ``ledger``. Only the series and days that a batch mentions are
+    recounted from there. ``episodes`` holds distinct ``series_id``, ``episode_id`` pairs.
     """
-    day = F.to_date("changed_at").alias("day")
 
     def store(batch: DataFrame, _: int) -> None:
-        days = days_of(batch, "changed_at")
-        append_once(ledger, batch, "change_id", "changed_at", days)
-        # The batch's own rows come without an operation: they count nothing and mark what is new.
-        per_episode = (
-            union_all([read_days(ledger, days), batch.select("episode_id", day)])
-            .groupBy("episode_id", "day")
-            .agg(
-                F.count_if(F.col("op") == "upsert").alias("upserts"),
-                F.count_if(F.col("op") == "delete").alias("deletes"),
-                F.bool_or(F.isnull("op")).alias("in_batch"),
+        with temporarily(skew_join(batch, episodes, "episode_id")) as placed:
+            days = day_folders(placed)
+            append_once(ledger, placed, ["change_id", "series_id"], days)
+            counts = (
+                keep_matching(ledger.read(days), placed.select("series_id", "day"))
+                .groupBy("series_id", "day")
+                .agg(
+                    F.count_if(F.col("op") == "upsert").alias("upserts"),
+                    F.count_if(F.col("op") == "delete").alias("deletes"),
+                    F.count_distinct("episode_id").alias("episodes_touched"),
+                )
             )
-        )
-        counts = (
-            skew_join(per_episode, episodes, "episode_id")
-            .groupBy("series_id", "day")
-            .agg(
-                F.sum("upserts").alias("upserts"),
-                F.sum("deletes").alias("deletes"),
-                F.count("*").alias("episodes_touched"),
-                F.bool_or("in_batch").alias("in_batch"),
-            )
-            .where("in_batch")
-            .drop("in_batch")
-        )
-        activity.upsert(counts, ["series_id", "day"], ["upserts + deletes DESC"])
+            upsert(activity, counts, ["series_id", "day"], bucket_by=["day"])
 
-    changes = feed.where(is_valid_change())
-    changes = changes.selectExpr("change_id", "tconst AS episode_id", "op", "changed_at")
+    changes = feed.where(is_valid_change()).selectExpr(
+        "change_id", "tconst AS episode_id", "op", "to_date(changed_at) AS day"
+    )
     return start(changes, activity, store, interval)

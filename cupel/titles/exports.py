@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.text import MISSING
-from cupel.sources.files import read_files, relative_path
+from cupel.sources.files import read_delimited, relative_path
 
-COLUMNS = "tconst string, primary_title string, start_year string, average_rating string"
+COLUMNS = ("tconst", "primary_title", "start_year", "average_rating")
 
 # Per dialect: its files, its format and the reader options that override the format's presets.
 DIALECTS = {
@@ -25,5 +25,5 @@ def read_exports(spark: SparkSession, base: str, dialect: str) -> DataFrame:
     Short lines are filled with nulls and surplus fields are dropped.
     """
     pattern, format, options = DIALECTS[dialect]
-    rows = read_files(spark, base, pattern, format, options=options, schema=COLUMNS, required=False)
+    rows = read_delimited(spark, base, pattern, format, COLUMNS, options)
     return rows.select(relative_path(spark, base).alias("file_path"), "*")

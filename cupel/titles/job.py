@@ -90,6 +90,26 @@ def credits_job() -> Job:
     return load_job(files(__package__) / "credits.toml")
 
 
+def filmography_job() -> Job:
+    """The job declared in ``filmography.toml``: episodes and series per person and role."""
+    return load_job(files(__package__) / "filmography.toml")
+
+
+def releases_job() -> Job:
+    """The distinct titles, counted by type and start year."""
+    columns = ["tconst", "title_type", "start_year"]
+    steps = Refinement(
+        select=columns, casts={"start_year": "int"}, where="tconst IS NOT NULL", dedup=columns
+    )
+    counts = "SELECT title_type, start_year, count(*) AS titles FROM basics GROUP BY 1, 2"
+    return Job(
+        name="releases",
+        description="Titles by type and start year",
+        sources=[dump("basics", silver=steps)],
+        marts=[Mart("titles_by_year", counts)],
+    )
+
+
 def dump(name: str, **declared) -> Source:
     """A title dump, under the file name and in the format in which it is delivered."""
     return Source(name, f"title.{name}.tsv.gz", "tsv_gz", **declared)

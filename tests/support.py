@@ -4,16 +4,19 @@ import gzip
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from cupel.sources.folders import Location
+
 
 def data_folder(name: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / name
@@ -35,6 +38,10 @@ def write_files(base: Path, files: dict[str, str]) -> str:
     return str(base)
 
 
+def data_files(folder: Location) -> set[Path]:
+    return set(Path(folder.uri).rglob("part-*"))
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in a canonical order."""
     return in_order(tuple(row) for row in rows.collect())
@@ -57,7 +64,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for path in folder.glob("*.parquet"):
             if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
@@ -68,9 +75,8 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
 def assert_matches_sql(
     spark: SparkSession, query: Callable, sql: str, folders: Sequence[Path]
 ) -> None:
-    """Compare a query with SQL in the columns that the SQL states, on several folders at once."""
-
-    def compare(folder: Path) -> None:
+    """Compare a query with SQL, in the columns that the SQL states, on each folder."""
+    for folder in folders:
         try:
             expected = run_sql(folder, sql)
             assert_same_rows(query(spark, str(folder)).select(*expected.column_names), expected)
@@ -78,8 +84,23 @@ def assert_matches_sql(
             error.add_note(f"on the tables in {folder}")
             raise
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, folders))
+
+@contextmanager
+def started_early(request: pytest.FixtureRequest, case: Callable) -> Iterator[dict[str, Future]]:
+    """Run ``case(name)`` for each selected test that uses a module's fixture, several at a time.
+
+    Small Spark jobs mostly wait for each other's stages, so one at a time would leave cores idle.
+    """
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(case, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from cupel import run_job
 from cupel.catalog import landing
+from cupel.catalog.job import catalog_job
 from cupel.sources.files import read_files, trace_lines
 from cupel.titles.exports import read_exports
 from tests.support import assert_rows, tuples, write_files
@@ -44,6 +46,37 @@ def test_declared_options_win_over_the_presets(spark, tmp_path):
     assert_rows(piped, [('"1', "2")])
 
 
+def test_quoted_line_ends_stay_as_written_and_blank_records_go(spark, tmp_path):
+    records = ['a;"x\r\ny\nz";1;"2"', "  ", "", "b;;\\N", "c;1;2;3;4", " ;", 'd;"e\r";1;']
+    base = write_files(tmp_path, {"titles/one.txt": "\r\n".join([";".join(HEADER), *records, ""])})
+    assert_rows(
+        read_exports(spark, base, "semicolons").drop("file_path"),
+        [
+            ("a", "x\r\ny\nz", "1", "2"),
+            ("b", None, None, None),
+            ("c", "1", "2", "3"),
+            (" ", None, None, None),
+            ("d", "e\r", "1", None),
+        ],
+    )
+
+
+def test_drifted_values_survive_in_bronze_and_are_typed_in_silver(spark, tmp_path, lake):
+    page = (
+        '{"novel": 1, "data": [{"id": "3", "episodes": "12", "start_date": {"year": "2001"},'
+        ' "average_score": 71.0, "favourites": 3000000000, "title": "flat"}]}'
+    )
+    base = write_files(tmp_path / "landing", {"anime/year_1.json": page})
+    run_job(catalog_job(kinds=["anime"], marts=[], strict=False), lake, source_base=base)
+    figures = ["id", "episodes", "average_score", "favourites"]
+    bronze = lake.read("bronze", "catalog", "anime").selectExpr("inline(data)", "_raw")
+    assert_rows(bronze.select(*figures, "_raw"), [("3", "12", "71.0", "3000000000", page)])
+    silver = lake.read("silver", "catalog", "anime")
+    assert_rows(silver.select(*figures, "start_year"), [(3, 12, 71, None, 2001)])
+    conflicts = landing.schema_drift(spark, base).where("verdict = 'type_conflict'")
+    assert_rows(conflicts.select("field_path"), zip([*figures, "start_date.year"]))
+
+
 def test_json_files_of_different_shapes_are_united(spark, tmp_path):
     files = {"p1.json": '{"a": {"x": 1}}', "p2.json": '{"a": {"y": "z"}}', "side.json": '{"b": 1}'}
     base = write_files(tmp_path, files)
@@ -51,7 +84,7 @@ def test_json_files_of_different_shapes_are_united(spark, tmp_path):
     extended = read_files(
         spark, base, "p*.json", "json", schema="a struct<x: int>, c date", keep_new_fields=True
     )
-    assert extended.dtypes == [("a", "struct<x:int,y:string>"), ("c", "date")]
+    assert extended.dtypes == [("a", "struct<x:bigint,y:string>"), ("c", "date")]
 
 
 def test_unknown_formats_and_missing_files_are_refused(spark, tmp_path):
@@ -102,9 +135,10 @@ def test_every_file_is_accounted_for_and_bad_lines_are_kept_unchanged(spark, tmp
 
 def test_fields_are_found_at_any_depth_with_their_common_type(spark, tmp_path):
     files = {
-        "anime/year_1.json": '{"data": [{"n": 1, "x": 1, "s": 1, "l": [], "o": {}}, 7, null]}',
-        "anime/year_2.json": '{"data": [{"x": 1.0, "s": "1", "n": null, "o": true},'
-        ' {"a": {"b": {"c": {"d": {"e": 99999999999999999999}}}}}]}',
+        "anime/year_1.json": '{"data": [{"n": 1, "x": 1, "s": 1, "l": [], "o": {}},'
+        ' 7, null, "{}"]}',
+        "anime/year_2.json": '{"data": [{"x": "repeated", "x": 1.0, "s": "1", "n": null,'
+        ' "o": true}, {"a": {"b": {"c": {"d": {"e": 99999999999999999999}}}}}]}',
     }
     assert_rows(
         landing.record_fields(spark, write_files(tmp_path, files)).drop("kind"),
@@ -127,6 +161,6 @@ def test_drift_names_the_fields_that_the_declared_schema_would_lose(spark, tmp_p
     assert [row[1:] for row in drift if row[-1] != "never_seen"] == [
         ("format", "string", "bigint", 1, "ok"),
         ("id", "bigint", "bigint", 1, "ok"),
-        ("popularity", "bigint", "string", 1, "type_conflict"),
+        ("popularity", "int", "string", 1, "type_conflict"),
         ("start_date.day", None, "bigint", 1, "undeclared"),
     ]

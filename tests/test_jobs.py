@@ -11,7 +11,11 @@ import yaml
 
 from cupel import (
     GateFailure,
+    Job,
     Mart,
+    Refinement,
+    SchemaMismatch,
+    Source,
     check_job,
     check_log,
     job_from_mapping,
@@ -22,7 +26,8 @@ from cupel import (
 from cupel.__main__ import main
 from cupel.plans.runner import sql_over
 from cupel.quality import history
-from tests.support import assert_rows, final_plan, tuples, write_files
+from cupel.quality.checks import in_range, not_null, unique
+from tests.support import assert_rows, data_files, final_plan, frame, tuples, write_files
 
 SHOP = """
 tables:
@@ -98,7 +103,8 @@ def test_a_failed_gate_keeps_the_last_good_tables_and_is_recorded(job, lake, del
         run_job(job, lake, source_base=delivery(-1, 7), run_id="bad")
     assert_rows(lake.read("silver", "shop", "sales").select("amount"), [(1,)])
     assert_rows(lake.read("gold", "shop", "totals"), [("north", 1)])
-    assert lake.table("silver", "shop", "sales").unused_folders() == []
+    assert not data_files(lake.root / "_staging")
+    bronze = data_files(lake.root / "bronze")
     assert_rows(
         load_log(lake, "shop").where("run_id = 'bad'").select("layer", "status"),
         [("bronze", "ok"), ("bronze", "ok"), ("silver", "rejected")],
@@ -110,7 +116,7 @@ def test_a_failed_gate_keeps_the_last_good_tables_and_is_recorded(job, lake, del
     repaired = replace(sales, silver=replace(sales.silver, where="amount >= 0"))
     run_job(replace(job, sources=[shops, repaired]), lake, layers=["gold", "silver"])
     assert_rows(lake.read("gold", "shop", "totals"), [("north", 7)])
-    assert lake.table("bronze", "shop", "sales").version() == 2
+    assert data_files(lake.root / "bronze") == bronze
 
 
 def test_a_lenient_job_records_failures_and_carries_on(job, lake, delivery):
@@ -132,10 +138,48 @@ def test_checking_a_job_stores_only_the_verdicts(job, lake, delivery):
     check_job(job, lake, source_base=delivery(2, 2))
     verdicts = check_log(lake, "shop").select("rule", "passed")
     assert_rows(verdicts, [("range", True), ("unique", False), ("not_empty", True)])
-    assert lake.root.names("*") == ["audit"]
+    assert data_files(lake.root) == data_files(lake.root / "audit")
     assert tuples(load_log(lake, "shop")) == []
 
 
+def test_checking_reads_a_source_once_and_a_check_that_raises_fails_alone(spark, lake):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    steps = Refinement(select=["id", "10 div id AS share"])
+    checks = [not_null("id"), in_range("share", 0, 10), unique("id"), unique("share")]
+    gates = {"bronze_checks": checks[::2], "silver_checks": checks}
+    copy = Mart("copy", "SELECT * FROM numbers", checks[:1])
+    job = Job("job", [Source("numbers", "none", silver=steps, **gates)], [copy])
+    numbers = spark.range(0, 3, 1, 1).mapInArrow(counted, "id long")
+    run = check_job(job, lake, inputs={"numbers": numbers})
+    assert scans.value == 1 and len(run.checks) == 7
+    assert [result["column_name"] for result in run.failed_checks] == ["share", "share"]
+    assert all("DIVIDE_BY_ZERO" in result["error"] for result in run.failed_checks)
+
+
+def test_a_backfill_replaces_only_its_slices_and_a_guard_refuses_new_columns(spark, lake):
+    def load(schema: str, rows: list, **options) -> None:
+        run_job(job, lake, inputs={"sales": frame(spark, schema, rows)}, **options)
+
+    source = Source("sales", "none", slice_by=["year"], silver=Refinement(select=["year", "item"]))
+    job = Job("shop", [source], allow_schema_change=False)
+    load("year int, item string", [(1, "stays"), (2, "goes"), (None, "goes")])
+    untouched = data_files(lake.root / "bronze/shop/sales/year=1")
+    load("year int, item string", [(2, "new"), (None, "new"), (3, "new")], backfill=True)
+    with pytest.raises(SchemaMismatch, match="added price"):
+        load("year int, item string, price int", [])
+
+    assert untouched and untouched < data_files(lake.root / "bronze")
+    expected = [(1, "stays"), (2, "new"), (None, "new"), (3, "new")]
+    assert_rows(lake.read("silver", "shop", "sales"), expected)
+    refused = load_log(lake, "shop").where("status = 'rejected'")
+    assert_rows(refused["layer", "added"], [("bronze", ["price"])])
+
+
 def test_unknown_layers_and_inputs_are_refused_before_writing(spark, job, lake):
     with pytest.raises(ValueError, match="unknown layers"):
         run_job(job, lake, layers=["platinum"])

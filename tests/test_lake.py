@@ -1,15 +1,18 @@
-"""Replacing, appending to and merging into lake tables."""
+"""Replacing, appending to, merging into and compacting lake tables."""
 
 import random
+from itertools import count
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cupel import Lake
+from cupel import Lake, SchemaMismatch, compact, upsert
+from cupel.sources.folders import Location
 from cupel.sources.scratch import materialize
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_files, frame
 
 
 @pytest.fixture
@@ -17,24 +20,27 @@ def table(lake):
     return lake.table("silver", "job", "name")
 
 
+def seen_from_outside(table, *columns: str) -> list[tuple]:
+    files = ds.dataset(table.location.uri, format=table.lake.format, partitioning="hive")
+    return sorted(tuple(row.values()) for row in files.to_table(list(columns)).to_pylist())
+
+
 def test_a_table_is_replaced_in_full_and_read_by_name(spark, lake, table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
     assert table.overwrite(spark.range(5).orderBy(F.desc("id"))) == 5
-    earlier = table.read()
     assert table.overwrite(frame(spark, "name string", [("a",)])) == 1
     assert_rows(Lake(spark, lake.root.uri).read("silver", "job", "name"), [("a",)])
-    assert earlier.count() == 5
+    assert data_files(lake.root) == data_files(table.location)
 
 
-def test_partition_values_stay_as_they_were_and_old_folders_go(spark, tmp_path):
-    table = Lake(spark, str(tmp_path), history=0).table("silver", "job", "name")
+def test_partition_values_stay_as_they_were_and_old_folders_go(spark, table):
     table.overwrite(frame(spark, "kind string, id int", [("gone", 0)]), ["kind"])
     rows = [(kind, 1) for kind in ("01", "1", "movie", "Movie", "\\N", "a/b=c %", " x ", None)]
     table.overwrite(frame(spark, "kind string, id int", rows), ["kind"])
     assert_rows(table.read(), rows)
-    assert len(list(tmp_path.glob("silver/job/name/*/kind=*"))) == len(rows)
+    assert len(list(Path(table.location.uri).glob("kind=*"))) == len(rows)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -55,34 +61,75 @@ def test_a_task_that_is_lost_halfway_is_neither_stored_nor_counted_twice(spark,
     assert table.overwrite(rows) == table.read().count() == 50_000
 
 
-def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, lake, table):
-    table.overwrite(spark.range(1))
-    earlier = table.folders()
-    later = Lake(spark, lake.root.uri, history=0).table("silver", "job", "name")
-    later.overwrite(spark.range(2))
-    later.overwrite(spark.range(3))
-    assert later.unused_folders() == earlier
-    assert Path(earlier[0]).is_dir()
+@pytest.mark.parametrize("format", ["parquet", "orc"])
+def test_rows_of_earlier_runs_leave_the_table_but_are_never_removed(spark, lake, format):
+    for size in (3, 2, 1):
+        table = Lake(spark, lake.root.uri, format).table("silver", "job", "name")
+        table.overwrite(spark.range(0, size, 1, 1).withColumn("run", F.lit(size)), ["id"])
+    assert seen_from_outside(table, "id", "run") == [(0, 1)]
+    assert len(data_files(lake.root / "_replaced")) == 3 + 2
+
+
+def test_what_another_run_added_is_not_removed_with_a_run_s_own_table(spark, lake, table):
+    table.overwrite(spark.range(0, 1, 1, 1))
+    Lake(spark, lake.root.uri).table("silver", "job", "name").append(spark.range(1, 2, 1, 1))
+    table.overwrite(spark.range(2, 3, 1, 1))
+    assert len(data_files(lake.root / "_replaced")) == 2
+
+
+def test_a_publication_interrupted_at_any_step_adds_its_batch_once(spark, lake, table, monkeypatch):
+    def append(batch: int) -> None:
+        rows = spark.range(0, 2, 1, 1).withColumn("batch", F.lit(batch))
+        Lake(spark, lake.root.uri).table("silver", "job", "name").append(rows, ["id"], batch)
+
+    def move_or_crash(source: Location, target: Location) -> None:
+        if next(moves) == batch:
+            raise InterruptedError
+        move(source, target)
+
+    append(0)
+    move = Location.move_to
+    monkeypatch.setattr(Location, "move_to", move_or_crash)
+    for batch in range(1, 8):
+        moves = count(1)
+        with pytest.raises(InterruptedError):
+            append(batch)
+        if batch > 1:
+            with pytest.raises(BlockingIOError):
+                table.read()
+        append(batch)
+    assert seen_from_outside(table, "id", "batch") == [(n, b) for n in (0, 1) for b in range(8)]
+
+
+def test_a_guarded_overwrite_refuses_new_and_retyped_columns(spark, table):
+    table.overwrite(frame(spark, "a int, b string, c int", [(1, "x", 1)]))
+    with pytest.raises(SchemaMismatch, match="added d; omitted c; retyped b"):
+        table.overwrite(frame(spark, "a int, b int, d int", []), allow_schema_change=False)
+    assert_rows(table.read(), [(1, "x", 1)])
+    table.overwrite(frame(spark, "c int, a int", [(3, 2)]), allow_schema_change=False)
+    assert_rows(table.read(), [(2, None, 3)])
 
 
 def test_a_replayed_batch_is_not_appended_again(spark, table):
     added = [table.append(spark.range(n, n + 1), batch=n) for n in (0, 1, 1)]
-    table.compact()
+    compact(table)
     assert [*added, table.append(spark.range(9), batch=0)] == [1, 1, 0, 0]
-    assert len(table.folders()) == 1
+    assert len(data_files(table.location)) == 1
     assert_rows(table.read(), [(0,), (1,)])
     with pytest.raises(ValueError, match="do not fit"):
         table.append(frame(spark, "id string", []))
 
 
-def test_many_small_appends_are_gathered_and_large_ones_left_alone(spark, table):
-    table.append(spark.range(1_000_000))
-    [large] = table.folders()
-    for batch in range(31):
-        table.append(spark.range(-1, 0, 1, 1), batch=batch)
-    assert len(table.folders()) == 2 and large in table.folders()
-    assert table.append(spark.range(1), batch=30) == 0
-    assert table.read().count() == 1_000_031
+def test_only_crowded_folders_are_compacted_and_only_on_request(spark, table):
+    table.append(spark.range(0, 1, 1, 1).withColumn("part", F.lit("tidy")), ["part"])
+    tidy = data_files(table.location)
+    table.append(spark.range(0, 600, 1, 6).withColumn("part", F.lit("a:b %")))
+    crowded = data_files(table.location) - tidy
+    target = sum(path.stat().st_size for path in crowded) // 2 + 1
+    assert len(crowded) == 6 and len(compact(table, target)) == 1
+    assert len(data_files(table.location)) == 3 and tidy < data_files(table.location)
+    assert_rows(table.read(), [(0, "tidy"), *((n, "a:b %") for n in range(600))])
+    assert len(compact(table)) == 1 and compact(table) == []
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -92,21 +139,29 @@ def test_merging_does_not_depend_on_arrival_order_or_replays(spark, table, seed)
     arrivals = [*batches, batches[1]]
     random.Random(seed).shuffle(arrivals)
     for rows in (stored, *arrivals):
-        changes = frame(spark, "key int, time int, gone boolean", rows)
-        table.upsert(changes, ["key"], ["time DESC"], "gone")
-    assert_rows(table.read(), [(None, 1), (0, 0), (2, 2), *((key, 0) for key in range(3, 20))])
+        changes = frame(spark, "key int, time int, gone boolean", rows).coalesce(1)
+        upsert(table, changes, ["key"], ["time DESC"], "gone")
+    expected = [(None, 1), (0, 0), (2, 2), *((key, 0) for key in range(3, 20))]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(table.location.uri)["key", "time"], expected)
     with pytest.raises(ValueError, match="is not kept by"):
-        table.upsert(changes, ["time"], ["key"], "gone")
+        upsert(table, changes, ["time"], ["key"], "gone")
     with pytest.raises(ValueError, match="use upsert"):
         table.append(changes)
 
 
-def test_a_small_merge_does_not_rewrite_the_table(spark, table):
-    table.upsert(spark.range(100).withColumn("time", F.lit(0)), ["id"], ["time DESC"])
-    [stored] = table.folders()
-    table.upsert(spark.range(99, 101).withColumn("time", F.lit(1)), ["id"], ["time DESC"])
-    assert stored in table.folders()
-    assert_rows(table.read().groupBy("time").count(), [(0, 99), (1, 2)])
+def test_the_later_write_wins_a_tie_at_any_size_and_rewrites_only_its_folders(spark, table):
+    def merge(size: int) -> list[str]:
+        rows = spark.range(0, size, 1, 1).selectExpr("id", "0 AS time", f"{size} AS write")
+        return upsert(table, rows, ["id"], ["time DESC"])
+
+    merge(100)
+    before = data_files(table.location)
+    (folder,) = merge(1)
+    assert {path.parent.name for path in before ^ data_files(table.location)} == {folder}
+    for size in (10, 99, 400):
+        merge(size)
+        assert seen_from_outside(table, "id", "write")[:size] == [(n, size) for n in range(size)]
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):

@@ -75,12 +75,13 @@ def test_a_very_long_tag_list_is_expanded_only_along_frequent_sets(spark):
     assert_rows(found, [("kind", list(subset), count) for subset, count in counts.items()])
 
 
-def test_a_version_lasts_until_its_value_changes_or_is_deleted(spark):
+@pytest.mark.parametrize("period", ["time", "time div 2", "time div 3", "time div 9"])
+def test_a_version_lasts_until_its_value_changes_or_is_deleted(spark, period):
     steps = [(None, True), (5, False), (5, False), (None, False), (7, True), (7, True), (5, False)]
     rows = [("key", time, *step) for time, step in enumerate(steps)]
     changes = frame(spark, "key string, time int, value int, deleted boolean", rows)
     assert_rows(
-        version_history(changes, ["key"], "time", ["value"], "deleted"),
+        version_history(changes, ["key"], "time", ["value"], "deleted", period=period),
         [("key", 1, 5, 1, 3, False), ("key", 2, None, 3, 4, False), ("key", 3, 5, 6, None, True)],
     )
 

@@ -1,19 +1,21 @@
 """The properties of physical plans and stored files that the jobs rely on at scale."""
 
 import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.catalog import marts
 from cupel.catalog import queries as catalog
+from cupel.catalog.works import read_pages, works_of
 from cupel.operators.joins import skew_join
 from cupel.quality import queries as quality
+from cupel.ratings.feed import rating_history
 from cupel.sources.datasets import read_dataset
 from cupel.sources.extract import extract
 from cupel.titles import queries as titles
-from tests.support import data_folder, final_plan, settings
+from tests.support import data_files, data_folder, final_plan, settings
 
 
 @pytest.fixture
@@ -46,6 +48,17 @@ def test_the_checks_of_a_table_share_one_scan_inside_the_jvm(spark, tables):
     assert plan.count("FileScan") == 1 and "Python" not in plan
 
 
+def test_a_history_shuffles_its_changes_once_and_then_only_summaries(spark, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(rating_history(read_dataset(spark, tables, "rating_changes")))
+    assert (plan.count("FileScan"), len(re.findall(r"- Exchange ", plan))) == (1, 3)
+
+
+def test_pair_medians_need_no_sketch_per_pair(spark, tables):
+    plan = final_plan(marts.genre_pair_stats(works_of(read_pages(spark, tables), "average_score")))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, how):
     small_partitions = {
@@ -79,8 +92,7 @@ def nulls_first(*columns: str):
 def test_marts_are_stored_in_order(spark, lake, odd_tables, job, query, order):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         query(spark, str(odd_tables), lake)
-    [folder] = lake.table("gold", job, query.__name__).folders()
-    files = sorted(Path(folder).glob("part-*"))
+    files = sorted(data_files(lake.table("gold", job, query.__name__).location))
     rows = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
     assert len(files) > 1
     assert list(map(order, rows)) == sorted(map(order, rows))

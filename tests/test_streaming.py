@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from cupel import Job, KeyFilter, Lake, Mart, Refinement, Source, run_job
+from cupel import Job, KeyFilter, Lake, Mart, Refinement, Source, load_log
 from cupel.ratings.feed import revise_series
 from cupel.sources.datasets import SCHEMAS
 from cupel.streaming import catalog, extraction, ratings
+from cupel.streaming.ledger import append_once, day_folders
 from cupel.streaming.plumbing import read_stream, small_state_session
-from tests.support import assert_rows, frame, settings, write_files
+from tests.support import assert_rows, data_files, frame, settings, write_files
 
 FEED = SCHEMAS["rating_changes"]
 MARCH, APRIL = datetime(2025, 3, 1, 12), datetime(2025, 4, 5, 12)
@@ -39,15 +40,17 @@ def episodes(spark):
 def follow_feed(spark, lake, tmp_path):
     """Deliver the feed in two waves, with a crash between the first batch's write and its commit.
 
-    ``start`` is given the stream and a lake that remembers nothing but what is stored.
+    The second wave is taken in two batches. ``start`` is given the stream and a lake that
+    remembers nothing but what is stored.
     """
 
     def follow(start) -> None:
-        for wave in (FIRST_WAVE, SECOND_WAVE):
-            for commit in Path(lake.root.uri).glob("**/_progress/commits/*"):
+        for files, wave in enumerate((FIRST_WAVE, SECOND_WAVE), 1):
+            for commit in Path(lake.root.uri).glob("_progress/**/commits/*"):
                 commit.unlink()
-            frame(spark, FEED, wave).write.mode("append").parquet(str(tmp_path / "feed"))
-            feed = read_stream(spark, str(tmp_path / "feed"), "parquet", FEED)
+            landing = str(tmp_path / "feed")
+            frame(spark, FEED, wave).coalesce(1).repartition(files).write.parquet(landing, "append")
+            feed = read_stream(spark, landing, "parquet", FEED, {"maxFilesPerTrigger": 1})
             start(feed, Lake(spark, lake.root.uri)).awaitTermination()
 
     return follow
@@ -120,12 +123,12 @@ def test_declared_sources_can_be_followed_and_then_refined(lake, tmp_path):
     by_file = Mart("by_file", "SELECT _source_file, sum(amount) AS total FROM sales GROUP BY 1")
     base = write_files(tmp_path / "in", {"shops/1.tsv.gz": "shop\nnorth\nclosed\n"})
     job = Job("shop", [shops, sales], [by_file], base)
-    extraction.follow_source(job, "shops", lake).awaitTermination()
     for number in (1, 2):
         arrival = {f"sales/{number}.csv": f"shop,amount\nnorth,{number}\nclosed,9"}
         write_files(tmp_path / "in", arrival)
-        extraction.follow_source(job, "sales", lake).awaitTermination()
-    run_job(job, lake, layers=["silver", "gold"])
+        run = extraction.follow_job(job, ["shops", "sales"], lake)
+    loads = load_log(lake, "shop").where(f"run_id = '{run.run_id}'")["layer", "row_count"]
+    assert_rows(loads, [("bronze", 1), ("silver", 2), ("gold", 2)])
     assert_rows(lake.read("gold", "shop", "by_file"), [("sales/1.csv", 1), ("sales/2.csv", 2)])
 
 
@@ -161,3 +164,21 @@ def test_only_touched_series_are_revised_and_replays_change_nothing(spark, lake,
     assert second["s"][:4] == ("s", 2, 8.0, 30)
     revise(FIRST_WAVE[1])
     assert [row[:4] for row in revise(SECOND_WAVE[2]).values()] == [("s", 1, 7.0, 10)]
+
+
+def test_folders_that_a_batch_does_not_touch_are_not_read(spark, lake):
+    def apply(change: tuple) -> None:
+        batch = frame(spark, FEED, [change])
+        episodes = frame(spark, "series_id string, episode_id string", [("s", "a"), ("t", "b")])
+        revise_series(table(lake), table(lake, "ratings"), episodes, batch)
+        dated = batch.selectExpr("change_id", "date(published_at) AS day")
+        append_once(table(lake, "ledger"), dated, ["change_id"], day_folders(dated))
+
+    apply(FIRST_WAVE[0])
+    # Damaged on purpose: reading any of these files would fail.
+    earlier = data_files(lake.root)
+    for path in earlier:
+        path.write_text("not Parquet")
+    apply(SECOND_WAVE[2])
+    assert len(earlier) == 3 == len(data_files(lake.root) - earlier)
+    assert earlier < data_files(lake.root)

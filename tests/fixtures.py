@@ -9,6 +9,8 @@ from cupel import Lake
 from cupel.session import create_session
 from tests.odd_tables import odd_rows, write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,6 +20,9 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",

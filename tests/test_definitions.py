@@ -4,12 +4,21 @@ import pytest
 
 from cupel.bundled import REPORTS
 from cupel.definitions import definitions
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, started_early
 
 DEFINITIONS = definitions()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, empty_tables):
+    def compare(name: str) -> None:
+        folders = [data_folder("sf0.001"), odd_tables, empty_tables]
+        assert_matches_sql(spark, REPORTS[name], DEFINITIONS[name], folders)
+
+    with started_early(request, compare) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() & DEFINITIONS.keys()))
-def test_result_on_usual_odd_and_empty_tables(spark, odd_tables, empty_tables, name):
-    folders = [data_folder("sf0.001"), odd_tables, empty_tables]
-    assert_matches_sql(spark, REPORTS[name], DEFINITIONS[name], folders)
+def test_result_on_usual_odd_and_empty_tables(comparisons, name):
+    comparisons[name].result()

@@ -128,11 +128,12 @@ class Graph:
         # Targets with similar numbers of offers go together, so that little padding is needed.
         room = 4 ** np.ceil(np.log2(counts) / 2).astype(int)
         for size in np.unique(room):
-            own, steps = room == size, np.arange(size)
-            offers = sources.take(starts[own, None] + steps, mode="clip")
-            offers[steps >= counts[own, None]] = _EMPTY
-            candidates = np.concatenate((layer[targets[own]], offers), axis=1)
-            layer[targets[own]] = self._select(targets[own], candidates, layer.shape[1])
+            alike, steps = np.flatnonzero(room == size), np.arange(size)
+            for own in np.split(alike, range(_WAVE, len(alike), _WAVE)):
+                offers = sources.take(starts[own, None] + steps, mode="clip")
+                offers[steps >= counts[own, None]] = _EMPTY
+                candidates = np.concatenate((layer[targets[own]], offers), axis=1)
+                layer[targets[own]] = self._select(targets[own], candidates, layer.shape[1])
 
     def _products(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]

@@ -165,12 +165,12 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose language is identified with at least the given score.
 
-    Pure guesses at both steps score 0.25, so the default rejects only texts that show next to no
-    sign of a learned language. A model without languages rejects just the texts without a letter.
+    Pure guesses at both steps score 0.25, so the default rejects only texts that show little sign
+    of a learned language. A model without languages rejects just the texts without a letter.
     """
     if not model.members:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import map_rows, or_empty, pack, type_of, unpack
+from cupel.llm.rows import attach, map_rows, or_empty, pack, type_of, unpack
 from cupel.operators.joins import skew_join
 from cupel.operators.sequences import scan_in_order
 from cupel.operators.summaries import union_all
@@ -101,7 +101,7 @@ def mix_sources(
         (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"),
     )
     return unpack(
-        skew_join(packed, decided, "unit"),
+        attach(packed, decided, "unit"),
         size=F.col("unit.size"),
         **{name: F.col(name) for name in ("source_size", "target", "copies")},
     )

@@ -17,7 +17,7 @@ from xxhash import xxh3_128_digest
 
 from cupel.llm.group_links import Matcher, link_groups
 from cupel.llm.odd_sketch import Scheme
-from cupel.llm.rows import map_rows, or_empty, pack, unpack
+from cupel.llm.rows import attach, map_rows, or_empty, pack, unpack
 from cupel.operators.graphs import connected_components
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import keep_first
@@ -91,7 +91,7 @@ def drop_near_duplicates(
     """The rows, unchanged, that ``find_near_duplicates`` keeps: one document of each group."""
     packed = pack(docs, doc_id=F.col(id_column).cast("long"), text=F.col(text_column))
     dropped = find_near_duplicates(packed, scheme).where("NOT kept").select("doc_id")
-    return unpack(skew_join(packed, materialize(dropped), "doc_id", "left_anti"))
+    return unpack(attach(packed, dropped, "doc_id", "left_anti"))
 
 
 def _sign(scheme: Scheme, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -140,7 +140,7 @@ def _confirmed_links(
     )
     blocks = wanted.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
     worded = texts.where(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"))
-    members = materialize(skew_join(worded, skew_join(wanted, blocks, "group"), "node"))
+    members = materialize(attach(worded, skew_join(wanted, blocks, "group"), "node"))
     return link_groups(members, ["sketch", "text"], partial(_match_sets, scheme))
 
 

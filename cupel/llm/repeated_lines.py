@@ -7,7 +7,7 @@ find the repeats, and a window that most documents share is reduced before its s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import pack, unpack
+from cupel.llm.rows import attach, pack, unpack
 from cupel.operators.joins import skew_join
 from cupel.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def remove_repeated_lines(
     )
     packed = pack(docs, doc=key, text=F.col(text_column))
     spans = _merged_spans(_later_occurrences(materialize(_windows(packed, window))))
-    marked = skew_join(packed, spans, "doc", "left").select(
+    marked = attach(packed, spans, "doc", "left").select(
         "row",
         "text",
         F.when(F.isnotnull("spans"), F.split("text", "\n")).alias("lines"),

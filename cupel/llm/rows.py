@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from cupel.operators.joins import skew_join
+
 _ROWS_PER_SLICE = 512
 _BYTES_PER_BATCH = 4 << 20
 
@@ -29,6 +31,15 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     return packed.select(*columns.values())
 
 
+def attach(docs: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow facts about documents to the documents themselves.
+
+    The facts grow with the corpus, so they are never broadcast and the plan is the same at every
+    size. Hashing them partition by partition spares the texts a sort.
+    """
+    return skew_join(docs, facts.hint("shuffle_hash"), key, how)
+
+
 def or_empty(column: str) -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -18,15 +18,13 @@ from cupel.sources.scratch import materialize
 def pair_lift(works: DataFrame) -> DataFrame:
     """How much more often two genres meet than chance suggests, and how the three groups score."""
     totals = tag_totals(_mixes(works), ["kind"], "genres", ["items", "scored", "points"])
-    a, b = F.col("tag_a"), F.col("tag_b")
-    alone = F.max(F.when(a == b, F.struct("items", "score")))
-    related = (
-        totals.withColumn("score", _mean_score())
-        .withColumn("works", F.max("items").over(Window.partitionBy("kind")))
-        .withColumn("a", alone.over(Window.partitionBy("kind", a)))
-        .withColumn("b", alone.over(Window.partitionBy("kind", b)))
-    )
-    return related.where(a < b).selectExpr(
+    totals = materialize(totals.withColumn("score", _mean_score()))
+    sizes = totals.where("tag_a IS NULL").selectExpr("kind", "items AS works")
+    related = skew_join(totals.where("tag_a < tag_b"), sizes, "kind")
+    for side in "ab":
+        key, alone = ["kind", f"tag_{side}"], F.struct("items", "score").alias(side)
+        related = skew_join(related, totals.where("tag_a = tag_b").select(*key, alone), key)
+    return related.selectExpr(
         "kind",
         "tag_a AS genre_a",
         "tag_b AS genre_b",

@@ -52,6 +52,7 @@ def version_history(
     shuffled once, by key and period, so no task sorts all changes of a busy key; only one summary
     row per period meets the key's others.
     """
+    # Structs are never null, so the join adds no filter and both its sides share one shuffle.
     block = ["_key", "_period"]
     state, moment = F.col("_state"), F.col(time)
     inside = Window.partitionBy(*block).orderBy(time, *map(sort_order, prefer))
@@ -61,7 +62,7 @@ def version_history(
         changes.withColumns(
             {
                 "_key": F.struct(*keys),
-                "_period": F.expr(period),
+                "_period": F.struct(F.expr(period)),
                 "_state": F.when(~F.col(deleted), F.struct(*tracked)),
             }
         )

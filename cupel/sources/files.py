@@ -67,24 +67,22 @@ def read_files(
         )
         return parse_leniently(lines, schema, options)
     path, listing = _locate(spark, base, pattern)
+
+    def load(columns: str | DataType | None) -> DataFrame:
+        reader = configure(spark.read, format, {**listing, **(options or {})})
+        return (reader.schema(columns) if columns else reader).load(path)
+
     if path is None:
         if required:
             raise FileNotFoundError(f"nothing matches {pattern!r} under {base!r}")
         return configure(spark.read, format).schema(schema).load([])
-
-    def reader():
-        return configure(spark.read, format, {**listing, **(options or {})})
-
-    if schema is None:
-        return reader().load(path)
-    declared = DataType.fromDDL(schema)
-    if keep_new_fields:
+    if schema and keep_new_fields:
         try:
-            declared = _extend(declared, reader().load(path).schema)
+            return load(_extend(DataType.fromDDL(schema), load(None).schema))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-    return reader().schema(declared).load(path)
+    return load(schema)
 
 
 def read_delimited(

@@ -24,6 +24,7 @@ def response(url: str, message: bytes) -> bytes:
     return head.encode() + b"\r\n\r\n" + message + b"\r\n\r\n"
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("zip64", [False, True])
 def test_members_are_located_through_either_directory(monkeypatch, zip64):
     if zip64:

@@ -9,7 +9,20 @@ from cupel import Lake
 from cupel.session import create_session
 from tests.odd_tables import odd_rows, write_tables
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# Thousands of tiny jobs spend more time on compiling and describing their plans than on their rows.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.ui.explainMode": "simple",
+}
+GENERATED_CODE = {
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+}
+"""Spark's defaults, for the tests that should run as production does."""
 
 
 @pytest.fixture(scope="session")
@@ -20,15 +33,13 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ansi.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.ui.showConsoleProgress": "false",
+            **_QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -22,11 +22,19 @@ ODD_RATINGS = [*NO_VALUE, " 6.4 ", "NaN", "74", "-1", "7,5", "10", "0", "1e0", "
 NAMES = [*NO_VALUE, "Épico", "Épico", 'say "hi', "a,b", "back\\", " pad ", "月", "🌙", "～"]
 GENRES = ["Action", "Comedy", "Drama", "Horror", "drama", "Drama ", "Épico", "🌙", "～"]
 COLLECTED = [None, "2025-03-02T00:00:00Z", "2025-03-09T00:00:00Z", "2025-06-01"]
+PAGE = '{"pagina": 1, "data": [{"id": 1, "genres": ["a", null]}, null]}'
+ODD_FILES = {
+    "anime/year_1.json": f"{PAGE}\r\n\n{PAGE}{PAGE}\r{PAGE[:20]}\n[{PAGE}]\n{{}}",
+    "anime/year_ 2+%.json": f" {PAGE} ",
+    "manga/year_3.json": "",
+    "manga/old/year_4.json": PAGE,
+    "titles/a.csv": "é\n \n",
+}
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> Path:
     """Write every raw table to a folder; those not in ``rows`` are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in {**SCHEMAS, "landing_files": "file_path string, body string"}.items():
         table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(DataType.fromDDL(schema)))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=64)
     return folder
@@ -46,6 +54,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "anime_pages": [draw.page("anime", number) for number in range(60)],
         "manga_pages": [draw.page("manga", number) for number in range(60)],
         "run_reports": [draw.report(number) for number in range(80)],
+        "landing_files": [{"file_path": path, "body": body} for path, body in ODD_FILES.items()],
     }
 
 

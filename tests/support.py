@@ -4,13 +4,11 @@ import gzip
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -85,24 +83,6 @@ def assert_matches_sql(
             raise
 
 
-@contextmanager
-def started_early(request: pytest.FixtureRequest, case: Callable) -> Iterator[dict[str, Future]]:
-    """Run ``case(name)`` for each selected test that uses a module's fixture, several at a time.
-
-    Small Spark jobs mostly wait for each other's stages, so one at a time would leave cores idle.
-    """
-    names = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(6)
-    try:
-        yield {name: pool.submit(case, name) for name in names}
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order."""
     found = actual.toArrow()

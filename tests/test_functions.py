@@ -23,6 +23,7 @@ def assert_maps(spark, kind: str, expression, cases) -> None:
     assert_rows(rows.select("place", expression(F.col("value"))), enumerate(outputs))
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_integers_are_trimmed_and_cut_and_never_fail(spark, ansi):
     readable = {" 7 ": 7, "\t8\n": 8, "+4": 4, "07": 7, "1.9": 1, "-2.5": -2, ".5": 0, "5.": 5}
@@ -33,6 +34,7 @@ def test_integers_are_trimmed_and_cut_and_never_fail(spark, ansi):
         assert_maps(spark, "string", to_integer, (readable | dict.fromkeys(unreadable)).items())
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_reals_are_trimmed_and_never_fail(spark, ansi):
     readable = {" 6.4 ": 6.4, ".5": 0.5, "1e3": 1000.0, "-1": -1.0, "NaN": math.nan}
@@ -48,6 +50,7 @@ def test_other_casts_give_null_for_what_does_not_fit(spark):
     assert_maps(spark, "bigint", lambda v: lenient_cast(v, LongType(), "int"), sizes)
 
 
+@pytest.mark.alone
 def test_times_without_a_zone_are_utc_in_any_session(spark):
     cases = [(datetime(1970, 1, 2, 0, 0, 1, 500_000), 86_401.5)]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):

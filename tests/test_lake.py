@@ -77,6 +77,7 @@ def test_what_another_run_added_is_not_removed_with_a_run_s_own_table(spark, lak
     assert len(data_files(lake.root / "_replaced")) == 2
 
 
+@pytest.mark.alone
 def test_a_publication_interrupted_at_any_step_adds_its_batch_once(spark, lake, table, monkeypatch):
     def append(batch: int) -> None:
         rows = spark.range(0, 2, 1, 1).withColumn("batch", F.lit(batch))

@@ -122,6 +122,7 @@ def test_works_lie_in_the_segment_with_the_nearest_mean(spark, folder):
     assert own.sum() < ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.alone
 def test_segments_do_not_depend_on_partitioning(spark, odd_tables):
     first = tuples(queries.genre_segments(spark, str(odd_tables)))
     three_partitions = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}

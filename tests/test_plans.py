@@ -31,6 +31,7 @@ def test_an_extraction_pushes_its_filter_and_columns_to_the_scan(spark, tables):
     assert "ReadSchema: struct<tconst:string,is_adult:string>" in plan
 
 
+@pytest.mark.alone
 def test_works_read_only_the_nested_fields_they_need(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         schemas = re.findall("ReadSchema: (.*)", final_plan(catalog.catalog_rollup(spark, tables)))
@@ -48,6 +49,7 @@ def test_the_checks_of_a_table_share_one_scan_inside_the_jvm(spark, tables):
     assert plan.count("FileScan") == 1 and "Python" not in plan
 
 
+@pytest.mark.alone
 def test_a_history_shuffles_its_changes_once_and_then_only_summaries(spark, tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(rating_history(read_dataset(spark, tables, "rating_changes")))
@@ -59,6 +61,7 @@ def test_pair_medians_need_no_sketch_per_pair(spark, tables):
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, how):
     small_partitions = {
@@ -80,6 +83,7 @@ def nulls_first(*columns: str):
     return lambda row: [(row[column] is not None, row[column]) for column in columns]
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize(
     "job, query, order",
     [

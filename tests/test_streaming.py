@@ -78,6 +78,7 @@ def test_daily_verdicts_count_every_delivery(lake, follow_feed):
     assert_rows(table(lake).read(), expected)
 
 
+@pytest.mark.alone
 def test_a_small_state_session_keeps_all_other_settings(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         session = small_state_session(spark, 2)

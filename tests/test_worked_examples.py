@@ -4,7 +4,7 @@ import pytest
 
 from cupel.bundled import REPORTS
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, started_early
+from tests.support import assert_rows
 
 MARCH, JUNE = "2025-03-01", "2025-06-02"
 
@@ -122,17 +122,6 @@ EXPECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, tmp_path_factory):
-    folder = str(write_tables(tmp_path_factory.mktemp("worked"), TABLES))
-
-    def compare(name: str) -> None:
-        assert_rows(REPORTS[name](spark, folder), EXPECTED[name])
-
-    with started_early(request, compare) as running:
-        yield running
-
-
 @pytest.mark.parametrize("name", EXPECTED)
-def test_result(comparisons, name):
-    comparisons[name].result()
+def test_result(spark, tmp_path, name):
+    assert_rows(REPORTS[name](spark, str(write_tables(tmp_path, TABLES))), EXPECTED[name])

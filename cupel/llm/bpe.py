@@ -2,64 +2,30 @@
 
 A long text is cut into overlapping chunks that different tasks pre-tokenise. A chunk may begin in
 the middle of a piece, but once two scans share a boundary they agree from there on, so the scans
-are stitched at the first shared boundary. The pieces are then merged into tokens one by one. A text
-of a single chunk has no seam and is never shuffled.
+are stitched at a shared boundary. The distinct pieces of each batch are then merged into tokens. A
+text of a single chunk has no seam and is never shuffled.
 """
 
-import base64
-import os
-import struct
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import map_rows, or_empty, type_of
+from cupel.llm.pieces import Splitter
+from cupel.llm.rows import in_batches, map_rows, or_empty, type_of
+from cupel.llm.vocabulary import Vocabulary
 
-# The split pattern that the public 50k byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_CACHED_PIECES = 400_000
-_UNSURE_PIECES = 2
-"""So many pieces at the end of a chunk might have come out otherwise had the text gone on."""
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The rank of each token's bytes, which is also its id, and the pattern that splits texts.
-
-    The pattern must match at every position, without groups and without looking behind.
-    """
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    def __post_init__(self):
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-
-
-def load_vocabulary(
-    name: str = "byte_bpe_50k.tiktoken", folder: str | None = None, pattern: str = SPLIT_PATTERN
-) -> Vocabulary:
-    """Read a file of base64 tokens and ranks from ``folder``, by default ``$TOKENIZER_DIR``."""
-    words = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().split()
-    return Vocabulary(dict(zip(map(base64.b64decode, words[::2]), map(int, words[1::2]))), pattern)
+_BYTES_PER_BATCH = 3 << 20
+_ROWS_PER_DECODING = 512
 
 
 def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    round_trip: bool = False,
     chunk_chars: int = 32_768,
     overlap_chars: int = 256,
     id_column: str = "doc_id",
@@ -69,123 +35,80 @@ def encode_texts(
 
     The ids are those of one scan from the start, whatever the chunk size and overlap. Null and
     empty texts give no ids. Null ids and repeated rows are encoded like any other; other columns
-    are not read.
+    are not read. For a ``round_trip``, the same task also gives the bytes ``decoded`` from the ids.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunks need a positive size and an overlap of zero or more")
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
     has_seams = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
-    scanned = _scan_chunks(texts.where(has_seams), vocabulary.pattern, chunk_chars, overlap_chars)
+    splitter = Splitter()
+    scanned = _scan_chunks(texts.where(has_seams), splitter, chunk_chars, overlap_chars)
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        @lru_cache(_CACHED_PIECES)
-        def packed_ids(piece: str) -> bytes:
-            ids = merge_bytes(piece.encode(), vocabulary.ranks)
-            return struct.pack(f"{len(ids)}i", *ids)
-
-        splitter = regex.compile(vocabulary.pattern)
-        for doc_id, text, scans in rows:
-            pieces = stitch(text, () if scans is None else scans, chunk_chars, splitter)
-            yield doc_id, np.frombuffer(b"".join(map(packed_ids, pieces)), np.intc).copy()
-
-    return map_rows(
-        texts.where(~has_seams).unionByName(scanned, allowMissingColumns=True),
-        encode,
-        f"`{id_column}` {type_of(texts, 'id')}, token_ids array<int>",
-    )
+        for batch in in_batches(rows, _BYTES_PER_BATCH):
+            doc_ids, *columns = zip(*batch)
+            encoded = _encode_batch(*columns, splitter, vocabulary)
+            decoded = [vocabulary.decode(encoded).to_pylist()] if round_trip else []
+            yield from zip(doc_ids, (ids.values.to_numpy().copy() for ids in encoded), *decoded)
+
+    whole = texts.where(~has_seams).unionByName(scanned, allowMissingColumns=True)
+    schema = f"`{id_column}` {type_of(texts, 'id')}, token_ids array<int>"
+    return map_rows(whole, encode, f"{schema}, decoded binary" if round_trip else schema)
 
 
 def decode_tokens(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
     """The raw bytes of the tokens, joined. Null if the list or an id is null or unknown."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = [by_id.get(rank) for rank in range(max(by_id) + 1)]
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(tokens, pa.binary())
-        for lists in batches:
-            ids = lists.values
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
-            found = table.take(pc.if_else(known, ids, None))
-            parts = pa.ListArray.from_arrays(lists.offsets, found)
-            yield pc.if_else(lists.is_valid(), pc.binary_join(parts, b""), None)
+    def decode(lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists), _ROWS_PER_DECODING)
+        return pa.concat_arrays([vocabulary.decode(lists[n:][:_ROWS_PER_DECODING]) for n in starts])
 
     return decode(token_ids)
 
 
-def _scan_chunks(texts: DataFrame, pattern: str, size: int, overlap: int) -> DataFrame:
-    """The texts with ``scans``: for each chunk, the lengths of the pieces that it is sure of."""
+def _scan_chunks(texts: DataFrame, splitter: Splitter, size: int, overlap: int) -> DataFrame:
+    """The texts with ``scans``: for each chunk, the bounds of the pieces that it is sure of."""
     cutter = F.lit(f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+")
     chunks = texts.withColumn("digest", F.sha2("text", 256)).select(
         "id", "digest", F.posexplode(F.regexp_extract_all("text", cutter)).alias("place", "chunk")
     )
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        splitter = regex.compile(pattern)
         for doc_id, digest, place, chunk, copies in rows:
-            lengths = np.fromiter(map(len, splitter.findall(chunk)[:-_UNSURE_PIECES]), np.int32)
-            yield doc_id, digest, copies, place, chunk[:size], lengths
+            bounds = (place * size + splitter.scan(chunk)).astype(np.int32)
+            yield doc_id, digest, copies, place, chunk[:size], bounds
 
     # Counting deals the chunks out to all tasks, and folds repeated rows into one.
     scanned = map_rows(
         chunks.groupBy(*chunks.columns).count(),
         scan,
         f"id {type_of(texts, 'id')}, digest string, copies long, "
-        "place int, text string, lengths array<int>",
+        "place int, text string, bounds array<int>",
     )
     gathered = scanned.groupBy("id", "digest", "copies").agg(
-        F.sort_array(F.collect_list(F.struct("place", "text", "lengths"))).alias("chunks")
+        F.sort_array(F.collect_list(F.struct("place", "text", "bounds"))).alias("chunks")
     )
     return gathered.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "id", F.array_join("chunks.text", "").alias("text"), F.col("chunks.lengths").alias("scans")
+        "id", F.array_join("chunks.text", "").alias("text"), F.col("chunks.bounds").alias("scans")
     )
 
 
-def stitch(
-    text: str, scans: Sequence[np.ndarray], chunk_chars: int, splitter: "regex.Pattern"
-) -> list[str]:
-    """The pieces of a text, from the piece lengths that the scan of each chunk found.
-
-    Where a scan shares no boundary with the pieces before it, as when one piece outruns the
-    overlap, the text is split on from the last sure boundary until the two meet.
-    """
-    pieces, position = [], 0
-    for place, lengths in enumerate(scans):
-        bounds = np.concatenate(([place * chunk_chars], lengths)).cumsum()
-        while position < bounds[-1]:
-            seam = bounds.searchsorted(position)
-            if bounds[seam] == position:
-                pieces += [text[start:stop] for start, stop in pairwise(bounds[seam:].tolist())]
-                position = int(bounds[-1])
-            else:
-                pieces.append(splitter.match(text, position)[0])
-                position += len(pieces[-1])
-    return pieces + splitter.findall(text, position)
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join the adjacent parts of lowest rank, leftmost first, until none can be joined.
-
-    A heap keeps even a piece of a million bytes close to linear time.
-    """
-    rank_of, size = ranks.get, len(piece)
-    if piece in ranks:
-        return [ranks[piece]]
-    stops, before = list(range(1, size + 1)), list(range(-1, size))
-    queue = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapify(queue)
-    while queue:
-        _, start, stop = heappop(queue)
-        middle = stops[start]
-        if not start < middle < stop or stops[middle] != stop:
-            continue
-        stops[start], stops[middle], before[stop] = stop, 0, start
-        if start and (rank := rank_of(piece[before[start] : stop])) is not None:
-            heappush(queue, (rank, before[start], stop))
-        if stop < size and (rank := rank_of(piece[start : stops[stop]])) is not None:
-            heappush(queue, (rank, start, stops[stop]))
-    return [ranks[piece[start:stop]] for start, stop in enumerate(stops) if stop]
+def _encode_batch(
+    texts: Sequence[str], all_scans: Sequence, splitter: Splitter, vocabulary: Vocabulary
+) -> pa.LargeListArray:
+    """Lay the pieces of all texts in one Arrow array, and encode each distinct piece once."""
+    data, starts = bytearray(), []
+    for text, scans in zip(texts, all_scans):
+        raw = text.encode()
+        characters = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)
+        bounds = splitter.stitch(text, () if scans is None else scans)
+        starts.append(len(data) + characters[bounds[:-1]])
+        data += raw
+    offsets = np.concatenate([*starts, [len(data)]])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+
+    encoded = vocabulary.encode(pieces.dictionary).take(pieces.indices)
+    ends = encoded.offsets.take(np.cumsum([0, *map(len, starts)]))
+    return pa.LargeListArray.from_arrays(ends, encoded.values)

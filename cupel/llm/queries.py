@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from cupel.llm.bpe import encode_texts
 from cupel.llm.exact_duplicates import find_exact_duplicates
 from cupel.llm.language import fit_language_model, identify_languages
 from cupel.llm.main_text import extract_main_text
@@ -13,6 +13,7 @@ from cupel.llm.neighbours import build_index, search_index
 from cupel.llm.odd_sketch import Scheme
 from cupel.llm.repeated_lines import remove_repeated_lines
 from cupel.llm.surrogates import replace_personal_data
+from cupel.llm.vocabulary import load_vocabulary
 from cupel.sources.scratch import materialize
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -56,13 +57,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audited_tokens(docs: DataFrame) -> DataFrame:
     """The ``token_ids`` of documents, with the digests by which a round trip can be checked."""
-    vocabulary = load_vocabulary()
     spelled_out = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return encode_texts(docs, vocabulary).select(
+    return encode_texts(docs, load_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled_out, 256).alias("ids_sha256"),
-        F.sha2(decode_tokens("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -60,19 +60,25 @@ def map_rows(
     layout = pa.struct(to_arrow_schema(DataType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for row in transform(_tuples(batches)):
-            pending.append(row)
-            size += sum(map(getsizeof, row))
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(pending, layout))
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_struct_array(pa.array(pending, layout))
+        for rows in in_batches(transform(_tuples(batches)), _BYTES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, layout))
 
     return table.mapInArrow(run, schema)
 
 
+def in_batches(rows: Iterable[tuple], most_bytes: int) -> Iterator[list[tuple]]:
+    """Gather rows until they take about so much memory."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(map(getsizeof, row))
+        if size >= most_bytes:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_SLICE):

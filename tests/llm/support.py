@@ -1,9 +1,13 @@
 """Sample rows and made-up prose for the tests of the training-data operators."""
 
 import random
+from collections.abc import Callable
 
 import pyarrow.parquet as pq
+import tiktoken
 
+from cupel.llm.pieces import SPLIT_PATTERN
+from cupel.llm.vocabulary import load_vocabulary
 from tests.support import data_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -16,3 +20,8 @@ def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
 def made_up_words(count: int, seed: int) -> list[str]:
     chance = random.Random(seed)
     return ["".join(chance.choices("abcdefghijklmnop", k=6)) for _ in range(count)]
+
+
+def library_encoder() -> Callable[[str], list[int]]:
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": load_vocabulary().ranks}
+    return tiktoken.Encoding("check", special_tokens={}, **options).encode_ordinary

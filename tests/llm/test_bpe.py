@@ -1,11 +1,17 @@
 """Chunked byte-level BPE against tiktoken, and its round trip."""
 
 import random
+import sys
+import unicodedata
 
+import pyarrow as pa
 import pytest
-import tiktoken
+import regex
 
-from cupel.llm.bpe import decode_tokens, encode_texts, load_vocabulary, merge_bytes
+from cupel.llm.bpe import decode_tokens, encode_texts
+from cupel.llm.pieces import SPLIT_PATTERN, Splitter
+from cupel.llm.vocabulary import load_vocabulary
+from tests.llm.support import library_encoder
 from tests.support import assert_rows, frame
 
 
@@ -15,9 +21,8 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def encode(vocabulary):
-    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks}
-    return tiktoken.Encoding("check", special_tokens={}, **options).encode_ordinary
+def encode():
+    return library_encoder()
 
 
 @pytest.mark.parametrize(("chunk", "overlap"), [(1, 0), (7, 3), (16, 16), (4096, 64)])
@@ -36,9 +41,27 @@ def test_seams_anywhere_give_the_ids_of_one_scan(spark, vocabulary, encode, chun
     )
 
 
-def test_a_very_long_piece(vocabulary, encode):
-    piece = "".join(random.Random(0).choices("aeinrst", k=100_000))
-    assert merge_bytes(piece.encode(), vocabulary.ranks) == encode(piece)
+def test_pieces_are_the_matches_of_the_pattern():
+    chance, splitter = random.Random(0), Splitter()
+    texts = ["".join(chance.choices("''  \nstrevmld1!", k=n % 9)) for n in range(20_000)]
+    characters = map(chr, range(sys.maxunicode + 1))
+    assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
+    for text in (*texts, "a".join(assigned), "1".join(assigned), "!".join(assigned)):
+        ends = [match.end() for match in regex.finditer(SPLIT_PATTERN, text)]
+        assert splitter.bounds(text).tolist() == [0, *ends]
+
+
+def test_every_token_merges_into_itself_and_a_very_long_piece_like_any(vocabulary, encode):
+    long = "".join(random.Random(0).choices("aeinrst", k=100_000))
+    pieces = pa.array([long.encode(), *vocabulary.ranks], pa.large_binary())
+    expected = [encode(long), *([rank] for rank in vocabulary.ranks.values())]
+    assert vocabulary.encode(pieces).to_pylist() == expected
+
+
+def test_tables_without_any_text(spark, vocabulary):
+    blank = frame(spark, "doc_id long, text string", [(1, None)])
+    assert encode_texts(blank, vocabulary).collect() == [(1, [])]
+    assert encode_texts(blank.limit(0), vocabulary).collect() == []
 
 
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, vocabulary):

@@ -7,12 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
-import tiktoken
 
 from cupel.definitions import definitions
 from cupel.llm import queries
-from cupel.llm.bpe import load_vocabulary
-from tests.llm.support import sample_rows
+from tests.llm.support import library_encoder, sample_rows
 from tests.support import assert_matches_sql, assert_rows, data_folder
 
 SCALE = "sf0.001"
@@ -64,11 +62,9 @@ def test_page_texts_are_the_articles(spark):
 
 
 def test_token_digests_are_those_of_tiktoken(spark):
-    vocabulary = load_vocabulary()
-    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks}
-    encoding, expected = tiktoken.Encoding("check", special_tokens={}, **options), []
+    encode, expected = library_encoder(), []
     for row in sample_rows("documents"):
-        ids = encoding.encode_ordinary(row["text"])
+        ids = encode(row["text"])
         texts = " ".join(map(str, ids)), row["text"]
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         expected.append((row["doc_id"], len(ids), *digests))

@@ -45,7 +45,9 @@ class Graph:
         shares = np.cumsum([2 * sizes[0], *sizes[1:]])
         parts = np.split(slots, shares[:-1] * (len(slots) // shares[-1]))
         layers = [part.reshape(size, -1) for part, size in zip(parts, sizes)]
-        return cls((vectors / np.abs(vectors).max()).astype(np.float32), layers)
+        # Single precision is enough to navigate, once typical products lie near 1.
+        scaled = vectors / np.median(np.abs(vectors).max(axis=1))
+        return cls(scaled.clip(-1e15, 1e15).astype(np.float32), layers)
 
     def flat(self) -> tuple[np.ndarray, list[int]]:
         return np.concatenate(self.layers, axis=None), [len(layer) for layer in self.layers]

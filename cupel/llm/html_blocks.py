@@ -5,14 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-ARTICLE, MAIN, CONTENT, HEADER, FORM, FURNITURE = (
-    "article",
-    "main",
-    "content",
-    "header",
-    "form",
-    "furniture",
-)
+ARTICLE, MAIN, CONTENT = "article", "main", "content"
+HEADER, FORM, FURNITURE = "header", "form", "furniture"
 
 # HTML elements by how they affect the text of a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -56,6 +50,7 @@ _RAW_TEXT_END = {tag: re.compile(rf"(?i)</{tag}(?![^\s/>])[^>]*>?|\Z") for tag i
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"(?i)\b(?:class|id|role|hidden|style|itemprop)\b")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -93,6 +88,7 @@ class _Element:
 
 def split_blocks(html: str) -> tuple[list[Block], list[Region]]:
     """The visible blocks of a page in order, and the marked regions that hold any."""
+    html = _ENDLESS_REFERENCE.sub("\ufffd", html)
     page, position = _Page(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:

@@ -64,6 +64,7 @@ PAGES = {
         "<span hidden>x</span><button>x</button><style>p {}</style><p style='display: none'>x",
         ["a &lt; bold é 1 < 2 c", "d"],
     ),
+    "a reference too long to be a number": (f"<main>&#{'9' * 5000};", ["\ufffd"]),
     "no main text": (f"{MENU}<footer>{PROSE}</footer>", []),
 }
 

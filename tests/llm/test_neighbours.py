@@ -18,6 +18,7 @@ def test_recall_of_one_graph_after_a_round_trip_through_flat_arrays(shape):
     points = chance.normal(size=(1600, 24))
     if shape == "uneven norms":
         points *= chance.lognormal(size=(1600, 1))
+        points[-1] *= 1e30
     if shape == "one tight cluster":
         points[::3] = points[0] + 0.05 * points[::3]
     queries, points = points[:100], points[100:]

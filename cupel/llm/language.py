@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.rows import map_rows, pack, unpack
-from cupel.operators.ranking import keep_first, top_per_group
+from cupel.operators.ranking import keep_first
 from cupel.sources.literals import literal_rows
+from cupel.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -127,26 +128,27 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most ``texts_per_language`` distinct whole texts of each label.
 
-    Those with the smallest hashes are taken, so the model depends on neither ids nor layout nor
-    repeated rows. Rows with a null label or no letter are not used; with none left, the model calls
-    every text undetermined. Each machine is fitted by its own task. More than 256 labels are
-    refused, which bounds the model that is sent to the executors.
+    A label's texts are dealt by hash into that many slots, and the smallest hash of each slot is
+    taken, so the model depends on neither ids nor layout nor repeated rows. Rows with a null label
+    or no letter are not used; with none left, the model calls every text undetermined. Each machine
+    is fitted by its own task. More than 256 labels are refused, which bounds what is broadcast.
     """
     labelled = docs.select(
         F.col(label_column).cast("string").alias("label"),
         F.xxhash64(text_column).alias("hash"),
         F.col(text_column).alias("text"),
     ).where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-    hashes = labelled.select("label", "hash").distinct()
-    lowest = top_per_group(hashes, ["label"], ["hash"], texts_per_language)
-    cutoffs = dict(lowest.groupBy("label").max("hash").take(_MOST_LANGUAGES + 1))
-    if len(cutoffs) > _MOST_LANGUAGES:
+    slots = labelled.groupBy("label", F.pmod("hash", texts_per_language))
+    chosen = materialize(slots.agg(F.min("hash").alias("hash")).select("label", "hash"))
+    labels = [label for (label,) in chosen.select("label").distinct().take(_MOST_LANGUAGES + 1)]
+    if len(labels) > _MOST_LANGUAGES:
         raise ValueError(f"{label_column} holds more than {_MOST_LANGUAGES} languages")
 
-    top, *members = contests = _contests(sorted(cutoffs), families)
+    top, *members = contests = _contests(sorted(labels), families)
     weights = np.zeros((1 << _FEATURE_BITS, contests[-1].machines.stop), np.float32)
     if weights.size:
-        examples = _examples(labelled, cutoffs, contests)
+        sampled = labelled.join(F.broadcast(chosen), ["label", "hash"], "left_semi")
+        examples = _examples(keep_first(sampled, ["label", "hash"], ["text"]), contests)
         for machine, packed in _fit_machines(examples, cost).collect():
             weights[:, machine] = np.frombuffer(packed, np.float32)
     return LanguageModel(top, members, weights)
@@ -222,24 +224,17 @@ def _contests(labels: Sequence[str], families: Mapping[str, Sequence[str]]) -> l
     return contests
 
 
-def _examples(
-    labelled: DataFrame, cutoffs: Mapping[str, int], contests: Sequence[Contest]
-) -> DataFrame:
+def _examples(sampled: DataFrame, contests: Sequence[Contest]) -> DataFrame:
     """The sampled texts, once for each ``machine`` that learns from them, with their ``sign``."""
-    roles = {label: [] for label in cutoffs}
-    for contest in contests:
-        for machine, sides in contest.duels():
-            for side, sign in zip(sides, (1, -1)):
-                for label in contest.classes[side]:
-                    roles[label].append({"machine": machine, "sign": sign})
-    plan = literal_rows(
-        labelled.sparkSession,
-        [{"label": label, "cutoff": cutoffs[label], "roles": roles[label]} for label in cutoffs],
-        "label string, cutoff long, roles array<struct<machine: int, sign: int>>",
-    )
-    sampled = labelled.join(F.broadcast(plan), "label").where("hash <= cutoff")
-    distinct = keep_first(sampled, ["label", "hash"], ["text"])
-    return distinct.select(F.inline("roles"), "text", "hash", "label")
+    roles = [
+        {"label": label, "machine": machine, "sign": sign}
+        for contest in contests
+        for machine, sides in contest.duels()
+        for side, sign in zip(sides, (1, -1))
+        for label in contest.classes[side]
+    ]
+    plan = literal_rows(sampled.sparkSession, roles, "label string, machine int, sign int")
+    return sampled.join(F.broadcast(plan), "label")
 
 
 def _fit_machines(examples: DataFrame, cost: float) -> DataFrame:

@@ -7,7 +7,7 @@ find the repeats, and a window that most documents share is reduced before its s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import attach, pack, unpack
+from cupel.llm.rows import attach, once, pack, unpack
 from cupel.operators.joins import skew_join
 from cupel.sources.scratch import materialize
 
@@ -30,24 +30,9 @@ def remove_repeated_lines(
     ids come last. Rows equal in id and text count as one document and get the same result; other
     rows with one id are ordered by a hash of their text.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one line")
-    key = F.struct(
-        F.isnull(id_column).alias("unnamed"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("version"),
-    )
-    packed = pack(docs, doc=key, text=F.col(text_column))
-    spans = _merged_spans(_later_occurrences(materialize(_windows(packed, window))))
-    marked = attach(packed, spans, "doc", "left").select(
-        "row",
-        "text",
-        F.when(F.isnotnull("spans"), F.split("text", "\n")).alias("lines"),
-        F.coalesce("spans", F.array().cast(_NO_SPANS)).alias("spans"),
-    )
     return unpack(
-        marked,
-        **{text_column: F.when(F.isnull("lines"), F.col("text")).otherwise(_rest_of_lines())},
+        _cleaned(docs, window, id_column, text_column),
+        **{text_column: F.col("text")},
         removed_spans=F.col("spans"),
         removed_lines=F.aggregate("spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"]),
     )
@@ -57,12 +42,31 @@ def drop_repeated_lines(
     docs: DataFrame, window: int = 3, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The given columns with cleaned texts, without the documents that lost all their words."""
-    nested = pack(docs, doc_id=F.col(id_column), text=F.col(text_column))
-    cleaned = remove_repeated_lines(nested, window)
-    remaining = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(f"[^{_BLANKS}]"))
+    cleaned = _cleaned(docs, window, id_column, text_column)
+    remaining = cleaned.where((F.size("spans") == 0) | F.col("text").rlike(f"[^{_BLANKS}]"))
     return unpack(remaining, **{text_column: F.col("text")})
 
 
+def _cleaned(docs: DataFrame, window: int, id_column: str, text_column: str) -> DataFrame:
+    """Each packed ``row`` with its removed ``spans`` and the ``text`` that remains."""
+    if window < 1:
+        raise ValueError("a window needs at least one line")
+    key = F.struct(
+        F.isnull(id_column).alias("unnamed"),
+        F.col(id_column).alias("id"),
+        F.xxhash64(text_column).alias("version"),
+    )
+    packed, text = pack(docs, doc=key), F.col("row")[text_column]
+    windows = materialize(_windows(packed.withColumn("text", text), window))
+    marked = attach(packed, _merged_spans(_later_occurrences(windows)), "doc", "left")
+    lines = once(F.when(F.isnotnull("spans"), F.split(text, "\n")))
+    return marked.withColumn("lines", lines).select(
+        "row",
+        F.when(F.isnull("lines"), text).otherwise(_rest_of_lines()).alias("text"),
+        F.coalesce("spans", F.array().cast(_NO_SPANS)).alias("spans"),
+    )
+
+
 def _windows(packed: DataFrame, size: int) -> DataFrame:
     """One row per window: two halves of its hash, its document and its range of lines."""
 

@@ -40,6 +40,11 @@ def attach(docs: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> D
     return skew_join(docs, facts.hint("shuffle_hash"), key, how)
 
 
+def once(value: Column) -> Column:
+    """A costly column that the optimizer may not copy into later filters and functions."""
+    return F.explode(F.array(value))
+
+
 def or_empty(column: str) -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

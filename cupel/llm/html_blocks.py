@@ -64,6 +64,11 @@ class Block:
     shared_depth: int
     """How many block elements hold both this block and the one before it."""
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_density)
+
 
 @dataclass
 class Region:

@@ -8,24 +8,13 @@ the element that holds the article count as good neighbours for the blocks insid
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.html_blocks import (
-    ARTICLE,
-    CONTENT,
-    FORM,
-    FURNITURE,
-    HEADER,
-    HEADINGS,
-    MAIN,
-    Block,
-    Region,
-    split_blocks,
-)
+from cupel.llm.html_blocks import HEADINGS, Block, split_blocks
+from cupel.llm.page_layout import headline_box, read_layout
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
 
@@ -72,8 +61,8 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules) -> str:
     blocks, regions = split_blocks(html.removeprefix("\ufeff"))
-    furniture, article = _read_markup(blocks, regions, rules)
-    if not any(article) and (box := _headline_box(blocks, furniture)):
+    furniture, article = read_layout(blocks, regions, rules.long_length)
+    if not any(article) and (box := headline_box(blocks, furniture)):
         furniture = [out or place not in box for place, out in enumerate(furniture)]
         if all(blocks[place].link_density <= rules.max_link_density for place in box):
             article = [place in box for place in range(len(blocks))]
@@ -83,7 +72,7 @@ def main_text(html: str, rules: BlockRules) -> str:
         labels, edge = [classify(block, rules, in_article=True) for block in blocks], GOOD
     else:
         labels = [BAD if out else classify(block, rules) for block, out in zip(blocks, furniture)]
-        edge = BAD
+        labels, edge = _with_some_good(blocks, labels, furniture, rules), BAD
     decided = inherit(blocks, labels, edge)
     return "\n\n".join(block.text for block, label in zip(blocks, decided) if label == GOOD)
 
@@ -104,13 +93,11 @@ def classify(block: Block, rules: BlockRules, in_article: bool = False) -> str:
 def inherit(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> list[str]:
     """The second pass; ``edge`` stands in for the neighbours beyond the first and last block.
 
-    Neighbours that agree decide. Between a good and a bad one, nearly good blocks are good, as are
-    headings above good text, and short blocks follow the neighbour that is nearer in the element
-    tree; at equal distance only a paragraph that ends a sentence is good. In an article, bad blocks
-    are lists of links, and take along only what is boxed with them.
+    Neighbours that agree decide. Between a good and a bad one, a heading above good text is good,
+    and other blocks follow the neighbour that is nearer in the element tree; at equal distance only
+    a paragraph that is nearly good or ends a sentence is good. In an article, bad blocks are lists
+    of links, and take along only the short blocks that are boxed with them.
     """
-    if edge == BAD and GOOD not in labels:
-        labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
     depths = [block.shared_depth for block in blocks[1:]]
     floor = min(depths, default=0) if edge == GOOD else 0
     before = _nearest_decided(labels, [floor, *depths], edge)
@@ -123,9 +110,10 @@ def inherit(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> list[s
         )
         if edge == GOOD:
             return block.tag == "h1" or label == NEARLY_GOOD or max(good, floor) >= bad
-        if label == NEARLY_GOOD or block.tag in HEADINGS and following[0] == GOOD:
-            return good >= 0
-        return good > bad or good == bad and block.tag == "p" and block.text[-1] in ".!?"
+        if block.tag in HEADINGS and following[0] == GOOD:
+            return True
+        reads_on = block.tag == "p" and (label == NEARLY_GOOD or block.text[-1] in ".!?")
+        return good > bad or good == bad and reads_on
 
     return [
         label if label in (GOOD, BAD) else GOOD if is_good(block, label, *neighbours) else BAD
@@ -133,6 +121,20 @@ def inherit(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> list[s
     ]
 
 
+def _with_some_good(
+    blocks: Sequence[Block], labels: list[str], furniture: Sequence[bool], rules: BlockRules
+) -> list[str]:
+    """Where no block is good, the best kind that the page has becomes so.
+
+    These are nearly good blocks, then long ones in a language without known stop words, then short
+    ones on a page that has nothing else.
+    """
+    long = [not out and block.prose >= rules.long_length for block, out in zip(blocks, furniture)]
+    kinds = [[label == wanted for label in labels] for wanted in (GOOD, NEARLY_GOOD)]
+    best = next(filter(any, [*kinds, long]), [BAD not in labels] * len(labels))
+    return [GOOD if chosen else label for label, chosen in zip(labels, best)]
+
+
 def _nearest_decided(
     labels: Sequence[str], depths: Sequence[int], edge: str
 ) -> Iterator[tuple[str, float]]:
@@ -143,94 +145,3 @@ def _nearest_decided(
         yield last, shared
         if label in (GOOD, BAD):
             last, shared = label, float("inf")
-
-
-def _read_markup(
-    blocks: Sequence[Block], regions: Sequence[Region], rules: BlockRules
-) -> tuple[list[bool], list[bool]]:
-    """Which blocks the markup marks as furniture, and which as the article."""
-    prose = [len(block.text) * (1 - block.link_density) for block in blocks]
-    headlines = [block.tag == "h1" for block in blocks]
-    prose_in, headlines_in = _Totals(prose), _Totals(headlines)
-    long_in = _Totals(length >= rules.long_length for length in prose)
-    main_in = _Totals(_covered(blocks, (r for r in regions if r.kind == MAIN)))
-    declared = _covered(blocks, (r for r in regions if r.kind in (ARTICLE, MAIN, CONTENT)))
-
-    def wraps_page(region: Region) -> bool:
-        """A wrapper named after the sidebar that it makes room for, or a form around everything."""
-        holds_most = 2 * prose_in[region] > prose_in.all and long_in[region]
-        holds_main = 0 < main_in.all == main_in[region] < region.stop - region.first
-        return holds_main or bool(holds_most and (headlines_in[region] or region.kind == FORM))
-
-    marked = [r for r in regions if r.kind in (FURNITURE, FORM, HEADER) and not wraps_page(r)]
-    headers = _covered(blocks, (r for r in marked if r.kind == HEADER))
-    others = _covered(blocks, (r for r in marked if r.kind != HEADER))
-    furniture = [
-        other or header and not (inside and block.tag in HEADINGS)
-        for block, header, other, inside in zip(blocks, headers, others, declared)
-    ]
-
-    own_headlines = [headline and not out for headline, out in zip(headlines, furniture)]
-    own_prose = _Totals(0 if out else length for length, out in zip(prose, furniture))
-    article = _covered(blocks, _article_regions(regions, own_prose, _Totals(own_headlines)))
-    if any(article) and not any(map(min, article, own_headlines)):
-        above = [place for place in range(article.index(True)) if own_headlines[place]]
-        if above and not blocks[above[-1]].link_density:
-            article[above[-1]] = True
-    return furniture, article
-
-
-def _article_regions(
-    regions: Sequence[Region], prose: "_Totals", headlines: "_Totals"
-) -> list[Region]:
-    """The declared article, if it is believable: teasers and comments use the same tag."""
-    for kind in (ARTICLE, MAIN, CONTENT):
-        found = [region for region in regions if region.kind == kind and prose[region]]
-        if kind != CONTENT and (titled := [region for region in found if headlines[region]]):
-            return titled
-        largest = max((prose[region] for region in found), default=0)
-        if largest * (2 if kind == CONTENT else 3) > prose.all:
-            return [region for region in found if 4 * prose[region] >= largest]
-    return []
-
-
-def _headline_box(blocks: Sequence[Block], furniture: Sequence[bool]) -> range:
-    """On a page that declares no article: the smallest element with the headline and most prose.
-
-    The prose outside it, such as unmarked comments, is not part of the text. Gives no blocks if
-    there is no headline or the element is the whole page.
-    """
-    own = [place for place, out in enumerate(furniture) if not out]
-    prose = {place: len(blocks[place].text) * (1 - blocks[place].link_density) for place in own}
-    first = next((place for place in own if blocks[place].tag == "h1" and prose[place]), None)
-    if first is None:
-        return range(0)
-    depths = [-1, *(block.shared_depth for block in blocks[1:]), -1]
-    stop, missing = first + 1, (sum(prose.values()) - prose[first]) / 2
-    while missing >= 0 and (depth := max(depths[first], depths[stop])) >= 0:
-        while depths[first] >= depth:
-            first -= 1
-            missing -= prose.get(first, 0)
-        while depths[stop] >= depth:
-            missing -= prose.get(stop, 0)
-            stop += 1
-    return range(first, stop) if stop - first < len(blocks) else range(0)
-
-
-class _Totals:
-    """Sums of a value per block over any region, each in constant time."""
-
-    def __init__(self, values: Iterable[float]):
-        self._before = [0, *accumulate(values)]
-        self.all = self._before[-1]
-
-    def __getitem__(self, region: Region) -> float:
-        return self._before[region.stop] - self._before[region.first]
-
-
-def _covered(blocks: Sequence[Block], regions: Iterable[Region]) -> list[bool]:
-    steps = [0] * (len(blocks) + 1)
-    for region in regions:
-        steps[region.first] += 1
-        steps[region.stop] -= 1
-    return [count > 0 for count in accumulate(steps[:-1])]

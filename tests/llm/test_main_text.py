@@ -53,6 +53,13 @@ PAGES = {
         f"<div><div><b>A reader</b><p>{OTHER}</div></div>",
         ["Title", PROSE, KEYWORDS, PROSE],
     ),
+    "nested articles, advert labels and all below a comments heading go": (
+        f"<div class=sidebar-left><article><h1>Title</h1><p>{PROSE}<p>Advertisement<p>{PROSE}"
+        f"<article>First!</article><h2>Comments (2)</h2><p>{OTHER}</article></div>",
+        ["Title", PROSE, PROSE],
+    ),
+    "a language without known stop words": (f"{MENU}<p>{'月が出た。' * 40}", ["月が出た。" * 40]),
+    "a page with nothing but short text": ("<p>Hello<p>again", ["Hello", "again"]),
     "wrappers around the whole page are not furniture": (
         f"<form><div class='layout-sidebar'><h1>Title</h1><p>{PROSE}</p>"
         "<div class=sidebar>More</div></div></form>",

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from cupel.catalog import marts
-from cupel.catalog.works import BLOCKED_GENRES, KINDS, silver_steps
+from cupel.catalog.works import BLOCKED_GENRES, KINDS, YEAR_SLICE, silver_steps
 from cupel.operators.summaries import union_tagged
 from cupel.plans.declaration import Job, Mart, Source
 from cupel.quality.checks import in_range, not_empty, not_null, unique
@@ -18,7 +18,6 @@ MARTS = {
     "format_stats": marts.format_stats,
     "episode_bucket_stats": marts.episode_bucket_stats,
 }
-YEAR_SLICE = "ano_fatiamento"
 _NEVER_EMPTY = ("genre_stats", "decade_stats")
 
 WORK_CHECKS = (
@@ -42,12 +41,13 @@ def catalog_job(
     blocked: Sequence[str] = BLOCKED_GENRES,
     strict: bool = True,
     by_year_slice: bool = False,
+    traced: bool = False,
 ) -> Job:
     """The job for the given kinds and marts, leaving out works with a ``blocked`` genre.
 
     Bronze holds the declared fields as text and each page as it came, so nothing is lost when the
     service adds a field or changes a type; Silver does the typing. A Bronze layer that is stored
-    ``by_year_slice`` can be backfilled.
+    ``by_year_slice`` can be backfilled, and ``traced`` works tell which record they come from.
     """
     sources = [
         Source(
@@ -58,7 +58,7 @@ def catalog_job(
             keep_raw=True,
             slice_by=[YEAR_SLICE] if by_year_slice else [],
             bronze_checks=[not_empty()],
-            silver=silver_steps(kind, blocked),
+            silver=silver_steps(kind, blocked, traced),
             silver_checks=WORK_CHECKS,
         )
         for kind in kinds

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.catalog import collection, genres, insights, marts, models
-from cupel.catalog.job import YEAR_SLICE, catalog_job
-from cupel.catalog.works import BLOCKED_GENRES, WORK, read_pages, records_of, silver_steps, works_of
+from cupel.catalog.job import catalog_job
+from cupel.catalog.works import (
+    BLOCKED_GENRES,
+    WORK,
+    YEAR_SLICE,
+    read_pages,
+    records_of,
+    silver_steps,
+    works_of,
+)
 from cupel.operators.joins import skew_join
 from cupel.operators.refine import refine
 from cupel.operators.summaries import union_tagged
@@ -249,24 +257,18 @@ def catalog_slice_backfill(
     Gives the works that remain, each with its page and the number of pages in that page's slice.
     """
     lake = lake or Lake.temporary(spark)
-    job = catalog_job(marts=[], strict=False, by_year_slice=True)
+    job = catalog_job(marts=[], strict=False, by_year_slice=True, traced=True)
     earlier, later = collection.split_at(read_pages(spark, data_dir), day)
     run_job(job, lake, inputs=earlier)
     run_job(job, lake, inputs=later, backfill=True)
 
-    def stored(layer: str) -> dict[str, DataFrame]:
-        return {kind: lake.read(layer, job.name, kind) for kind in later}
+    def stored(layer: str, *columns: str) -> DataFrame:
+        tables = {k: lake.read(layer, job.name, k).select(*columns) for k in later}
+        return union_tagged(tables, "kind").withColumn("slice", F.struct("kind", YEAR_SLICE))
 
-    pages, year_slice = stored("bronze"), F.struct("kind", YEAR_SLICE).alias("slice")
-    sizes = union_tagged({kind: rows.select(YEAR_SLICE) for kind, rows in pages.items()}, "kind")
-    origins = skew_join(
-        works_of(pages, "id", page_columns=[YEAR_SLICE]).select(*WORK, "file_path", year_slice),
-        sizes.groupBy(year_slice).agg(F.count("*").alias("slice_pages")),
-        "slice",
-    )
-    figures = ("start_year", "average_score", "popularity")
-    works = union_tagged(stored("silver"), "kind").join(origins, WORK)
-    return works.select(*WORK, *figures, f"slice.{YEAR_SLICE}", "file_path", "slice_pages")
+    figures = ("id", "start_year", "average_score", "popularity", YEAR_SLICE, "file_path")
+    sizes = stored("bronze", YEAR_SLICE).groupBy("slice").agg(F.count("*").alias("slice_pages"))
+    return skew_join(stored("silver", *figures), sizes, "slice").drop("slice")
 
 
 def _refine_kind(spark: SparkSession, data_dir: str, lake: Lake | None, kind: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Runs of the catalogue job from a folder of delivered page files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +61,8 @@ def land_pages(lake: Lake, source_base: str) -> DataFrame:
 
 def trace_typing(lake: Lake, source_base: str) -> DataFrame:
     """Load Bronze and Silver, and set each work's typed figures beside those that Bronze holds."""
-    job, origin = catalog_job(marts=[], strict=False), ["file_path", "position"]
-    traceable = [replace(s, silver=replace(s.silver, drop=())) for s in job.sources]
-    run_job(replace(job, sources=traceable), lake, source_base=source_base)
+    job, origin = catalog_job(marts=[], strict=False, traced=True), ["file_path", "position"]
+    run_job(job, lake, source_base=source_base)
     works = {}
     for kind in (source.name for source in job.sources):
         delivered = explode_records(lake.read("bronze", job.name, kind), RECORDS).select(

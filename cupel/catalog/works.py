@@ -27,6 +27,7 @@ TRUSTED_POPULARITY = 1000
 
 RECORDS = Explode("data", "record", "position")
 ORIGIN = ("coletado_utc", "file_path", "position")
+YEAR_SLICE = "ano_fatiamento"
 NEWEST_FIRST = tuple(f"{column} DESC NULLS LAST" for column in ORIGIN)
 
 # The Silver columns in stored order: name, record field, type and the only kind that has it.
@@ -74,17 +75,22 @@ def rejection(blocked: Sequence[str] = BLOCKED_GENRES) -> str:
              WHEN {has_null_tag("genres")} THEN 'null_genre' END"""
 
 
-def silver_steps(kind: str, blocked: Sequence[str] = BLOCKED_GENRES) -> Refinement:
-    """The steps from a kind's Bronze pages to its Silver table."""
-    columns = _columns_of(kind)
+def silver_steps(
+    kind: str, blocked: Sequence[str] = BLOCKED_GENRES, traced: bool = False
+) -> Refinement:
+    """The steps from a kind's Bronze pages to its Silver table.
+
+    ``traced`` works keep the file, year slice and list position of their record.
+    """
+    columns, trace = _columns_of(kind), {YEAR_SLICE: "int"} if traced else {}
     return Refinement(
         explode=RECORDS,
-        select=[*(f"record.{path} AS {name}" for name, path, _ in columns), *ORIGIN],
-        casts=_integer_casts(columns),
+        select=[*(f"record.{path} AS {name}" for name, path, _ in columns), *ORIGIN, *trace],
+        casts=_integer_casts(columns) | trace,
         where=f"{rejection(blocked)} IS NULL",
         dedup=["id"],
         prefer=NEWEST_FIRST,
-        drop=["file_path", "position"],
+        drop=[] if traced else ["file_path", "position"],
     )
 
 

@@ -132,15 +132,16 @@ class Table:
     def publish(self, staged: Staged, replacing: Sequence[str] | None = None) -> None:
         """Make a staged write the whole table, or add it in place of some partitions only."""
         current = self.recover()
-        if replacing is None or current is None:
+        if replacing is None or not self.location.exists():
             self._commit(staged, [_EVERYTHING])
             return
         offered = staged.layout
-        if (current.format, current.partition_by) != (offered.format, offered.partition_by):
+        storage = offered.format, offered.partition_by
+        if current is None or (current.format, current.partition_by) != storage:
             staged.discard()
             raise ValueError(
-                f"{self.location.uri} is {current.format} split by {current.partition_by}, "
-                "and can be stored otherwise only as a whole"
+                f"{self.location.uri} is no {offered.format} table split by "
+                f"{offered.partition_by}, and can become one only by a full overwrite"
             )
         layout = replace(current, notes=current.notes | offered.notes)
         self._commit(replace(staged, layout=layout), [*replacing, _DESCRIPTION])

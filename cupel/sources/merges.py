@@ -7,13 +7,13 @@ that its batch touches, so readers find finished rows and pay nothing.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import column_named
 from cupel.operators.ranking import keep_first
 from cupel.operators.summaries import union_all
-from cupel.sources.lake import KEY_BUCKET, Table
+from cupel.sources.lake import KEY_BUCKET, Staged, Table
 from cupel.sources.schemas import conform
 from cupel.threads import side_by_side
 
@@ -29,55 +29,70 @@ def upsert(
 ) -> list[str]:
     """Keep per key the first of the stored and new rows in the ``prefer`` order.
 
-    On a tie the later write wins, whatever the batch's size, so replaying a batch changes nothing.
+    On a tie the later write wins, whatever its size, and merging a batch twice changes nothing.
     A row whose boolean column ``deleted`` is true removes its key. It is kept in the table
     ``<name>.deleted``, so that an older row arriving late cannot bring the key back.
 
     ``bucket_by`` names the keys that choose a row's folder, by default all. A new table gets as
     many folders as the lake's ``key_buckets``. Returns the folders that were rewritten.
     """
-    deletions = table.lake.table(table.layer, table.job, f"{table.name}.deleted")
     rule = {"keys": list(keys), "prefer": list(prefer), "bucket_by": list(bucket_by or keys)}
     current = table.recover()
     notes = current.notes if current else {**rule, "buckets": table.lake.key_buckets}
     if any(notes.get(name) != value for name, value in rule.items()):
         raise ValueError(f"{table.location.uri} is not kept by {keys} in order {prefer}")
 
-    # Spark shuffles by this same hash, so each task of the merge writes to few folders.
-    bucket = F.pmod(F.hash(*notes["bucket_by"]), notes["buckets"])
-    is_deleted = F.col(deleted).eqNullSafe(True) if deleted else F.lit(False)
-    rows = rows.withColumn("_deleted", is_deleted).drop(deleted or "")
+    rows = _flagged(rows, F.col(deleted).eqNullSafe(True) if deleted else False).drop(deleted or "")
     if current:
-        rows = conform(rows, table.read([]).withColumn("_deleted", F.lit(False)).schema)
-    folder = F.concat(F.lit(f"{KEY_BUCKET}="), bucket)
-    folders = [F.collect_set(folder), F.collect_set(F.when(F.col("_deleted"), folder))]
-    batch = table.stage(rows, observe=[F.array_join(names, " ") for names in folders])
+        rows = conform(rows, _flagged(table.read([]), False).schema)
+    folders = [_folder(notes), F.when(F.col("_deleted"), _folder(notes))]
+    batch = table.stage(rows, observe=[F.array_join(F.collect_set(f), " ") for f in folders])
+    touched, with_deletes = (names.split() for names in batch.observed)
     try:
-        touched, with_deletes = (names.split() for names in batch.observed)
-        stored = [table.read(touched).withColumn("_deleted", F.lit(False))] if current else []
-        buried = [deletions.read(touched)] if deletions.recover() else []
-        buried = [rows.withColumn("_deleted", F.lit(True)) for rows in buried]
-
-        merges = {}
-        if with_deletes:
-            due = F.col("_deleted") & folder.isin(with_deletes)
-            newest = _newest([own.where(due) for own in (batch.read(), *buried)], keys, prefer)
-            merges[deletions] = newest, with_deletes
-        newest = _newest([batch.read(), *stored, *buried], keys, prefer)
-        merges[table] = newest.where("NOT _deleted"), touched
-
-        def stage(target: Table):
-            merged = merges[target][0].drop("_deleted").withColumn(KEY_BUCKET, bucket)
-            return target.stage(merged, [KEY_BUCKET], **notes)
-
-        writes = side_by_side(table.lake.spark, [partial(stage, target) for target in merges])
-        for (target, (_, replaced)), staged in zip(merges.items(), writes):
-            target.publish(staged, replaced)
+        _merge(table, batch.read(), notes, touched, with_deletes)
     finally:
         batch.discard()
     return touched
 
 
+def _merge(
+    table: Table, batch: DataFrame, notes: dict, touched: list[str], with_deletes: list[str]
+) -> None:
+    """Write both tables side by side, and publish the deletions first."""
+    deletions = table.lake.table(table.layer, table.job, f"{table.name}.deleted")
+    stored = [_flagged(table.read(touched), False)] if table.exists() else []
+    buried = [_flagged(deletions.read(touched), True)] if deletions.recover() else []
+    newest = partial(_newest, keys=notes["keys"], prefer=notes["prefer"])
+
+    plans = []
+    if with_deletes:
+        due = F.col("_deleted") & _folder(notes).isin(with_deletes)
+        gone = newest([own.where(due) for own in (batch, *buried)])
+        plans.append((deletions, gone, with_deletes))
+    plans.append((table, newest([batch, *stored, *buried]).where("NOT _deleted"), touched))
+
+    def stage(target: Table, rows: DataFrame) -> Staged:
+        placed = rows.drop("_deleted").withColumn(KEY_BUCKET, _bucket(notes))
+        return target.stage(placed, [KEY_BUCKET], **notes)
+
+    writes = side_by_side(table.lake.spark, [partial(stage, *plan[:2]) for plan in plans])
+    for (target, _, replaced), staged in zip(plans, writes):
+        target.publish(staged, replaced)
+
+
+def _bucket(notes: dict) -> Column:
+    """Spark shuffles by this same hash, so each task of a merge writes to few folders."""
+    return F.pmod(F.hash(*notes["bucket_by"]), notes["buckets"])
+
+
+def _folder(notes: dict) -> Column:
+    return F.concat(F.lit(f"{KEY_BUCKET}="), _bucket(notes))
+
+
+def _flagged(rows: DataFrame, deleted: Column | bool) -> DataFrame:
+    return rows.withColumn("_deleted", F.lit(deleted))
+
+
 def _newest(writes: Sequence[DataFrame], keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
     """One row per key from writes given latest first. Ties within a write go by the row's hash."""
     rows = union_all(own.withColumn("_age", F.lit(age)) for age, own in enumerate(writes))

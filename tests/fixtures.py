@@ -33,8 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ansi.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -102,6 +102,13 @@ def test_a_publication_interrupted_at_any_step_adds_its_batch_once(spark, lake,
     assert seen_from_outside(table, "id", "batch") == [(n, b) for n in (0, 1) for b in range(8)]
 
 
+def test_a_folder_that_is_no_table_is_not_appended_to(spark, table):
+    spark.range(1).write.parquet(table.location.uri)
+    with pytest.raises(ValueError, match="full overwrite"):
+        table.append(spark.range(1))
+    assert seen_from_outside(table, "id") == [(0,)]
+
+
 def test_a_guarded_overwrite_refuses_new_and_retyped_columns(spark, table):
     table.overwrite(frame(spark, "a int, b string, c int", [(1, "x", 1)]))
     with pytest.raises(SchemaMismatch, match="added d; omitted c; retyped b"):

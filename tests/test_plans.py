@@ -10,11 +10,14 @@ from cupel.catalog import marts
 from cupel.catalog import queries as catalog
 from cupel.catalog.works import read_pages, works_of
 from cupel.operators.joins import skew_join
+from cupel.operators.refine import refine
 from cupel.quality import queries as quality
 from cupel.ratings.feed import rating_history
 from cupel.sources.datasets import read_dataset
 from cupel.sources.extract import extract
+from cupel.titles import people
 from cupel.titles import queries as titles
+from cupel.titles.job import EPISODE_STEPS, RATING_STEPS
 from tests.support import data_files, data_folder, final_plan, settings
 
 
@@ -56,6 +59,16 @@ def test_a_history_shuffles_its_changes_once_and_then_only_summaries(spark, tabl
     assert (plan.count("FileScan"), len(re.findall(r"- Exchange ", plan))) == (1, 3)
 
 
+@pytest.mark.alone
+def test_directors_meet_their_names_without_another_shuffle(spark, tables):
+    dumps = ("title_episode", "title_crew", "title_ratings", "name_basics")
+    episode, crew, ratings, names = (read_dataset(spark, tables, name) for name in dumps)
+    typed = refine(episode, EPISODE_STEPS), crew, refine(ratings, RATING_STEPS), names
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(people.director_stats(*typed))
+    assert len(re.findall(r"Exchange hashpartitioning\(director_id#\d+, \d+\)", plan)) == 2
+
+
 def test_pair_medians_need_no_sketch_per_pair(spark, tables):
     plan = final_plan(marts.genre_pair_stats(works_of(read_pages(spark, tables), "average_score")))
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan

@@ -22,7 +22,7 @@ from cupel.llm.entities import (
     kind_of,
     mention_pattern,
 )
-from cupel.llm.rows import pack, unpack
+from cupel.llm.rows import attach, once, pack, unpack
 from cupel.llm.surrogate_values import ATTEMPTS_PER_DRAW, candidate, in_spelling_of
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import keep_first
@@ -64,7 +64,7 @@ def replace_personal_data(
         in_spelling_of(*map(F.col, ("mention", "kind", "value", "surrogate"))).alias("replacement"),
     )
 
-    edited = skew_join(packed, materialize(_edits(found, replacements)), "content", "left")
+    edited = attach(packed, _edits(found, replacements), "content", "left")
     woven = F.zip_with(
         F.split(text, mention_pattern(F.col("name_words"))),
         "replacements",
@@ -111,12 +111,11 @@ def assign_surrogates(
 
 def _find_mentions(packed: DataFrame, text: Column, given_names: GivenNames) -> DataFrame:
     """For each distinct text with entities: its ``names``, ``mentions`` and their ``gaps``."""
-    # A generator keeps the optimizer from repeating a costly search in filters and projections.
     named = packed.select(
-        "content", text.alias("text"), _once(find_names(text, given_names)).alias("names")
+        "content", text.alias("text"), once(find_names(text, given_names)).alias("names")
     )
     pattern = mention_pattern(F.col("names.word"))
-    searched = named.withColumn("mentions", _once(F.regexp_extract_all("text", pattern, 0)))
+    searched = named.withColumn("mentions", once(F.regexp_extract_all("text", pattern, 0)))
     gaps = F.transform(F.split("text", pattern), lambda gap: F.length(gap))
     found = searched.where(F.size("mentions") > 0).select(
         "content", "names", "mentions", gaps.alias("gaps")
@@ -124,10 +123,6 @@ def _find_mentions(packed: DataFrame, text: Column, given_names: GivenNames) ->
     return keep_first(found, ["content"], ["content"])
 
 
-def _once(value: Column) -> Column:
-    return F.explode(F.array(value))
-
-
 def _spellings(found: DataFrame) -> DataFrame:
     """Each distinct ``mention`` with its ``kind``, canonical ``value`` and a name's ``style``."""
     styles = found.select(F.inline("names")).withColumnRenamed("word", "mention")

@@ -7,13 +7,14 @@ the session or patch something, run last, when nothing else does.
 """
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cupel import Lake
 
-_SHARED = ("spark", "odd_tables", "empty_tables")
+_SHARED = ("spark", "odd_tables", "empty_tables", "folders")
 _STARTED = pytest.StashKey[bool]()
 _IN_TURN, _EARLY, _ALONE = range(3)
 
@@ -54,4 +55,6 @@ def _needs(item: pytest.Function) -> set[str]:
 
 
 def _parameters(item: pytest.Function) -> dict:
-    return item.callspec.params if hasattr(item, "callspec") else {}
+    """The values that a test is given directly, as against the parameters of its fixtures."""
+    names = ",".join(str(mark.args[0]) for mark in item.iter_markers("parametrize"))
+    return {name: item.callspec.params[name] for name in re.findall(r"\w+", names)}

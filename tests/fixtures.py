@@ -1,5 +1,6 @@
 """The session, lakes and raw tables that the tests share."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from cupel import Lake
 from cupel.session import create_session
 from tests.odd_tables import odd_rows, write_tables
+from tests.support import data_folder
 
 # Thousands of tiny jobs spend more time on compiling and describing their plans than on their rows.
 _QUICK_START = {
@@ -59,3 +61,9 @@ def odd_tables(spark, tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def folders(odd_tables, empty_tables) -> Callable[[str], Path]:
+    """Gives the folder of the ``odd`` or ``empty`` tables, or of a sample such as ``sf0.01``."""
+    return lambda name: {"odd": odd_tables, "empty": empty_tables}.get(name) or data_folder(name)

@@ -13,21 +13,20 @@ from cupel.operators.refine import cast_columns
 from cupel.quality import queries, sketches
 from cupel.quality.suggest import as_declaration, suggest_checks
 from cupel.sources.datasets import read_dataset
-from tests.support import data_folder, frame, run_sql
+from tests.support import frame, run_sql
 
 BOUNDS = ("min", "max")
 
-
-@pytest.fixture(params=["usual", "odd", "empty"])
-def folder(request, odd_tables, empty_tables):
-    return {"usual": data_folder("sf0.1"), "odd": odd_tables, "empty": empty_tables}[request.param]
+on_each_folder = pytest.mark.parametrize("tables", ["sf0.1", "odd", "empty"])
 
 
 def exact(folder, sql: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(folder, sql).to_pylist()]
 
 
-def test_distinct_keys_are_estimated_within_five_percent(spark, folder):
+@on_each_folder
+def test_distinct_keys_are_estimated_within_five_percent(spark, folders, tables):
+    folder = folders(tables)
     estimates = queries.approx_key_counts(spark, str(folder)).collect()
     assert len(estimates) == 6
     for table, key, row_count, estimate in estimates:
@@ -36,7 +35,9 @@ def test_distinct_keys_are_estimated_within_five_percent(spark, folder):
         assert abs(estimate - keys) <= 0.05 * keys
 
 
-def test_all_dominant_keys_and_no_rare_ones_are_reported(spark, folder):
+@on_each_folder
+def test_all_dominant_keys_and_no_rare_ones_are_reported(spark, folders, tables):
+    folder = folders(tables)
     reported = queries.approx_frequent_keys(spark, str(folder)).collect()
     for table, column in queries.SKEW_PRONE_KEYS.items():
         sql = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1"
@@ -57,7 +58,9 @@ def test_a_key_at_the_threshold_is_found_among_many_rare_ones(spark):
     assert found.key_value == "hot" and abs(found.approx_rows - 3000) <= 300
 
 
-def test_vote_quantiles_are_values_of_about_the_right_rank(spark, folder):
+@on_each_folder
+def test_vote_quantiles_are_values_of_about_the_right_rank(spark, folders, tables):
+    folder = folders(tables)
     sql = f"""
         SELECT title_type, list(votes ORDER BY votes) FROM ({definitions()["typed_ratings"]})
         LEFT JOIN (SELECT tconst, min(title_type) AS title_type FROM title_basics GROUP BY tconst)
@@ -75,7 +78,9 @@ def test_vote_quantiles_are_values_of_about_the_right_rank(spark, folder):
             assert bisect_left(votes, value) - slack < rank <= bisect_right(votes, value) + slack
 
 
-def test_suggested_checks_pass_after_the_suggested_casts(spark, folder):
+@on_each_folder
+def test_suggested_checks_pass_after_the_suggested_casts(spark, folders, tables):
+    folder = folders(tables)
     declared = as_declaration(queries.suggest_quality_checks(spark, str(folder)))
     assert len(declared) == (3 if exact(folder, "SELECT 1 FROM title_basics LIMIT 1") else 0)
     for table, draft in declared.items():

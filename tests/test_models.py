@@ -10,10 +10,7 @@ from cupel.definitions import definitions
 from cupel.operators.regression import conjugate_gradients, fit_ridge
 from tests.support import assert_close, data_folder, frame, run_sql, settings, tuples
 
-
-@pytest.fixture(params=["usual", "odd"])
-def folder(request, odd_tables):
-    return data_folder("sf0.01") if request.param == "usual" else odd_tables
+on_each_folder = pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 
 
 def works_in(folder) -> dict[tuple, dict]:
@@ -26,7 +23,9 @@ def genre_flags(works: list[dict]) -> tuple[list[str], np.ndarray]:
     return genres, np.array([[g in work["genres"] for g in genres] for work in works], float)
 
 
-def test_genre_effects_solve_the_penalised_least_squares_problem(spark, folder):
+@on_each_folder
+def test_genre_effects_solve_the_penalised_least_squares_problem(spark, folders, tables):
+    folder = folders(tables)
     usable = [
         work
         for work in works_in(folder).values()
@@ -107,7 +106,9 @@ def test_without_training_works_there_are_no_estimates(spark, odd_tables):
     assert found == {("holdout", None), ("unscored", None)}
 
 
-def test_works_lie_in_the_segment_with_the_nearest_mean(spark, folder):
+@on_each_folder
+def test_works_lie_in_the_segment_with_the_nearest_mean(spark, folders, tables):
+    folder = folders(tables)
     tagged = {key: work for key, work in works_in(folder).items() if work["genres"]}
     found = queries.genre_segments(spark, str(folder)).collect()
     assert sorted((row.kind, row.id) for row in found) == sorted(tagged)

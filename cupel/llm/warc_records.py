@@ -3,10 +3,13 @@
 import base64
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from io import BufferedReader
 from typing import NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
+_HEAD_BYTES = 64 << 10
+"""Skimming looks for a record's WARC and HTTP headers in so many of its first bytes."""
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 _FIELD = re.compile(r"(?m)^([^:\s]+):(.*(?:\n[ \t].*)*)")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
@@ -41,14 +44,68 @@ def parse_record(data: bytes) -> Record:
             data = zlib.decompress(data, _GZIP)
         except zlib.error as error:
             raise ValueError(f"the record cannot be decompressed: {error}") from error
+    warc, length, rest = _split_record(data)
+    if length > len(rest):
+        raise ValueError("the record is cut off")
+    return _record(warc, rest[:length])
+
+
+def skim_records(stream: BufferedReader) -> Iterator[tuple[int, int, Record]]:
+    """The offset, stored length and headers of each record of a WARC file, in bounded memory."""
+    offset = 0
+    while first := stream.peek(1)[:1]:
+        if first in b"\r\n":
+            offset += len(stream.read(1))
+            continue
+        size, warc, block = (_skim_gzipped if first == b"\x1f" else _skim_plain)(stream)
+        yield offset, size, _record(warc, block)._replace(payload=b"")
+        offset += size
+
+
+def _skim_gzipped(stream: BufferedReader) -> tuple[int, dict[str, str], bytes]:
+    inflater, head, size, plain_size = zlib.decompressobj(_GZIP), b"", 0, 0
+    while not inflater.eof:
+        if not (data := stream.peek(1)):
+            raise ValueError("the record is cut off")
+        try:
+            plain = inflater.decompress(data)
+        except zlib.error as error:
+            raise ValueError(f"the record cannot be decompressed: {error}") from error
+        head += plain[: _HEAD_BYTES - len(head)]
+        size += len(stream.read(len(data) - len(inflater.unused_data)))
+        plain_size += len(plain)
+    warc, length, rest = _split_record(head)
+    if plain_size > len(head) - len(rest) + length + len(b"\r\n\r\n"):
+        raise ValueError("the records are not gzipped one by one")
+    return size, warc, rest[:length]
+
+
+def _skim_plain(stream: BufferedReader) -> tuple[int, dict[str, str], bytes]:
+    head = line = stream.readline(_HEAD_BYTES)
+    while line.strip(b"\r\n") and len(head) < _HEAD_BYTES:
+        head += (line := stream.readline(_HEAD_BYTES))
+    warc, length, _ = _split_record(head)
+    block = stream.read(min(length, _HEAD_BYTES))
+    unread = length - len(block)
+    while unread:
+        if not (skipped := len(stream.read(min(unread, _HEAD_BYTES)))):
+            raise ValueError("the record is cut off")
+        unread -= skipped
+    return len(head) + length, warc, block
+
+
+def _split_record(data: bytes) -> tuple[dict[str, str], int, bytes]:
+    """The WARC headers, the length of the block that they declare, and what follows them."""
     if not data.startswith(b"WARC/"):
         raise ValueError("no WARC record begins here")
     _, warc, rest = _split_message(data)
-    length = int(warc.get("content-length", -1))
-    if not 0 <= length <= len(rest):
-        raise ValueError("the record is cut off or has no length")
+    if not (length := warc.get("content-length", "")).isdecimal():
+        raise ValueError("the record has no length")
+    return warc, int(length), rest
+
 
-    status, http, payload = None, None, rest[:length]
+def _record(warc: dict[str, str], block: bytes) -> Record:
+    status, http, payload = None, None, block
     if payload and warc.get("content-type", "").startswith("application/http"):
         first_line, http, payload = _split_message(payload)
         if code := re.match(r"HTTP/\S+ +(\d{3})", first_line):

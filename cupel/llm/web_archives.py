@@ -7,12 +7,15 @@ filtered out of the index are never fetched::
 
     index = read_index(list_archives(spark, "s3a://crawl/2025"))
     records = read_records(index.where("mime = 'text/html'"))
+    pages = records.select("url", payload_text().alias("html"))
 """
 
 import json
 import posixpath
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from io import BufferedReader
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -23,13 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.rows import map_rows, pack, unpack
-from cupel.llm.warc_records import parse_record
+from cupel.llm.warc_records import Record, parse_record, skim_records
 from cupel.llm.zip_directory import STORED, Member, read_directory, read_lines
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import keep_first
 
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _WARC_ENDINGS = (".warc", ".warc.gz")
+# The types of record that hold or stand for a captured resource.
+_CAPTURES = ("response", "resource", "revisit", "conversion")
+_SKIM_BYTES = 4 << 20
 _LARGEST_GAP = 64 << 10
 """Wanted records this close to each other are fetched by one request."""
 
@@ -37,7 +43,8 @@ _INDEX = "archive string, member string, offset long, length long, url string, c
 _RECORD = """
     archive string, offset long, record_type string, record_id string, refers_to string,
     url string, payload_digest string, warc_headers map<string, string>, http_status int,
-    http_headers map<string, string>, payload binary"""
+    http_headers map<string, string>, payload binary, error string"""
+_NO_ENTRY, _NO_RECORD = (None,) * 6, (None,) * len(Record._fields)
 
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
@@ -46,40 +53,56 @@ def list_archives(spark: SparkSession, folder: str, pattern: str = "*.wacz") ->
     return files.select(F.col("path").alias("archive"))
 
 
-def read_index(archives: DataFrame) -> DataFrame:
+def read_index(archives: DataFrame, *, strict: bool = True) -> DataFrame:
     """One row per indexed record of each ``archive``, with its byte range in the package.
 
     Gives ``archive``, ``member``, ``offset``, ``length``, ``url``, ``captured`` and ``mime``. Null
-    paths are skipped and repeated ones read once. An archive that is damaged, has no index or has
-    compressed its WARC files fails the job with its name, rather than losing records quietly.
+    paths are skipped and repeated ones read once. A WARC file that no index mentions is skimmed
+    from end to end by the archive's task, and its captures are listed all the same.
+
+    No record is lost quietly. An archive that is damaged or has compressed its WARC files fails the
+    job with its name or, unless ``strict``, ends its entries with a row that has only an ``error``.
+    Failures of the storage always raise, so that Spark tries the task again.
     """
 
     def entries(rows: Iterator[tuple]) -> Iterator[tuple]:
         for archive, _ in groupby(rows, itemgetter(0)):
             with _opened(archive) as file:
-                yield from ((archive, *entry) for entry in _index_entries(file))
+                try:
+                    yield from ((archive, *entry, None) for entry in _index_entries(file))
+                except ValueError as error:
+                    if strict:
+                        raise
+                    yield archive, *_NO_ENTRY, str(error)
 
     paths = archives.select("archive").where(F.isnotnull("archive"))
     dealt = _deal(paths, "archive").sortWithinPartitions("archive")
-    return map_rows(dealt, entries, f"{_INDEX}, mime string")
+    return map_rows(dealt, entries, f"{_INDEX}, mime string, error string")
 
 
-def read_records(index: DataFrame, span_bytes: int = 8 << 20) -> DataFrame:
+def read_records(index: DataFrame, span_bytes: int = 8 << 20, *, strict: bool = True) -> DataFrame:
     """Fetch and parse the record of each index row, by range reads of about ``span_bytes``.
 
     Gives ``archive``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``url``, the
     declared ``payload_digest`` in hex, ``warc_headers``, ``http_status``, ``http_headers`` and
-    ``payload``, which is empty for a revisit. A repeated index row gives its record again.
+    ``payload``, which is empty for a revisit. A repeated index row gives its record again, and one
+    without a byte range gives none. A damaged record fails the job or, unless ``strict``, gives a
+    row with only its place and an ``error``.
     """
 
     def records(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (archive, _), ranges in groupby(rows, itemgetter(0, 1)):
             with _opened(archive) as file:
                 for offset, data in _fetch(file, (row[2:] for row in ranges)):
-                    yield archive, offset, *parse_record(data)
+                    try:
+                        yield archive, offset, *parse_record(data), None
+                    except ValueError as error:
+                        if strict:
+                            raise
+                        yield archive, offset, *_NO_RECORD, str(error)
 
     span = F.floor(F.col("offset") / span_bytes).alias("span")
-    ranges = _deal(index.select("archive", span, "offset", "length"), "archive", "span")
+    ranges = _deal(index.select("archive", span, "offset", "length").dropna(), "archive", "span")
     return map_rows(ranges.sortWithinPartitions("archive", "offset"), records, _RECORD)
 
 
@@ -126,22 +149,45 @@ def _index_entries(file: pa.NativeFile) -> Iterator[tuple]:
     members = read_directory(file)
     warcs = {m.name.removeprefix("archive/"): m for m in members if m.name.endswith(_WARC_ENDINGS)}
     warcs = {posixpath.basename(name): member for name, member in warcs.items()} | warcs
-    indexes = [member for member in members if member.name.endswith(_INDEX_ENDINGS)]
-    if warcs and not indexes:
-        raise ValueError("there is no CDXJ index")
-    for index in indexes:
+    unlisted = {member.name: member for member in warcs.values()}
+    for index in (m for m in members if m.name.endswith(_INDEX_ENDINGS) and m.size):
         for line in read_lines(file, index):
             if line.strip() and not line.startswith(b"!"):
-                yield _index_entry(line, warcs)
+                entry = _index_entry(line, warcs)
+                unlisted.pop(entry[0], None)
+                yield entry
+    for member in unlisted.values():
+        yield from _skimmed_entries(file, member)
+
+
+def _skimmed_entries(file: pa.NativeFile, member: Member) -> Iterator[tuple]:
+    if member.method != STORED:
+        raise ValueError(f"{member.name} is not a stored member")
+    stream = pa.BufferedInputStream(file.get_stream(member.offset, member.size), _SKIM_BYTES)
+    for offset, length, record in skim_records(BufferedReader(stream)):
+        if record.record_type in _CAPTURES:
+            captured = re.sub(r"\D", "", record.warc_headers.get("warc-date", ""))[:14]
+            yield member.name, member.offset + offset, length, record.url, captured, _mime(record)
+
+
+def _mime(record: Record) -> str | None:
+    """The media type as a CDXJ index would state it."""
+    if record.record_type == "revisit":
+        return "warc/revisit"
+    headers = record.warc_headers if record.http_headers is None else record.http_headers
+    return headers.get("content-type", "").partition(";")[0].strip().lower() or None
 
 
 def _index_entry(line: bytes, warcs: dict[str, Member]) -> tuple:
-    _, captured, details = line.decode().split(" ", 2)
-    entry = json.loads(details)
-    member = warcs.get(entry["filename"])
+    try:
+        _, captured, details = line.decode().split(" ", 2)
+        entry = json.loads(details)
+        member = warcs.get(entry["filename"])
+        offset, length = int(entry["offset"]), int(entry["length"])
+    except (ValueError, KeyError, TypeError) as error:
+        raise ValueError(f"the index line {line[:80]} is no CDXJ entry") from error
     if member is None or member.method != STORED:
         raise ValueError(f"{entry['filename']} is not a stored member")
-    offset, length = int(entry["offset"]), int(entry["length"])
     if not 0 <= offset <= offset + length <= member.size:
         raise ValueError(f"the index points outside {member.name}")
     start = member.offset + offset

@@ -111,7 +111,7 @@ def _widen(values: tuple[int, ...], extra: bytes) -> list[int]:
     wide = []
     while len(extra) >= 4:
         tag, size = struct.unpack_from("<HH", extra)
-        if tag == _ZIP64_FIELD:
+        if tag == _ZIP64_FIELD and 4 + size <= len(extra):
             wide = list(struct.unpack_from(f"<{size // 8}Q", extra, 4))
         extra = extra[4 + size :]
     if values.count(_IN_ZIP64_FIELD) > len(wide):
@@ -126,5 +126,11 @@ def _inflate(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
         while chunk:
             if stream.eof:
                 stream = zlib.decompressobj(window_bits)
-            yield stream.decompress(chunk)
+            try:
+                plain = stream.decompress(chunk)
+            except zlib.error as error:
+                raise ValueError(f"a member cannot be decompressed: {error}") from error
+            yield plain
             chunk = stream.unused_data
+    if not stream.eof:
+        raise ValueError("a compressed member is cut off")

@@ -7,9 +7,10 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from cupel.llm.archive_writer import PAGE_ID_HEADER, write_archives
-from cupel.llm.warc_records import parse_record
+from cupel.llm.warc_records import format_record, parse_record, skim_records
 from cupel.llm.web_archives import list_archives, read_index, read_records, resolve_revisits
 from cupel.llm.zip_directory import read_directory, read_lines
 from cupel.sources.scratch import materialize
@@ -74,6 +75,54 @@ def test_only_the_wanted_records_of_a_foreign_archive_are_read(spark, tmp_path):
     assert sorted(records.collect()) == [("one.warc", b"body"), ("two.warc.gz", b"body")]
 
 
+def test_skimming_finds_plain_and_gzipped_records_of_any_size():
+    bodies = [b"", b"WARC/1.0\r\n\r\n", bytes(range(256)) * 2000]
+    plain = [response(f"u{n}", b"HTTP/2 200\n\n" + body) for n, body in enumerate(bodies)]
+    for data in (b"".join(plain), b"".join(map(gzip.compress, plain))):
+        found = list(skim_records(io.BufferedReader(io.BytesIO(data))))
+        assert [record.url for _, _, record in found] == ["u0", "u1", "u2"]
+        assert [parse_record(data[at:][:size]).payload for at, size, _ in found] == bodies
+        # Damaged on purpose.
+        for damaged in (data[:-9], data + b"text", gzip.compress(b"".join(plain))):
+            with pytest.raises(ValueError):
+                list(skim_records(io.BufferedReader(io.BytesIO(damaged))))
+
+
+def test_unlisted_files_are_skimmed_and_damage_is_reported(spark, tmp_path):
+    def page(url: str) -> bytes:
+        return gzip.compress(response(url, b"HTTP/2 200\nContent-Type: Text/HTML; a=b\n\nbody"))
+
+    def listing(**entry) -> str:
+        return f"key 2025 {json.dumps(entry)}"
+
+    # The second record of the first archive, and all other archives, are damaged on purpose.
+    with zipfile.ZipFile(tmp_path / "mixed.wacz", "w") as package:
+        package.writestr("archive/listed.warc.gz", (sound := page("listed")) + sound[:-9])
+        ranges = [(0, len(sound)), (len(sound), len(sound) - 9)]
+        lines = (listing(filename="listed.warc.gz", offset=at, length=n) for at, n in ranges)
+        package.writestr("indexes/index.cdxj", "\n".join(lines))
+        request = format_record({"WARC-Type": "request"}, b"GET /")
+        package.writestr("archive/unlisted.warc.gz", request + page("unlisted"))
+    with zipfile.ZipFile(tmp_path / "no-entry.wacz", "w") as package:
+        package.writestr("indexes/index.cdxj", listing(url="u"))
+    with zipfile.ZipFile(tmp_path / "cut-index.wacz", "w") as package:
+        package.writestr("indexes/index.cdx.gz", gzip.compress(b"\n" * 100)[:-9])
+    (tmp_path / "no-zip.wacz").write_bytes(b"text")
+
+    archives = list_archives(spark, str(tmp_path))
+    index = materialize(read_index(archives, strict=False))
+    entries = index.collect()
+    failed = sorted(row.archive.rpartition("/")[2] for row in entries if row.error)
+    assert failed == ["cut-index.wacz", "no-entry.wacz", "no-zip.wacz"]
+    assert [row.mime for row in entries if row.url == "unlisted"] == ["text/html"]
+    records = read_records(index, strict=False).selectExpr("url", "payload", "error IS NULL")
+    expected = [("listed", b"body", True), ("unlisted", b"body", True), (None, None, False)]
+    assert_close([tuple(row) for row in records.collect()], expected)
+    for failing in (read_index(archives), read_records(index)):
+        with pytest.raises(PythonException, match=r"\.wacz: "):
+            failing.collect()
+
+
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     limit, under, long = "é" * 500, "x" * 999, "WARC/1.1\r\n\r\n" * 200_000
     rows = [(1, "a", limit), (3, "b", limit), (None, "c", limit), (1, "a", limit)]

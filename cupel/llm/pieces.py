@@ -10,6 +10,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
+# The letters and numbers that Unicode 16.0 added, which the tables of Python 3.13 lack.
+_NEWER_CODE_POINTS = {
+    _LETTER: """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4
+        11380-11389 1138B 1138E 11390-113B5 113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D
+        16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0""".split(),
+    _NUMBER: """10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9
+        1E5F1-1E5FA""".split(),
+}
 _UNSURE_PIECES = 2
 """So many pieces at the end of a chunk might have come out otherwise had the text gone on."""
 
@@ -28,6 +36,10 @@ class Splitter:
         self._classes[np.strings.isspace(characters)] = _BLANK
         # Python counts the four ASCII separators as white space, but Unicode does not.
         self._classes[0x1C:0x20] = _OTHER
+        for kind, spans in _NEWER_CODE_POINTS.items():
+            for span in spans:
+                ends = [int(end, 16) for end in span.split("-")]
+                self._classes[ends[0] : ends[-1] + 1] = kind
 
     def bounds(self, text: str) -> np.ndarray:
         """The positions at which pieces begin, and the end of the text."""

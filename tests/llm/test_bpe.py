@@ -7,6 +7,7 @@ import unicodedata
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 
 from cupel.llm.bpe import decode_tokens, encode_texts
 from cupel.llm.pieces import SPLIT_PATTERN, Splitter
@@ -51,6 +52,16 @@ def test_pieces_are_the_matches_of_the_pattern():
         assert splitter.bounds(text).tolist() == [0, *ends]
 
 
+@pytest.mark.parametrize(("pattern", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_code_point_is_classed_as_tiktoken_classes_it(pattern, member):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    only = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    expected = set(only.decode(only.encode_ordinary("".join(characters))))
+    bounds = set(Splitter().bounds(member + member.join(characters)).tolist())
+    assert {c for place, c in enumerate(characters) if 2 * place + 1 not in bounds} == expected
+
+
 def test_every_token_merges_into_itself_and_a_very_long_piece_like_any(vocabulary, encode):
     long = "".join(random.Random(0).choices("aeinrst", k=100_000))
     pieces = pa.array([long.encode(), *vocabulary.ranks], pa.large_binary())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.pieces import Splitter
-from cupel.llm.rows import in_batches, map_rows, or_empty, type_of
+from cupel.llm.rows import in_batches, map_rows, readable, type_of
 from cupel.llm.vocabulary import Vocabulary
 
 _BYTES_PER_BATCH = 3 << 20
@@ -36,10 +36,11 @@ def encode_texts(
     The ids are those of one scan from the start, whatever the chunk size and overlap. Null and
     empty texts give no ids. Null ids and repeated rows are encoded like any other; other columns
     are not read. For a ``round_trip``, the same task also gives the bytes ``decoded`` from the ids.
+    Bytes that are no UTF-8 count as U+FFFD.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunks need a positive size and an overlap of zero or more")
-    texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), readable(text_column).alias("text"))
     has_seams = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
     splitter = Splitter()
     scanned = _scan_chunks(texts.where(has_seams), splitter, chunk_chars, overlap_chars)

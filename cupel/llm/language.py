@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import map_rows, pack, unpack
+from cupel.llm.rows import map_rows, pack, readable, unpack
 from cupel.operators.ranking import keep_first
 from cupel.sources.literals import literal_rows
 from cupel.sources.scratch import materialize
@@ -209,7 +209,7 @@ def _verdict(model: LanguageModel, text_column: str) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array([model.predict(text.as_py()) for text in texts], layout)
 
-    return predict(F.col(text_column).cast("string"))
+    return predict(readable(text_column))
 
 
 def _contests(labels: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[Contest]:
@@ -244,4 +244,5 @@ def _fit_machines(examples: DataFrame, cost: float) -> DataFrame:
             yield machine, fit_svm(vectors, cost).tobytes()
 
     lined_up = examples.repartition("machine").sortWithinPartitions("machine", "hash", "label")
-    return map_rows(lined_up.select("machine", "sign", "text"), fit, "machine int, weights binary")
+    texts = lined_up.select("machine", "sign", readable("text").alias("text"))
+    return map_rows(texts, fit, "machine int, weights binary")

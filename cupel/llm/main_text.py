@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.html_blocks import HEADINGS, Block, split_blocks
 from cupel.llm.page_layout import headline_box, read_layout
+from cupel.llm.rows import readable
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
 
@@ -48,15 +49,15 @@ def extract_main_text(
     Character references are decoded and white space within a block becomes one space. The whole
     page is read, however long, deep or malformed. Null HTML and pages without main text give the
     empty text. Each row is judged alone, with no shuffle, so repeated rows give repeated results.
-    The result replaces a column named ``text``.
+    The result replaces a column named ``text``. Bytes that are no UTF-8 become U+FFFD.
     """
     rules = rules or default_rules()
 
     @F.arrow_udf("string")
     def extract(batch: pa.Array) -> pa.Array:
-        return pa.array((main_text(html.as_py() or "", rules) for html in batch), pa.string())
+        return pa.array((main_text(html.as_py(), rules) for html in batch), pa.string())
 
-    return pages.withColumn("text", extract(F.col(html_column).cast("string")))
+    return pages.withColumn("text", extract(readable(html_column)))
 
 
 def main_text(html: str, rules: BlockRules) -> str:

@@ -50,6 +50,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable(column: str) -> Column:
+    """Like :func:`or_empty`, with U+FFFD for bytes that are no UTF-8, which Python cannot read."""
+    return F.make_valid_utf8(or_empty(column))
+
+
 def type_of(table: DataFrame, column: str) -> str:
     return table.schema[column].dataType.simpleString()
 

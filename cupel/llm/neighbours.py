@@ -7,7 +7,7 @@ stored as Parquet. Blocks of queries visit every shard, and the shards' results
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -75,7 +75,7 @@ def search_index(
     queries: DataFrame,
     k: int,
     *,
-    search_width: int = 128,
+    search_width: int | None = 128,
     block_rows: int = 10_000,
     exclude_own_id: bool = False,
     id_column: str = "vec_id",
@@ -84,7 +84,8 @@ def search_index(
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Scores are exact inner products in double precision, and ties go to the smaller id. Each shard
-    is searched with a beam of ``search_width``; a wider one finds more and costs more.
+    is searched with a beam of ``search_width``; a wider one finds more and costs more. With ``None``
+    the graphs are not used and every vector is compared, as :func:`measure_recall` needs.
 
     Queries that could not be indexed give no rows, and a query meets only vectors of its length. An
     id that occurs twice, among queries or indexed rows, is ranked once, by its best score.
@@ -96,7 +97,7 @@ def search_index(
     def visit(graphs: pa.Table, block: pa.Table) -> pa.Table:
         if not graphs.num_rows or not block.num_rows:
             return _HITS.empty_table()
-        return _search_shard(graphs, block, k, max(search_width, k + 1), exclude_own_id)
+        return _search_shard(graphs, block, k, search_width, exclude_own_id)
 
     def by_task(rows: DataFrame):
         task = (F.col("block") * shards + F.col("shard")).cast("int")
@@ -116,6 +117,22 @@ def search_index(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(index: DataFrame, queries: DataFrame, k: int, **options) -> float:
+    """The share of the true ``k`` nearest that ``search_index`` finds with these options.
+
+    A vector that ties with the last true one counts as found. With nothing to find, recall is 1.
+    """
+    truth = search_index(index, queries, k, **(options | {"search_width": None}))
+    wanted = truth.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("due"))
+    per_query = (
+        wanted.join(search_index(index, queries, k, **options), "query_id", "left")
+        .groupBy("query_id", "due")
+        .agg(F.count_if(F.col("score") >= F.col("least")).alias("found"))
+    )
+    found, due = per_query.agg(F.sum("found"), F.sum("due")).first()
+    return found / due if due else 1.0
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     typed = rows.select(
         F.col(id_column).cast("long").alias("id"),
@@ -127,7 +144,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _search_shard(
-    graphs: pa.Table, block: pa.Table, k: int, width: int, exclude_own_id: bool
+    graphs: pa.Table, block: pa.Table, k: int, width: int | None, exclude_own_id: bool
 ) -> pa.Table:
     points, slots, sizes, ids, offsets = (
         graphs[name][0].values.to_numpy()
@@ -135,7 +152,10 @@ def _search_shard(
     )
     queries = block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
     points = points.reshape(-1, queries.shape[1])
-    found = Graph.from_flat(points, slots, sizes).search(queries, width)
+    if width is None:
+        found = repeat(np.arange(len(points)))
+    else:
+        found = Graph.from_flat(points, slots, sizes).search(queries, max(width, k + 1))
 
     # No more than the k + 1 smallest ids of a node can be among a query's first k.
     ids_of = [own[: k + 1].tolist() for own in np.split(ids, offsets[1:-1])]
@@ -143,8 +163,8 @@ def _search_shard(
     for query_id, query, nodes in zip(block["id"].to_pylist(), queries, found):
         nodes = nodes[nodes >= 0]
         scores = (points[nodes] * query).sum(axis=1)
-        taken, last = set(), None
-        for score, node in sorted(zip(scores.tolist(), nodes.tolist()), reverse=True):
+        order, taken, last = np.argsort(-scores), set(), None
+        for score, node in zip(scores[order], nodes[order]):
             if len(taken) >= k and score != last:
                 break
             for vec_id in ids_of[node]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cupel.llm.hnsw import Graph
-from cupel.llm.neighbours import build_index, search_index
+from cupel.llm.neighbours import build_index, measure_recall, search_index
 from tests.support import assert_rows, frame
 
 VECTORS = "vec_id long, embedding array<float>, shard string"
@@ -54,6 +54,17 @@ def test_shards_and_blocks_merge_to_the_exact_answer_with_ties_and_odd_rows(spar
     assert_rows(search_index(index, table, 5, block_rows=100, exclude_own_id=True), expected)
 
 
+def test_measured_recall_is_that_against_brute_force(spark):
+    points = np.random.default_rng(2).normal(size=(600, 32)).astype(np.float32).astype(float)
+    table = frame(spark, VECTORS, enumerate(points.tolist()))
+    sparse = build_index(table, min_shards=2, degree=2, build_width=4)
+    nearest = np.argsort(-points @ points.T)[:, :5]
+    found = search_index(sparse, table, 5, search_width=6).collect()
+    expected = sum(row.vec_id in nearest[row.query_id] for row in found) / nearest.size
+    assert measure_recall(sparse, table, 5, search_width=6) == pytest.approx(expected)
+    assert expected < 0.95
+
+
 def test_an_empty_table(spark):
     nothing = frame(spark, VECTORS, [])
     assert search_index(build_index(nothing, min_shards=1), nothing, 5).collect() == []

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAME, SECRET = "name", "secret"
+NAME, SECRET, STREET = "name", "secret", "street"
 FEMALE, MALE, SURNAME = "female", "male", "surname"
 
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
@@ -31,9 +31,24 @@ _TITLES = {
     MALE: "Mr Sir Herr Herrn Monsieur Señor Sr Господин".split(),
     SURNAME: "Dr Prof".split(),
 }
+# Phrases after which a name follows, and the small words that may stand before a surname.
+_INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo"]
+_PARTICLES = ["da", "de", "de la", "del", "di", "van", "van der", "von"]
+
+# The words of street addresses that name no place, by where they stand.
+_STREET_AFTER_NAME = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Square Street St".split()
+_STREET_AFTER_NUMBER = "allée avenue boulevard chemin impasse quai rue".split()
+_STREET_BEFORE_NAME = "Avenida Calle Paseo Plaza".split()
+_STREET_ENDINGS = "allee gasse platz straße strasse weg".split()
+_STREET_LINKS = "de del des du la las los".split()
+
+# The fixed beginnings of widely used kinds of access tokens; the last is that of JSON web tokens.
+TOKEN_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|[ps]k_(?:live|test)_|sk-|eyJ)"
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, words))})"
 
-# The fixed beginnings of widely used kinds of access tokens.
-TOKEN_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|xox[abp]-|[ps]k_(?:live|test)_|sk-)"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _HEX, _OCTET = "[0-9A-Fa-f]", r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -53,37 +68,73 @@ _CODES = {
     r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}|0\d(?:[ .]\d\d){4}",
 }
 _LONG_HEX = rf"(?=\d*+[A-Fa-f])(?=\D{{0,31}}\d){_HEX}{{32,128}}"
-_LONG_TOKEN = rf"{TOKEN_PREFIX}[\w-]{{15,200}}[^\W_]|{_LONG_HEX}"
+_WEB_TOKEN = r"eyJ[\w-]{8,2000}+\.[\w-]{8,8000}+\.[\w-]{7,2000}[^\W_]"
+_LONG_TOKEN = rf"{_WEB_TOKEN}|{TOKEN_PREFIX}[\w-]{{15,200}}[^\W_]|{_LONG_HEX}"
 _ASSIGNED_SECRET = (
     r"""(?<=[=:"']|[=:] )"""
     r"""(?<=(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?)"""
     r"""(?=[^\s"']{0,200}\d)[\p{L}\p{N}][^\s"',;&]{6,200}[\p{L}\p{N}]"""
 )
-# Most words are ruled out here at once: every code has a digit or a colon near its start.
+_BEARER_TOKEN = r"(?<=Bearer )(?=\S{0,200}\d)[^\W_][\w.~+/-]{14,2000}[^\W_]"
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[\p{L}\p{N}][^\s/@]{2,200}+(?=@)"
+_PRIVATE_KEY = r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[A-Za-z\d][A-Za-z\d+/\r\n]{30,}[A-Za-z\d]"
+
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
+_HOUSE_LAST = rf"{_HOUSE}(?![.,:/-]\d)"
+_PLACE = rf"(?:{_any_of(_STREET_LINKS)} ){{0,2}}{_NAME_WORD}(?: {_NAME_WORD})?"
+_STREET = (
+    rf"(?=\d)(?<!\d[.,:/-]){_HOUSE},? "
+    rf"(?:(?:{_NAME_WORD} ){{1,3}}{_any_of(_STREET_AFTER_NAME)}"
+    rf"|(?i:{_any_of(_STREET_AFTER_NUMBER)}) {_PLACE})"
+    rf"|(?=\p{{Lu}})(?:{_any_of(_STREET_BEFORE_NAME)} {_PLACE},? {_HOUSE_LAST}"
+    rf"|\p{{Lu}}\p{{Ll}}{{5,40}}+(?= \d)(?<={_any_of(_STREET_ENDINGS)}) {_HOUSE_LAST})"
+)
+_STREET_WORDS = [*_STREET_AFTER_NAME, *_STREET_AFTER_NUMBER, *_STREET_BEFORE_NAME, *_STREET_LINKS]
+STREET_WORD = rf"(?i)^{_any_of(_STREET_WORDS)}$|{_any_of(_STREET_ENDINGS)}$"
+"""The part of a word in an address that names no place, and that its surrogate keeps."""
+
+# Most words are ruled out at once: a short one in lower case that is followed by a space begins no
+# entity, and every code has a digit or a colon near its start.
+_NO_PLAIN_WORD = r"(?!\p{Ll}{1,30}+[,.]?\s)"
 _LOOKS_LIKE_CODE = r"(?=[A-Za-z]{0,4}+[\d:+(-])"
-_FORMATTED = (
-    f"{_EMAIL}|{_LOOKS_LIKE_CODE}(?:{'|'.join(_CODES.values())})|{_LONG_TOKEN}|{_ASSIGNED_SECRET}"
+_FORMATTED = "|".join(
+    [
+        _PRIVATE_KEY,
+        _URL_PASSWORD,
+        _EMAIL,
+        f"{_LOOKS_LIKE_CODE}(?:{'|'.join(_CODES.values())})",
+        _LONG_TOKEN,
+        _ASSIGNED_SECRET,
+        _BEARER_TOKEN,
+        _STREET,
+    ]
 )
 
 
 def find_names(text: Column, given_names: GivenNames) -> Column:
     """The distinct ``word`` and ``style`` of each part of the person names in a text.
 
-    A name is a title or a known given name followed by capitalised words. The style is the gender
-    for given names, which a title can tell for unknown ones, and otherwise ``surname``.
+    A name is a title, a known given name or a phrase such as "my name is", followed by capitalised
+    words; an initial or a particle may stand before the surname. The style is the gender for given
+    names, which a title can tell for unknown ones, and otherwise ``surname``.
     """
     titles = _any_of(title for own in _TITLES.values() for title in own)
     known = _any_of(name for own in given_names.values() for name in own)
+    particle = _any_of(_PARTICLES)
+    between = rf" (?:\p{{Lu}}\.|{particle})(?= \p{{Lu}})"
+    surname = f"(?:{between})? {_NAME_WORD}"
     pattern = (
-        rf"(?=\p{{Lu}}\p{{L}}++\.? \p{{Lu}}){_START}"
-        rf"(?:{titles}\.?(?: {_NAME_WORD}){{1,2}}|{known}(?: {known})? {_NAME_WORD}){_END}"
+        rf"(?=\p{{Lu}}){_START}(?:(?=\p{{L}}++\.? (?:{particle} )?\p{{Lu}})"
+        rf"(?:{titles}\.?{surname}(?:{surname})?|{known}(?: {known})?{surname})"
+        rf"|(?<=(?i:{_any_of(_INTRODUCTIONS)}) )(?!{titles}\b){_NAME_WORD}(?:{surname})?){_END}"
     )
 
     def parts(full_name: Column) -> Column:
-        words = F.split(F.regexp_replace(full_name, rf"^{titles}\.? ", ""), " ")
+        bare = F.regexp_replace(F.regexp_replace(full_name, between, ""), rf"^{titles}\.? ", "")
+        words = F.split(bare, " ")
 
         def styled(word: Column, place: Column) -> Column:
-            style = F.when(place == F.size(words) - 1, SURNAME)
+            style = F.when((place == F.size(words) - 1) & full_name.contains(" "), SURNAME)
             for (_, gender), names in given_names.items():
                 style = style.when(word.rlike(f"^{_any_of(names)}$"), gender)
             for gender in (FEMALE, MALE):
@@ -100,15 +151,15 @@ def mention_pattern(name_words: Column) -> Column:
     """A pattern for all formatted entities, and for these name words wherever they stand."""
     spellings = F.concat(name_words, F.transform(name_words, lambda word: F.upper(word)))
     options = F.array_join(F.array_prepend(spellings, _FORMATTED), "|")
-    return F.concat(F.lit(f"{_START}(?:"), options, F.lit(f"){_END}"))
+    return F.concat(F.lit(f"{_START}{_NO_PLAIN_WORD}(?:"), options, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:
     kind = F.when(mention.rlike(f"^{_EMAIL}$"), "email")
-    for name, pattern in _CODES.items():
+    for name, pattern in (_CODES | {STREET: _STREET, SECRET: _LONG_TOKEN}).items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
-    is_token = mention.rlike(rf"\d|^(?:{_LONG_TOKEN})$")
-    return kind.when(is_token, SECRET).otherwise(NAME)
+    is_name = mention.rlike(rf"^(?:{_NAME_WORD}|[\p{{Lu}}\p{{M}}'’-]+)$")
+    return kind.when(is_name, NAME).otherwise(SECRET)
 
 
 def canonical_value(mention: Column, kind: Column) -> Column:
@@ -124,7 +175,3 @@ def canonical_value(mention: Column, kind: Column) -> Column:
 
 def letters_and_digits(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}]", "")
-
-
-def _any_of(words: Iterable[str]) -> str:
-    return f"(?:{'|'.join(map(re.escape, words))})"

@@ -6,7 +6,7 @@ All choices follow from a seed: a keyed hash that cannot be derived without the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.llm.entities import NAME, SURNAME, GivenNames, letters_and_digits
+from cupel.llm.entities import NAME, STREET, STREET_WORD, SURNAME, GivenNames, letters_and_digits
 
 ATTEMPTS_PER_DRAW = 4
 _DRAWS_IN_FORMAT = 8
@@ -43,6 +43,7 @@ def candidate(
         .when(kind == "ipv4", _ipv4(value, seed))
         .when(kind == "card", _card(value, seed))
         .when(kind == "iban", _iban(value, seed))
+        .when(kind == STREET, _street(value, seed))
         .otherwise(_scramble(value, seed, hexadecimal=value.rlike("^[0-9a-f:]+$")))
     )
     overflow = _scramble(F.repeat(F.lit("0"), draws - _DRAWS_IN_FORMAT + 1), F.sha1(seed))
@@ -88,7 +89,7 @@ def _pick(letters: Column, seed: Column, place: Column) -> Column:
 
 
 def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("."), 0)
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 def _by_script(text: Column, options: dict[str, Column]) -> Column:
@@ -162,6 +163,18 @@ def _iban(number: Column, seed: Column) -> Column:
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
 
+def _street(address: Column, seed: Column) -> Column:
+    """Words such as "street" or "rue de la" stay, and the house number has no leading zero."""
+
+    def redraw(word: Column, place: Column) -> Column:
+        own = F.concat(seed, place.cast("string"))
+        named = _scramble(F.regexp_replace(word, STREET_WORD, ""), own)
+        numbered = F.regexp_replace(named, F.lit("^0"), _pick(F.lit("123456789"), own, F.lit(-1)))
+        return F.concat(numbered, F.regexp_extract(word, STREET_WORD, 0))
+
+    return F.array_join(F.transform(F.split(address, " "), redraw), " ")
+
+
 def _surname(name: Column, seed: Column, syllables: Column) -> Column:
     sounds = _by_script(name, {script: F.lit(list(own)) for script, own in _SOUNDS.items()})
     letters = F.transform(

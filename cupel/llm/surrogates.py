@@ -38,11 +38,12 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace names, addresses, account numbers and secrets in every text.
 
-    Finds person names, e-mail, IP and MAC addresses, phone, card, IBAN and social security numbers
-    and access tokens. A surrogate has the format, letter case and script of what it replaces, and a
-    given name also its gender. Once a text names a person in full, each part of the name is
-    replaced throughout that text. The same key and corpus give the same result in any layout.
-    Whoever has the key, or Spark's plans of this job, can test guesses against the surrogates.
+    Finds person names; street, e-mail, IP and MAC addresses; phone, card, IBAN and social security
+    numbers; and access tokens, passwords and private keys. A surrogate has the format, letter case
+    and script of what it replaces, and a given name also its gender. Once a text names a person in
+    full, each part of the name is replaced throughout that text. The same key and corpus give the
+    same result in any layout. Whoever has the key, or Spark's plans of this job, can test guesses
+    against the surrogates.
 
     Returns every row with its text rewritten, ``n_entities`` and ``entities`` (``start`` from 0,
     ``length`` and ``kind`` of each surrogate in the new text); these replace columns of the same

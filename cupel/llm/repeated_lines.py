@@ -7,7 +7,7 @@ find the repeats, and a window that most documents share is reduced before its s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import attach, once, pack, unpack
+from cupel.llm.rows import attach, document_key, once, pack, unpack
 from cupel.operators.joins import skew_join
 from cupel.sources.scratch import materialize
 
@@ -51,12 +51,7 @@ def _cleaned(docs: DataFrame, window: int, id_column: str, text_column: str) ->
     """Each packed ``row`` with its removed ``spans`` and the ``text`` that remains."""
     if window < 1:
         raise ValueError("a window needs at least one line")
-    key = F.struct(
-        F.isnull(id_column).alias("unnamed"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("version"),
-    )
-    packed, text = pack(docs, doc=key), F.col("row")[text_column]
+    packed, text = pack(docs, doc=document_key(id_column, text_column)), F.col("row")[text_column]
     windows = materialize(_windows(packed.withColumn("text", text), window))
     marked = attach(packed, _merged_spans(_later_occurrences(windows)), "doc", "left")
     lines = once(F.when(F.isnotnull("spans"), F.split(text, "\n")))

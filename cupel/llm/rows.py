@@ -1,7 +1,7 @@
 """Carrying a caller's rows through an operator, and streaming rows through Python."""
 
 from collections.abc import Callable, Iterable, Iterator
-from sys import getsizeof
+from sys import getsizeof, maxsize
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,11 +40,26 @@ def attach(docs: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> D
     return skew_join(docs, facts.hint("shuffle_hash"), key, how)
 
 
+def deal(rows: DataFrame, *keys: str, most_tasks: int = maxsize) -> DataFrame:
+    """Spread small rows that stand for much work, which Spark would else merge into one task."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(tasks, most_tasks), *keys)
+
+
 def once(value: Column) -> Column:
     """A costly column that the optimizer may not copy into later filters and functions."""
     return F.explode(F.array(value))
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """A join key that sorts by id, with null last, and tells apart texts that share an id."""
+    return F.struct(
+        F.isnull(id_column).alias("unnamed"),
+        F.col(id_column).alias("id"),
+        F.xxhash64(text_column).alias("version"),
+    )
+
+
 def or_empty(column: str) -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

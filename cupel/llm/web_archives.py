@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import map_rows, pack, unpack
+from cupel.llm.rows import deal, map_rows, pack, unpack
 from cupel.llm.warc_records import Record, parse_record, skim_records
 from cupel.llm.zip_directory import STORED, Member, read_directory, read_lines
 from cupel.operators.joins import skew_join
@@ -76,7 +76,7 @@ def read_index(archives: DataFrame, *, strict: bool = True) -> DataFrame:
                     yield archive, *_NO_ENTRY, str(error)
 
     paths = archives.select("archive").where(F.isnotnull("archive"))
-    dealt = _deal(paths, "archive").sortWithinPartitions("archive")
+    dealt = deal(paths, "archive").sortWithinPartitions("archive")
     return map_rows(dealt, entries, f"{_INDEX}, mime string, error string")
 
 
@@ -102,7 +102,7 @@ def read_records(index: DataFrame, span_bytes: int = 8 << 20, *, strict: bool =
                         yield archive, offset, *_NO_RECORD, str(error)
 
     span = F.floor(F.col("offset") / span_bytes).alias("span")
-    ranges = _deal(index.select("archive", span, "offset", "length").dropna(), "archive", "span")
+    ranges = deal(index.select("archive", span, "offset", "length").dropna(), "archive", "span")
     return map_rows(ranges.sortWithinPartitions("archive", "offset"), records, _RECORD)
 
 
@@ -139,12 +139,6 @@ def _opened(archive: str) -> Iterator[pa.NativeFile]:
             raise ValueError(f"{archive}: {error}") from error
 
 
-def _deal(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread small rows that stand for much work, which Spark would else merge into one task."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys)
-
-
 def _index_entries(file: pa.NativeFile) -> Iterator[tuple]:
     members = read_directory(file)
     warcs = {m.name.removeprefix("archive/"): m for m in members if m.name.endswith(_WARC_ENDINGS)}

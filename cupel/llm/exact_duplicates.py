@@ -10,7 +10,7 @@ Built from Spark's own functions alone.
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.rows import or_empty
+from cupel.llm.rows import attach, document_key, or_empty, pack, unpack
 from cupel.operators.joins import skew_join
 from cupel.operators.summaries import union_all
 from cupel.sources.scratch import materialize
@@ -69,6 +69,18 @@ def find_exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """The rows, unchanged, that ``find_exact_duplicates`` keeps: one document of each group.
+
+    Rows equal in id and text are one document, and stay or go together.
+    """
+    packed = pack(docs, doc_id=document_key(id_column, text_column), text=F.col(text_column))
+    dropped = find_exact_duplicates(packed, **options).where("NOT kept").select("doc_id")
+    return unpack(attach(packed, dropped, "doc_id", "left_anti"))
+
+
 def _blocks(docs: DataFrame, doc_id: Column, text: Column, ignored: str, size: int) -> DataFrame:
     """Each block's ``value``, its ``place`` and the ``width`` of its ``doc`` in blocks."""
     normalised = text

@@ -4,8 +4,8 @@ import hashlib
 import itertools
 import re
 
-from cupel.llm.exact_duplicates import find_exact_duplicates
-from tests.support import assert_close, frame
+from cupel.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
+from tests.support import assert_close, assert_rows, frame
 
 
 def group_by_text(docs: list[tuple]) -> list[tuple]:
@@ -44,3 +44,10 @@ def test_very_long_texts_that_differ_in_their_last_character(spark):
 
 def test_an_empty_table(spark):
     assert find_exact_duplicates(frame(spark, "doc_id long, text string", [])).collect() == []
+
+
+def test_dropping_keeps_the_longest_spelling_with_all_its_columns(spark):
+    kept = [(2, "a  b", "x"), (1, "other text of one id", "y"), (None, "alone", None), (4, " ", "")]
+    dropped = [(1, "a b", "z"), (None, "a  b", "z"), (3, None, "z"), (3, None, "z")]
+    docs = frame(spark, "doc_id long, text string, kept string", kept + dropped)
+    assert_rows(drop_exact_duplicates(docs), kept)

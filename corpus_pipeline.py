@@ -15,7 +15,7 @@ from cupel.llm.near_duplicates import drop_near_duplicates
 from cupel.llm.odd_sketch import Scheme
 from cupel.llm.queries import MIX_LIMITS, SOURCE_WEIGHTS, audited_tokens, is_held_out, read_table
 from cupel.llm.repeated_lines import drop_repeated_lines
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import save
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in the given folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents.parquet`` in the given folder.
+
+    A stage's table is freed once the next is written, so at most two of them exist at a time.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        written = save(stage(spark, docs, sf_dir))
+        if previous:
+            previous.folder.remove()
+        docs, previous = written.rows, written
     return docs

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cupel.functions.numbers import to_integer, to_real
 from cupel.operators.changes import version_history
 from cupel.operators.joins import keep_matching, skew_join
-from cupel.operators.ranking import keep_first
 from cupel.operators.summaries import union_all
 from cupel.sources.lake import Table
 from cupel.sources.merges import upsert
@@ -43,14 +42,11 @@ def load_ratings(table: Table, ratings: DataFrame) -> None:
     Of a title's rows in the dump, the one with most votes counts.
     """
     typed = ratings.where(F.col("tconst").isNotNull()).select("tconst", *_measures())
-    best = keep_first(typed, ["tconst"], ["votes DESC NULLS LAST", "rating DESC NULLS LAST"])
-    unchanged = best.selectExpr(
-        "*",
-        "bigint(NULL) AS change_id",
-        "CAST(NULL AS timestamp_ntz) AS changed_at",
-        "false AS deleted",
+    unchanged = typed.selectExpr(
+        "*", "bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at"
     )
-    upsert(table, unchanged, ["tconst"], LATEST_FIRST, "deleted")
+    most_voted = ["votes DESC NULLS LAST", "rating DESC NULLS LAST"]
+    upsert(table, unchanged, ["tconst"], LATEST_FIRST, within_batch=most_voted)
 
 
 def merge_changes(table: Table, batch: DataFrame) -> None:

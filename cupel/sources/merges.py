@@ -26,10 +26,12 @@ def upsert(
     deleted: str | None = None,
     *,
     bucket_by: Sequence[str] | None = None,
+    within_batch: Sequence[str] = (),
 ) -> list[str]:
     """Keep per key the first of the stored and new rows in the ``prefer`` order.
 
     On a tie the later write wins, whatever its size, and merging a batch twice changes nothing.
+    Ties among the new rows go by the order ``within_batch``, so they need no shuffle of their own.
     A row whose boolean column ``deleted`` is true removes its key. It is kept in the table
     ``<name>.deleted``, so that an older row arriving late cannot bring the key back.
 
@@ -45,24 +47,36 @@ def upsert(
     rows = _flagged(rows, F.col(deleted).eqNullSafe(True) if deleted else False).drop(deleted or "")
     if current:
         rows = conform(rows, _flagged(table.read([]), False).schema)
+    merge = partial(_merge, table, notes=notes, within_batch=within_batch)
+    if not current and not deleted:
+        # A first load fills every folder and has one reader, so it need not be stored beforehand.
+        touched = [f"{KEY_BUCKET}={bucket}" for bucket in range(notes["buckets"])]
+        merge(rows, touched, [])
+        return touched
+
     folders = [_folder(notes), F.when(F.col("_deleted"), _folder(notes))]
     batch = table.stage(rows, observe=[F.array_join(F.collect_set(f), " ") for f in folders])
     touched, with_deletes = (names.split() for names in batch.observed)
     try:
-        _merge(table, batch.read(), notes, touched, with_deletes)
+        merge(batch.read(), touched, with_deletes)
     finally:
         batch.discard()
     return touched
 
 
 def _merge(
-    table: Table, batch: DataFrame, notes: dict, touched: list[str], with_deletes: list[str]
+    table: Table,
+    batch: DataFrame,
+    touched: list[str],
+    with_deletes: list[str],
+    notes: dict,
+    within_batch: Sequence[str],
 ) -> None:
     """Write both tables side by side, and publish the deletions first."""
     deletions = table.lake.table(table.layer, table.job, f"{table.name}.deleted")
     stored = [_flagged(table.read(touched), False)] if table.exists() else []
     buried = [_flagged(deletions.read(touched), True)] if deletions.recover() else []
-    newest = partial(_newest, keys=notes["keys"], prefer=notes["prefer"])
+    newest = partial(_newest, keys=notes["keys"], order=[*notes["prefer"], "_age", *within_batch])
 
     plans = []
     if with_deletes:
@@ -93,9 +107,9 @@ def _flagged(rows: DataFrame, deleted: Column | bool) -> DataFrame:
     return rows.withColumn("_deleted", F.lit(deleted))
 
 
-def _newest(writes: Sequence[DataFrame], keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
-    """One row per key from writes given latest first. Ties within a write go by the row's hash."""
+def _newest(writes: Sequence[DataFrame], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key from writes of rising ``_age``. Ties in the order go by the row's hash."""
     rows = union_all(own.withColumn("_age", F.lit(age)) for age, own in enumerate(writes))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     content = F.xxhash64(*map(column_named, hashable))
-    return keep_first(rows, keys, [*prefer, "_age", content]).drop("_age")
+    return keep_first(rows, keys, [*order, content]).drop("_age")

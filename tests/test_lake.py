@@ -106,6 +106,8 @@ def test_a_folder_that_is_no_table_is_not_appended_to(spark, table):
     spark.range(1).write.parquet(table.location.uri)
     with pytest.raises(ValueError, match="full overwrite"):
         table.append(spark.range(1))
+    with pytest.raises(ValueError, match="full overwrite"):
+        upsert(table, spark.range(1), ["id"])
     assert seen_from_outside(table, "id") == [(0,)]
 
 
@@ -172,6 +174,13 @@ def test_the_later_write_wins_a_tie_at_any_size_and_rewrites_only_its_folders(sp
         assert seen_from_outside(table, "id", "write")[:size] == [(n, size) for n in range(size)]
 
 
+def test_the_order_within_a_batch_does_not_outrank_a_later_write(spark, table):
+    for votes in (range(50), range(9)):
+        dump = frame(spark, "id int, votes int", [(1, count) for count in votes])
+        upsert(table, dump, ["id"], within_batch=["votes DESC"])
+        assert_rows(table.read(), [(1, max(votes))])
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)

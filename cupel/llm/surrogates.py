@@ -22,7 +22,7 @@ from cupel.llm.entities import (
     kind_of,
     mention_pattern,
 )
-from cupel.llm.rows import attach, once, pack, unpack
+from cupel.llm.rows import attach, deal, once, pack, unpack
 from cupel.llm.surrogate_values import ATTEMPTS_PER_DRAW, candidate, in_spelling_of
 from cupel.operators.joins import skew_join
 from cupel.operators.ranking import keep_first
@@ -30,6 +30,8 @@ from cupel.operators.summaries import union_all
 from cupel.sources.scratch import materialize, save
 
 _ENTITY = ["kind", "value"]
+_WORTH_A_TASK = 1000
+"""Drawing candidates for so many entities takes longer than starting a task."""
 _NO_SPANS = "array<struct<start: bigint, length: int, kind: string>>"
 
 
@@ -96,9 +98,9 @@ def assign_surrogates(
         attempts = F.explode(F.sequence(F.lit(first), F.lit(first + ATTEMPTS_PER_DRAW - 1)))
         facts = map(F.col, ("kind", "value", "style", "attempt"))
         proposed = materialize(
-            waiting.rows.withColumn("attempt", attempts).withColumn(
-                "surrogate", candidate(key, *facts, given_names)
-            )
+            deal(waiting.rows, *_ENTITY, most_tasks=1 + waiting.count // _WORTH_A_TASK)
+            .withColumn("attempt", attempts)
+            .withColumn("surrogate", candidate(key, *facts, given_names))
         )
         free = skew_join(proposed, taken, ["kind", "surrogate"], "left_anti")
         won = keep_first(free, ["kind", "surrogate"], ["attempt", "value"])

@@ -84,8 +84,8 @@ def search_index(
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Scores are exact inner products in double precision, and ties go to the smaller id. Each shard
-    is searched with a beam of ``search_width``; a wider one finds more and costs more. With ``None``
-    the graphs are not used and every vector is compared, as :func:`measure_recall` needs.
+    is searched with a beam of ``search_width``; a wider one finds more and costs more. With
+    ``None`` the graphs are not used and every vector is compared, as :func:`measure_recall` needs.
 
     Queries that could not be indexed give no rows, and a query meets only vectors of its length. An
     id that occurs twice, among queries or indexed rows, is ranked once, by its best score.

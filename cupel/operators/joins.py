@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_KEYS = 500_000
+"""The most keys that a filter may broadcast. As ids, they make a hash table of under 100 MB."""
+
 _NO_LIMIT = 2**31 - 1
 
 
@@ -24,9 +27,20 @@ def skew_join(
     return left.coalesce(_NO_LIMIT).join(right.coalesce(_NO_LIMIT), on, how).coalesce(_NO_LIMIT)
 
 
+def shuffle_if_many(keys: DataFrame) -> DataFrame:
+    """The same keys, counted now and marked for a sort-merge join if too many to broadcast.
+
+    Spark's size check goes by compressed file sizes, by which millions of ids pass for a few
+    megabytes although their hash table takes hundreds. Few keys are still left to that check, so
+    that a narrow filter need not shuffle the table it filters.
+    """
+    return keys.hint("merge") if keys.count() > BROADCAST_KEYS else keys
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur there. Null matches nothing."""
-    return skew_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows["*"])
+    wanted = shuffle_if_many(keys).distinct()
+    return skew_join(rows, wanted, keys.columns, "left_semi").select(rows["*"])
 
 
 def join_null_safe(

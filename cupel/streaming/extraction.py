@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.operators.joins import skew_join
+from cupel.operators.joins import shuffle_if_many, skew_join
 from cupel.plans.declaration import Job
 from cupel.plans.run import Run
 from cupel.plans.runner import bronze_rows, run_job
@@ -24,7 +24,7 @@ def extract_by_key(
     files: DataFrame, keys: DataFrame, bronze: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Append the streamed rows whose key occurs in the one-column table ``keys``, with lineage."""
-    wanted = materialize(keys.distinct())
+    wanted = shuffle_if_many(materialize(keys.distinct()))
 
     def store(batch: DataFrame, number: int) -> None:
         kept = skew_join(batch, wanted, wanted.columns, "left_semi").select(batch["*"])

@@ -15,10 +15,11 @@ from cupel.quality import queries as quality
 from cupel.ratings.feed import rating_history
 from cupel.sources.datasets import read_dataset
 from cupel.sources.extract import extract
+from cupel.sources.scratch import materialize
 from cupel.titles import people
 from cupel.titles import queries as titles
 from cupel.titles.job import EPISODE_STEPS, RATING_STEPS
-from tests.support import data_files, data_folder, final_plan, settings
+from tests.support import assert_rows, data_files, data_folder, final_plan, frame, settings
 
 
 @pytest.fixture
@@ -34,6 +35,15 @@ def test_an_extraction_pushes_its_filter_and_columns_to_the_scan(spark, tables):
     assert "ReadSchema: struct<tconst:string,is_adult:string>" in plan
 
 
+@pytest.mark.parametrize("count, broadcast", [(1_000, True), (600_000, False)])
+def test_many_keys_are_not_broadcast_however_small_their_files(spark, count, broadcast):
+    keys = materialize(spark.range(count).selectExpr("concat('t', id) AS tconst"))
+    wanted = [("t0",), ("t0",), (f"t{count - 1}",)]
+    kept = extract(frame(spark, "tconst string", [*wanted, (f"t{count}",), (None,)]), keys=keys)
+    assert ("BroadcastExchange" in final_plan(kept)) == broadcast
+    assert_rows(kept, wanted)
+
+
 @pytest.mark.alone
 def test_works_read_only_the_nested_fields_they_need(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

@@ -1,4 +1,8 @@
-"""The Gold tables of the title job, from its Silver tables. Repeated ids multiply rows."""
+"""The Gold tables of the title job, from its Silver tables. Repeated ids multiply rows.
+
+The tables grow with the dumps, yet compress so well that Spark would broadcast millions of their
+rows. Sort-merge joins need no table to fit in memory.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,4 +41,4 @@ def _rated(episode: DataFrame, ratings: DataFrame) -> DataFrame:
     scores = ratings.selectExpr(
         "tconst AS episode_id", "average_rating AS rating", "num_votes AS votes"
     )
-    return skew_join(episode, scores, "episode_id")
+    return skew_join(episode, scores.hint("merge"), "episode_id")

@@ -19,6 +19,7 @@ from cupel.sources.scratch import materialize
 from cupel.titles import people
 from cupel.titles import queries as titles
 from cupel.titles.job import EPISODE_STEPS, RATING_STEPS
+from cupel.titles.marts import season_summary
 from tests.support import assert_rows, data_files, data_folder, final_plan, frame, settings
 
 
@@ -44,6 +45,21 @@ def test_many_keys_are_not_broadcast_however_small_their_files(spark, count, bro
     assert_rows(kept, wanted)
 
 
+def episodes_and_ratings(spark):
+    episodes = [("s", "a", 1, 1), ("s", "b", 1, 2), ("s", "unrated", 2, 1)]
+    ratings = [("a", 7.0, 10), ("b", 9.0, 30), ("film", 1.0, 5)]
+    return (
+        frame(spark, "series_id string, episode_id string, season int, episode int", episodes),
+        frame(spark, "tconst string, average_rating double, num_votes int", ratings),
+    )
+
+
+def test_a_season_summary_broadcasts_neither_episodes_nor_ratings(spark):
+    summary = season_summary(*episodes_and_ratings(spark))
+    assert "BroadcastExchange" not in final_plan(summary)
+    assert_rows(summary, [("s", 1, 2, 8.0, 7.0, 40)])
+
+
 @pytest.mark.alone
 def test_works_read_only_the_nested_fields_they_need(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

@@ -15,7 +15,7 @@ def episode_ratings(episode: DataFrame, ratings: DataFrame, basics: DataFrame) -
     """Each rated episode with its position, rating, votes and title if known, in viewing order."""
     titles = basics.selectExpr("title_id AS episode_id", "primary_title AS title")
     return (
-        skew_join(_rated(episode, ratings), titles, "episode_id", "left")
+        skew_join(_rated(episode, ratings), titles.hint("merge"), "episode_id", "left")
         .select("series_id", "episode_id", "season", "episode", "title", "rating", "votes")
         .orderBy("series_id", "season", "episode", "episode_id")
     )

@@ -19,7 +19,7 @@ from cupel.sources.scratch import materialize
 from cupel.titles import people
 from cupel.titles import queries as titles
 from cupel.titles.job import EPISODE_STEPS, RATING_STEPS
-from cupel.titles.marts import season_summary
+from cupel.titles.marts import episode_ratings, season_summary
 from tests.support import assert_rows, data_files, data_folder, final_plan, frame, settings
 
 
@@ -60,6 +60,13 @@ def test_a_season_summary_broadcasts_neither_episodes_nor_ratings(spark):
     assert_rows(summary, [("s", 1, 2, 8.0, 7.0, 40)])
 
 
+def test_rated_episodes_get_their_titles_without_a_broadcast(spark):
+    basics = frame(spark, "title_id string, primary_title string", [("a", "Pilot")])
+    rated = episode_ratings(*episodes_and_ratings(spark), basics)
+    assert "BroadcastExchange" not in final_plan(rated)
+    assert_rows(rated, [("s", "a", 1, 1, "Pilot", 7.0, 10), ("s", "b", 1, 2, None, 9.0, 30)])
+
+
 @pytest.mark.alone
 def test_works_read_only_the_nested_fields_they_need(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

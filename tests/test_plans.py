@@ -11,6 +11,7 @@ from cupel.catalog import queries as catalog
 from cupel.catalog.works import read_pages, works_of
 from cupel.operators.joins import skew_join
 from cupel.operators.refine import refine
+from cupel.plans.runner import sql_over
 from cupel.quality import queries as quality
 from cupel.ratings.feed import rating_history
 from cupel.sources.datasets import read_dataset
@@ -18,7 +19,7 @@ from cupel.sources.extract import extract
 from cupel.sources.scratch import materialize
 from cupel.titles import people
 from cupel.titles import queries as titles
-from cupel.titles.job import EPISODE_STEPS, RATING_STEPS
+from cupel.titles.job import EPISODE_STEPS, RATING_STEPS, credits_job
 from cupel.titles.marts import episode_ratings, season_summary
 from tests.support import assert_rows, data_files, data_folder, final_plan, frame, settings
 
@@ -67,6 +68,21 @@ def test_rated_episodes_get_their_titles_without_a_broadcast(spark):
     assert_rows(rated, [("s", "a", 1, 1, "Pilot", 7.0, 10), ("s", "b", 1, 2, None, 9.0, 30)])
 
 
+def test_credits_are_counted_without_being_multiplied_or_sorted_by_person(spark):
+    roles = [("t1", "p1", "actor"), ("t2", "p1", "actor"), ("t1", "p2", "actor")]
+    roles += [("t1", "p3", "actor"), ("t1", "p1", None), ("t2", "p1", None)]
+    roles += [("t1", "undated", "actor"), ("t1", "unknown", "actor")]
+    born = [("p1", 1971), ("p2", 1979), ("p3", 1980), ("undated", None), ("uncredited", 1990)]
+    silver = {
+        "credits": frame(spark, "tconst string, nconst string, category string", roles),
+        "people": frame(spark, "nconst string, birth_year int", born),
+    }
+    counts = sql_over(silver, credits_job().marts[0].query)
+    assert not re.search("Expand|SortMergeJoin|BroadcastExchange", final_plan(counts))
+    actors = [("actor", 1970, 3, 2, 2), ("actor", 1980, 1, 1, 1), ("actor", None, 2, 2, 1)]
+    assert_rows(counts, [*actors, (None, 1970, 2, 1, 2)])
+
+
 @pytest.mark.alone
 def test_works_read_only_the_nested_fields_they_need(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

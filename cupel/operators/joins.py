@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.text import column_named
+
 BROADCAST_KEYS = 500_000
 """The most keys that a filter may broadcast. As ids, they make a hash table of under 100 MB."""
 
@@ -27,6 +29,16 @@ def skew_join(
     return left.coalesce(_NO_LIMIT).join(right.coalesce(_NO_LIMIT), on, how).coalesce(_NO_LIMIT)
 
 
+def in_portions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, shuffled by key into partitions of Spark's advisory size.
+
+    An aggregate straight over a scan holds every key of an input split, and a compressed split can
+    have over ten million. After this it holds those of one portion. As in :func:`skew_join`, the
+    partitioning is hidden so that a hot key can be split; the aggregate's own shuffle reunites it.
+    """
+    return rows.hint("rebalance", *map(column_named, keys)).coalesce(_NO_LIMIT)
+
+
 def shuffle_if_many(keys: DataFrame) -> DataFrame:
     """The same keys, counted now and marked for a sort-merge join if too many to broadcast.
 

@@ -10,7 +10,7 @@ from cupel.catalog import marts
 from cupel.catalog import queries as catalog
 from cupel.catalog.works import read_pages, works_of
 from cupel.operators.joins import skew_join
-from cupel.operators.refine import refine
+from cupel.operators.refine import Refinement, refine
 from cupel.plans.runner import sql_over
 from cupel.quality import queries as quality
 from cupel.ratings.feed import rating_history
@@ -83,6 +83,31 @@ def test_credits_are_counted_without_being_multiplied_or_sorted_by_person(spark)
     assert_rows(counts, [*actors, (None, 1970, 2, 1, 2)])
 
 
+@pytest.mark.alone
+def test_credits_are_deduplicated_in_portions_that_split_many_copies(spark):
+    small_portions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    credits = spark.range(0, 60_000, 1, 6).selectExpr(
+        "concat('t', if(id % 100 = 0, id, 0)) AS tconst",
+        "'p' AS nconst",
+        "if(id % 2 = 0, 'actor', NULL) AS category",
+    )
+    expected = [(f"t{number}", "p", "actor") for number in range(0, 60_000, 100)]
+    with settings(spark, small_portions):
+        silver = refine(credits, credits_job().sources[0].silver)
+        plan = final_plan(silver)
+        assert_rows(silver, [*expected, ("t0", "p", None)])
+    before_any_shuffle = plan.rpartition("Exchange")[2]
+    assert "Aggregate" not in before_any_shuffle and "AQEShuffleRead skewed" in plan
+
+
+def test_portions_take_key_names_literally(spark):
+    rows = frame(spark, "`a.b` string", [("x",), ("x",), (None,), (None,)])
+    assert_rows(refine(rows, Refinement(dedup=["a.b"])), [("x",), (None,)])
+
+
 @pytest.mark.alone
 def test_works_read_only_the_nested_fields_they_need(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
